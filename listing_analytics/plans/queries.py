@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from listing_analytics.functions.dates import DEFAULT_AS_OF, DEFAULT_TZ, month_start
 from listing_analytics.operators import dashboard as dash
-from listing_analytics.operators import lists, report, reporting, validation, workflow
+from listing_analytics.operators import lists, replay, report, reporting, validation, workflow
 from listing_analytics.sources.commands import distinct_commands
 from listing_analytics.sources.tables import read_table
 
@@ -312,6 +312,20 @@ def duplicate_offers(spark: SparkSession, path: str) -> DataFrame:
                                                          "validity", "deadline")
 
 
+def _replay(spark: SparkSession, path: str):
+    tables = _t(spark, path, "property", "offer", "property_type", "partner", "invoice", "invoice_line",
+                "user_action")
+    return replay.apply_command_log(*tables)
+
+
+def apply_command_log(spark: SparkSession, path: str) -> DataFrame:
+    return _replay(spark, path).outcomes
+
+
+def rejection_summary(spark: SparkSession, path: str) -> DataFrame:
+    return replay.rejection_summary(_replay(spark, path).outcomes)
+
+
 def month_start_literal(as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ):
     """The month-start instant used by the 'this month' figures, as a column."""
     return month_start(as_of, tz)

@@ -11,6 +11,11 @@ import pytest
 from listing_analytics.session import build_session
 
 
+# Python workers started by Spark import the package from the repository root.
+_ROOT = str(Path(__file__).resolve().parents[1])
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (_ROOT, os.environ.get("PYTHONPATH")) if p)
+
+
 def _data_dir() -> Path:
     value = os.environ.get("TEST_DATA_DIR")
     if not value:
