@@ -11,7 +11,7 @@ No rule spans two listings, so the sequential part runs per listing:
    is in the snapshot or created earlier in the log. Listings that could own
    the same offer id are merged into one component by label propagation, so
    every dependency stays inside one group.
-3. ``applyInArrow`` applies each group's commands in order with a small
+3. ``mapInArrow`` over groups hash-partitioned by listing applies each group's commands in order with a small
    state machine over the group's listings and the offers its commands name.
    Offers no command names never enter the group.
 4. Their fate follows from the group's bulk events: a delete of the listing
@@ -272,23 +272,46 @@ class _Group:
         return out
 
 
-def _fold(table: pa.Table) -> pa.Table:
-    rows = table.to_pylist()
-    out = _Group(rows).run()
-    g = rows[0]["_g"] if rows else None
-    for r in out:
-        r["_g"] = g
-    return pa.Table.from_pylist(out, schema=_ARROW_SCHEMA)
-
-
-def _components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _fold_partition(batches):
+    """Fold every group of a partition; rows of one group arrive contiguously."""
+    pending: list[dict] = []
+    out: list[dict] = []
+    current = None
+    for batch in batches:
+        for row in batch.to_pylist():
+            if row["_g"] != current and pending:
+                out.extend(_finish(current, pending))
+                pending = []
+            current = row["_g"]
+            pending.append(row)
+        if len(out) >= 10_000:
+            yield pa.RecordBatch.from_pylist(out, schema=_ARROW_SCHEMA)
+            out = []
+    if pending:
+        out.extend(_finish(current, pending))
+    if out:
+        yield pa.RecordBatch.from_pylist(out, schema=_ARROW_SCHEMA)
+
+
+def _finish(group, rows: list[dict]) -> list[dict]:
+    result = _Group(rows).run()
+    for r in result:
+        r["_g"] = group
+    return result
+
+
+def _components(edges: DataFrame, max_rounds: int = 64) -> DataFrame | None:
     """Map each listing key in ``edges(a, b)`` to the smallest key of its component.
 
-    Min-label propagation; each round is checkpointed and the loop stops when
-    no label changes (immediately when there are no shared offer ids).
+    Returns None when there are no edges (the usual case: no offer id has two
+    possible owners). Otherwise min-label propagation, checkpointed each round,
+    until no label changes.
     """
+    edges = edges.checkpoint()
+    if edges.limit(1).count() == 0:
+        return None
     und = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = und.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label"))
+    labels = und.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).checkpoint()
     for _ in range(max_rounds):
         spread = (und.join(labels.withColumnRenamed("a", "b").withColumnRenamed("label", "lb"), "b")
                   .groupBy("a").agg(F.min("lb").alias("cand")))
@@ -313,7 +336,7 @@ def apply_command_log(property_df: DataFrame, offer: DataFrame, property_type: D
     cmds = (cmds.withColumn("_buyer", buyer).join(partners, "_buyer", "left").drop("_buyer")
             .join(types, "property_type_id", "left")
             .withColumn("partner_ok", F.coalesce("partner_ok", F.lit(False)))
-            .withColumn("type_ok", F.coalesce("type_ok", F.lit(False))))
+            .withColumn("type_ok", F.coalesce("type_ok", F.lit(False)))).cache()
     ok = F.col("allowed")
 
     # Which listing owns each offer id: snapshot rows and offers created by the log.
@@ -332,8 +355,11 @@ def apply_command_log(property_df: DataFrame, offer: DataFrame, property_type: D
              .when(F.col("action").isin(list(LISTING_ACTIONS)), F.col("property_id")))
     cmds = cmds.join(first_owner.select(F.col("oid").alias("offer_id"), "owner"), "offer_id", "left")
     cmds = cmds.withColumn("_key", F.when(ok, route))
-    cmds = (cmds.join(labels.select(F.col("a").alias("_key"), F.col("label")), "_key", "left")
-            .withColumn("_g", F.coalesce("label", "_key")))
+    if labels is None:
+        cmds = cmds.withColumn("_g", F.col("_key"))
+    else:
+        cmds = (cmds.join(labels.select(F.col("a").alias("_key"), F.col("label")), "_key", "left")
+                .withColumn("_g", F.coalesce("label", "_key")))
     static = (F.when(~ok, F.col("reason"))
               .when(F.col("_g").isNull() & (F.col("action") == "create_property"), F.lit("invalid_field"))
               .when(F.col("_g").isNull(), F.lit("missing_reference")))
@@ -358,8 +384,10 @@ def apply_command_log(property_df: DataFrame, offer: DataFrame, property_type: D
     fold_in = (wide(grouped_cmds.drop("state", "status", "invoice_id", "create_date", "write_date", "id"), "cmd")
                .unionByName(wide(props_in.withColumn("property_id", F.col("id")), "property"))
                .unionByName(wide(offers_in, "offer")))
-    folded = fold_in.groupBy("_g").applyInArrow(_fold, FOLD_SCHEMA)
-    folded = folded.checkpoint()
+    # Rows of a group must meet in one task, contiguously; the fold is then one
+    # Python pass per partition rather than one call per group.
+    grouped = fold_in.repartition("_g").sortWithinPartitions("_g")
+    folded = grouped.mapInArrow(_fold_partition, FOLD_SCHEMA).checkpoint()
 
     outcomes = (cmds.where(F.col("_g").isNull()).select("seq", "outcome")
                 .unionByName(folded.where(F.col("_kind") == "outcome").select("seq", "outcome")))

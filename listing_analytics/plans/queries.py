@@ -9,12 +9,12 @@ the operator functions themselves.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from listing_analytics.functions.dates import DEFAULT_AS_OF, DEFAULT_TZ, month_start
 from listing_analytics.operators import dashboard as dash
 from listing_analytics.operators import lists, replay, report, reporting, validation, workflow
 from listing_analytics.sources.commands import distinct_commands
+from listing_analytics.plans import jobs
+from listing_analytics.session import new_run_id, shared_root
 from listing_analytics.sources.tables import read_table
 
 
@@ -326,9 +326,52 @@ def rejection_summary(spark: SparkSession, path: str) -> DataFrame:
     return replay.rejection_summary(_replay(spark, path).outcomes)
 
 
-def month_start_literal(as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ):
-    """The month-start instant used by the 'this month' figures, as a column."""
-    return month_start(as_of, tz)
+# --- jobs -------------------------------------------------------------------
+
+def _run_root(spark: SparkSession) -> str:
+    """A fresh output folder for one run, under the session's shared root."""
+    return f"{shared_root(spark)}/runs/{new_run_id()}"
+
+
+def _snapshot(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    return {n: read_table(spark, path, n) for n in jobs.SNAPSHOT_TABLES}
+
+
+def published_report(spark: SparkSession, path: str) -> DataFrame:
+    """The report, written as a named table and read back from its published version."""
+    prop, offer = _t(spark, path, "property", "offer")
+    return jobs.publish_report(spark, prop, offer, _run_root(spark))
+
+
+def published_accept_offers(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.accept_offers(spark, _snapshot(spark, path), _t(spark, path, "user_action"), _run_root(spark))
+
+
+def published_command_log(spark: SparkSession, path: str) -> DataFrame:
+    outcomes, _ = jobs.apply_command_log(spark, _snapshot(spark, path), _t(spark, path, "user_action"),
+                                         _run_root(spark))
+    return outcomes
+
+
+def daily_offer_expiry(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.daily_offer_expiry(spark, _t(spark, path, "offer"), _run_root(spark))
+
+
+def expiry_backfill(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.expiry_backfill(spark, _t(spark, path, "offer"), _run_root(spark))
+
+
+def ingest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.ingest_snapshot(spark, path, _run_root(spark))
+
+
+def dashboard_refresh(spark: SparkSession, path: str) -> DataFrame:
+    prop, offer, ptype, inv = _t(spark, path, "property", "offer", "property_type", "invoice")
+    return jobs.dashboard_refresh(spark, prop, offer, ptype, inv, _run_root(spark))
+
+
+def nightly_batch(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.nightly_batch(spark, path, _run_root(spark))
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "DataFrame", "SparkSession"}]
