@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from listing_analytics.operators import dashboard as dash
-from listing_analytics.operators import lists, replay, report, reporting, validation, workflow
+from listing_analytics.operators import estimates, lists, models, replay, report, reporting, validation, workflow
 from listing_analytics.sources.commands import distinct_commands
 from listing_analytics.plans import jobs
 from listing_analytics.session import new_run_id, shared_root
@@ -326,6 +326,42 @@ def rejection_summary(spark: SparkSession, path: str) -> DataFrame:
     return replay.rejection_summary(_replay(spark, path).outcomes)
 
 
+# --- estimates --------------------------------------------------------------
+
+def approx_distinct_bidders_by_type(spark: SparkSession, path: str) -> DataFrame:
+    offer, prop = _t(spark, path, "offer", "property")
+    return estimates.approx_distinct_bidders_by_type(offer, prop)
+
+
+def approx_price_quantiles_by_type(spark: SparkSession, path: str) -> DataFrame:
+    offer, prop = _t(spark, path, "offer", "property")
+    return estimates.approx_price_quantiles_by_type(offer, prop)
+
+
+def approx_days_to_sell_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    return estimates.approx_days_to_sell_quantiles(_report(spark, path))
+
+
+# --- models -----------------------------------------------------------------
+
+def selling_price_model(spark: SparkSession, path: str) -> DataFrame:
+    return models.selling_price_model(_t(spark, path, "property")).predictions
+
+
+def selling_price_model_quality(spark: SparkSession, path: str) -> DataFrame:
+    return models.selling_price_model(_t(spark, path, "property")).metrics
+
+
+def offer_acceptance_model(spark: SparkSession, path: str) -> DataFrame:
+    offer, prop = _t(spark, path, "offer", "property")
+    return models.offer_acceptance_model(offer, prop).predictions
+
+
+def offer_acceptance_model_quality(spark: SparkSession, path: str) -> DataFrame:
+    offer, prop = _t(spark, path, "offer", "property")
+    return models.offer_acceptance_model(offer, prop).metrics
+
+
 # --- jobs -------------------------------------------------------------------
 
 def _run_root(spark: SparkSession) -> str:
