@@ -40,7 +40,12 @@ def property_report(property_df: DataFrame, offer: DataFrame) -> DataFrame:
     Offers on listings that do not exist are dropped by the left join; listings
     without offers get ``best_offer = 0`` and ``offer_count = 0``.
     """
-    stats = offer_stats(offer).withColumnRenamed("property_id", "_pid")
+    return report_from_stats(property_df, offer_stats(offer))
+
+
+def report_from_stats(property_df: DataFrame, stats: DataFrame) -> DataFrame:
+    """The report from listings and pre-aggregated ``(property_id, best_offer, offer_count)``."""
+    stats = stats.withColumnRenamed("property_id", "_pid")
     p = property_df.alias("p")
     joined = p.join(stats, F.col("p.id") == F.col("_pid"), "left")
     return joined.select(

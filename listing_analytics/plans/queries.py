@@ -15,6 +15,7 @@ from listing_analytics.operators import estimates, lists, models, replay, report
 from listing_analytics.sources.commands import distinct_commands
 from listing_analytics.plans import jobs
 from listing_analytics.session import new_run_id, shared_root
+from listing_analytics.streaming import jobs as streams
 from listing_analytics.sources.tables import read_table
 
 
@@ -410,4 +411,22 @@ def nightly_batch(spark: SparkSession, path: str) -> DataFrame:
     return jobs.nightly_batch(spark, path, _run_root(spark))
 
 
+# --- streaming --------------------------------------------------------------
+
+def stream_dashboard_kpis(spark: SparkSession, path: str) -> DataFrame:
+    return streams.dashboard_kpis(spark, path, _run_root(spark))
+
+
+def stream_daily_new_offers(spark: SparkSession, path: str) -> DataFrame:
+    return streams.daily_new_offers(spark, path, _run_root(spark))
+
+
+def stream_report_update(spark: SparkSession, path: str) -> DataFrame:
+    return streams.report_update(spark, path, _run_root(spark))
+
+
+def stream_command_apply(spark: SparkSession, path: str) -> DataFrame:
+    return streams.command_apply(spark, path, _run_root(spark))
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "DataFrame", "SparkSession"}]

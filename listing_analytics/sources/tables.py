@@ -48,3 +48,14 @@ def read_table(spark: SparkSession, path: str, name: str, check: bool = False) -
 def load_tables(spark: SparkSession, path: str, names=None, check: bool = False) -> dict[str, DataFrame]:
     """Scan several tables at once; returns ``{name: DataFrame}``."""
     return {n: read_table(spark, path, n, check) for n in (names or S.TABLES)}
+
+
+def table_files_pattern(name: str) -> str:
+    """File-name glob of a table stored as ``<name>.parquet`` or ``<name>-<part>.parquet``."""
+    return "{%s.parquet,%s-*.parquet}" % (name, name)
+
+
+def read_table_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Scan every file of one table in ``folder`` (single file or parts) with its schema."""
+    return (spark.read.schema(S.TABLES[name]).option("pathGlobFilter", table_files_pattern(name))
+            .parquet(folder))
