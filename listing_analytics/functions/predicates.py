@@ -25,5 +25,9 @@ def passes_price_floor(price: Column, expected: Column) -> Column:
 
 
 def is_exact(col: Column, value: str) -> Column:
-    """NULL-safe exact string equality: case and blanks matter, NULL never matches."""
-    return F.coalesce(col == F.lit(value), F.lit(False))
+    """NULL-safe exact string equality: case and blanks matter, NULL never matches.
+
+    ``<=>`` is never NULL, so its negation is true for NULL, and it is pushed
+    into the Parquet scan like a plain equality.
+    """
+    return col.eqNullSafe(F.lit(value))

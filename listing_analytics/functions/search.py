@@ -31,11 +31,11 @@ def condition(column: str, op: str, value) -> Column:
         raise ValueError(f"operator {op!r} cannot compare with unset")
     v = value if isinstance(value, Column) else F.lit(value)
     if op == "=":
-        return F.coalesce(c == v, F.lit(False))
+        return c == v
     if op == "!=":
         return c.isNull() | (c != v)
-    cmp = {"<": c < v, ">": c > v, ">=": c >= v, "<=": c <= v}[op]
-    return F.coalesce(cmp, F.lit(False))
+    # A NULL comparison drops the row in a filter and is not counted by count_if.
+    return {"<": c < v, ">": c > v, ">=": c >= v, "<=": c <= v}[op]
 
 
 def where(conditions) -> Column:

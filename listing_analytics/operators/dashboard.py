@@ -3,8 +3,8 @@
 Each figure is one aggregate over its table. The five headline figures are
 fused into a single ``agg`` pass with conditional aggregates. The revenue
 series are built against a twelve-row month spine; both candidate series are
-computed lazily and the choice between them is a join-side flag, never a
-driver round trip.
+computed lazily and the choice between them is a flag over the twelve joined
+rows, never a driver round trip.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ def _rounded_mean(values: Column) -> Column:
 
 
 def _priced_sale(p_state: Column, price: Column) -> Column:
-    return is_exact(p_state, "sold") & F.coalesce(price > 0, F.lit(False))
+    return is_exact(p_state, "sold") & (price > 0)
 
 
 def search_count(df: DataFrame, conditions) -> DataFrame:
