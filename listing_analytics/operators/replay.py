@@ -343,8 +343,12 @@ def apply_command_log(property_df: DataFrame, offer: DataFrame, property_type: D
     created_owner = cmds.where(ok & (F.col("action") == "create_offer") & F.col("new_offer_id").isNotNull()
                                & F.col("property_id").isNotNull()).select(
         F.col("new_offer_id").alias("oid"), F.col("property_id").alias("pid"))
-    owners = offer.select(F.col("id").alias("oid"), F.col("property_id").alias("pid")).unionByName(
-        created_owner).distinct()
+    named = (cmds.where(ok & F.col("action").isin(list(OFFER_ACTIONS))).select(F.col("offer_id").alias("oid"))
+             .unionByName(created_owner.select("oid")).where(F.col("oid").isNotNull()).distinct())
+    # Only offers that some command names can matter; the rest stay out of this shuffle.
+    snapshot_owner = (offer.select(F.col("id").alias("oid"), F.col("property_id").alias("pid"))
+                      .join(named, "oid", "left_semi"))
+    owners = snapshot_owner.unionByName(created_owner).distinct()
     first_owner = owners.groupBy("oid").agg(F.min("pid").alias("owner"), F.count(F.lit(1)).alias("_n"))
     shared = owners.join(first_owner.where(F.col("_n") > 1), "oid").select(
         F.col("pid").alias("a"), F.col("owner").alias("b"))
