@@ -59,3 +59,24 @@ def read_table_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan every file of one table in ``folder`` (single file or parts) with its schema."""
     return (spark.read.schema(S.TABLES[name]).option("pathGlobFilter", table_files_pattern(name))
             .parquet(folder))
+
+
+def read_jdbc_table(spark: SparkSession, url: str, name: str, partition_column: str = "id",
+                    lower_bound: int = 0, upper_bound: int = 1, num_partitions: int = 1,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """Scan one table of a live database in ``num_partitions`` parallel range reads.
+
+    The database table must hold the declared columns; ``customSchema`` fixes
+    their Spark types instead of inferring them. Reads split the key range
+    ``[lower_bound, upper_bound)`` of ``partition_column`` evenly; choose the
+    bounds from the key's real range so the partitions come out balanced.
+    """
+    declared = S.TABLES[name]
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in declared)
+    reader = (spark.read.format("jdbc").option("url", url).option("dbtable", name)
+              .option("partitionColumn", partition_column).option("lowerBound", str(lower_bound))
+              .option("upperBound", str(upper_bound)).option("numPartitions", str(num_partitions))
+              .option("customSchema", columns))
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    return reader.load().select(*[f.name for f in declared])
