@@ -29,8 +29,15 @@ def _ordered_index(df: DataFrame, order: list[Column]) -> DataFrame:
     return indexed.checkpoint(eager=True)
 
 
-def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
-    """Add ``rank_col``: 1..row count in ``order`` (ascending by given columns)."""
+def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", bounded: bool = False) -> DataFrame:
+    """Add ``rank_col``: 1..row count in ``order`` (ascending by given columns).
+
+    ``bounded=True`` is for inputs whose size has a fixed bound independent of
+    the data volume (one row per listing type, say): they are ranked by a
+    plain window in one task, with no sort or checkpoint.
+    """
+    if bounded:
+        return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     indexed = _ordered_index(df, order)
     part = F.shiftright(F.col("_mono"), _LOCAL_BITS)
     local = F.col("_mono") - F.shiftleft(part, _LOCAL_BITS)

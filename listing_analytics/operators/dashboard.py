@@ -89,8 +89,10 @@ def offer_type_labels(offer: DataFrame, property_df: DataFrame, property_type: D
 def offers_by_type(offer: DataFrame, property_df: DataFrame, property_type: DataFrame) -> DataFrame:
     """Offers per type name, ranked by count then label in binary order."""
     counts = offer_type_labels(offer, property_df, property_type)
-    # Binary string order: compare the UTF-8 bytes, not collated text.
-    return global_rank(counts, [F.col("offer_count").desc(), F.encode(F.col("label"), "UTF-8").asc()])
+    # Binary string order: compare the UTF-8 bytes, not collated text. There is
+    # at most one label per type of the fixed catalogue, plus 'Unknown'.
+    return global_rank(counts, [F.col("offer_count").desc(), F.encode(F.col("label"), "UTF-8").asc()],
+                       bounded=True)
 
 
 def sold_invoices(property_df: DataFrame, invoice: DataFrame) -> DataFrame:

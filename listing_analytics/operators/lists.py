@@ -7,13 +7,11 @@ are left joins that keep every row of the listed table.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_analytics.functions.dates import DEFAULT_AS_OF, DEFAULT_TZ, month_start, today
-from listing_analytics.functions.predicates import below_price_floor, is_exact
+from listing_analytics.functions.predicates import PRICE_FLOOR_SHARE, is_exact
 from listing_analytics.functions.ranking import global_rank, rank_within
 from listing_analytics.functions.search import where
 from listing_analytics.operators.report import with_type_name
@@ -127,7 +125,8 @@ def acceptable_offers(offer: DataFrame, property_df: DataFrame) -> DataFrame:
     """Pending offers on unsold listings that would pass the price floor, best first per listing."""
     pending = offer.where(F.col("status").isNull()).select("id", "property_id", "partner_id", "price")
     joined = pending.join(_unsold_listings(property_df), "property_id", "inner")
-    ok = joined.where(~below_price_floor(F.col("price"), F.col("expected_price")))
+    floor = F.lit(PRICE_FLOOR_SHARE) * F.coalesce(F.col("expected_price"), F.lit(0.0))
+    ok = joined.where((F.col("price") == 0) | (F.col("price") >= floor))
     ranked = rank_within(ok, ["property_id"], [F.col("price").desc_nulls_last(), F.col("id").asc()])
     return ranked.select("id", "property_id", "partner_id", "price", "expected_price", "rank")
 
@@ -149,7 +148,3 @@ def expiry_forecast(offer: DataFrame, property_df: DataFrame, as_of=DEFAULT_AS_O
     out = due.join(names, F.col("property_id") == F.col("_pid"), "left")
     return out.select("id", "property_id", "property_name", "price", "deadline",
                       F.datediff(F.col("deadline"), day).cast("int").alias("days_left"))
-
-
-def as_date_param(value) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value)[:10])

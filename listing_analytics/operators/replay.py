@@ -272,25 +272,51 @@ class _Group:
         return out
 
 
+def _column_values(col: pa.Array) -> list:
+    """Python values of an Arrow column; numbers go through numpy, which is exact and fast."""
+    n = len(col)
+    if col.null_count == n:
+        return [None] * n
+    t = col.type
+    if pa.types.is_integer(t) or pa.types.is_floating(t) or pa.types.is_boolean(t):
+        values = col.fill_null(False if pa.types.is_boolean(t) else 0).to_numpy(zero_copy_only=False).tolist()
+        if col.null_count:
+            nulls = col.is_null().to_numpy(zero_copy_only=False).tolist()
+            return [None if m else v for v, m in zip(values, nulls)]
+        return values
+    return col.to_pylist()
+
+
+def _rows(batch: pa.RecordBatch) -> list[dict]:
+    names = batch.schema.names
+    columns = [_column_values(batch.column(i)) for i in range(batch.num_columns)]
+    return [dict(zip(names, values)) for values in zip(*columns)]
+
+
+def _batch(rows: list[dict]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([r.get(f.name) for r in rows], type=f.type) for f in _ARROW_SCHEMA], schema=_ARROW_SCHEMA)
+
+
 def _fold_partition(batches):
     """Fold every group of a partition; rows of one group arrive contiguously."""
     pending: list[dict] = []
     out: list[dict] = []
     current = None
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in _rows(batch):
             if row["_g"] != current and pending:
                 out.extend(_finish(current, pending))
                 pending = []
             current = row["_g"]
             pending.append(row)
         if len(out) >= 10_000:
-            yield pa.RecordBatch.from_pylist(out, schema=_ARROW_SCHEMA)
+            yield _batch(out)
             out = []
     if pending:
         out.extend(_finish(current, pending))
     if out:
-        yield pa.RecordBatch.from_pylist(out, schema=_ARROW_SCHEMA)
+        yield _batch(out)
 
 
 def _finish(group, rows: list[dict]) -> list[dict]:
