@@ -78,26 +78,28 @@ def _below_floor(price, expected) -> bool:
 class _Group:
     """Sequential state of one group of listings while its commands apply."""
 
-    def __init__(self, rows: list[dict]):
+    def __init__(self):
         self.props: dict[int, dict] = {}
         self.offers: dict[int, dict] = {}
         self.loaded_props: set[int] = set()
         self.loaded_offers: set[int] = set()
         self.bulk: dict[int, dict] = {}
         self.invoices: list[dict] = []
-        self.outcomes: list[tuple[int, str]] = []
-        self.cmds = []
-        for r in rows:
-            kind = r["_kind"]
-            if kind == "property":
-                self.props[r["id"]] = {c: r[c] for c in PROPERTY_COLS}
-                self.loaded_props.add(r["id"])
-            elif kind == "offer":
-                self.offers[r["id"]] = {c: r[c] for c in OFFER_COLS}
-                self.loaded_offers.add(r["id"])
-            else:
-                self.cmds.append(r)
-        self.cmds.sort(key=lambda c: c["seq"])
+
+    def load(self, r: dict) -> None:
+        """Take a snapshot listing or offer row of the group (they precede its commands)."""
+        if r["_kind"] == "property":
+            self.props[r["id"]] = {c: r[c] for c in PROPERTY_COLS}
+            self.loaded_props.add(r["id"])
+        else:
+            self.offers[r["id"]] = {c: r[c] for c in OFFER_COLS}
+            self.loaded_offers.add(r["id"])
+
+    def apply(self, c: dict) -> str:
+        """Apply one command (commands arrive in seq order) and return its outcome."""
+        if c["outcome"] is not None:
+            return c["outcome"]
+        return getattr(self, c["action"])(c)
 
     # -- helpers ------------------------------------------------------------
     def _bulk(self, pid: int) -> dict:
@@ -245,18 +247,9 @@ class _Group:
         self._bulk(pid)["deleted"] = True
         return "applied"
 
-    # -- driver -------------------------------------------------------------
-    def run(self) -> list[dict]:
-        for c in self.cmds:
-            if c["outcome"] is not None:
-                outcome = c["outcome"]
-            else:
-                outcome = getattr(self, c["action"])(c)
-            self.outcomes.append((c["seq"], outcome))
-        return self._emit()
-
-    def _emit(self) -> list[dict]:
-        out = [{"_kind": "outcome", "seq": s, "outcome": o} for s, o in self.outcomes]
+    def final_rows(self) -> list[dict]:
+        """Final state of every listing and offer the group loaded or created, plus bulk events."""
+        out = []
         for pid in self.loaded_props | set(self.props):
             row = dict(self.props.get(pid) or {"id": pid})
             row.update(_kind="property", deleted=pid not in self.props)
@@ -299,31 +292,37 @@ def _batch(rows: list[dict]) -> pa.RecordBatch:
 
 
 def _fold_partition(batches):
-    """Fold every group of a partition; rows of one group arrive contiguously."""
-    pending: list[dict] = []
+    """Fold every group of a partition as its rows stream past.
+
+    Rows arrive sorted by group, then snapshot rows before commands, then seq,
+    so a group's state is complete before its first command and commands are
+    applied one by one without holding the group's commands in memory.
+    """
     out: list[dict] = []
-    current = None
+    group, state = None, None
     for batch in batches:
         for row in _rows(batch):
-            if row["_g"] != current and pending:
-                out.extend(_finish(current, pending))
-                pending = []
-            current = row["_g"]
-            pending.append(row)
+            if state is None or row["_g"] != group:
+                if state is not None:
+                    out.extend(_tagged(group, state.final_rows()))
+                group, state = row["_g"], _Group()
+            if row["_kind"] == "cmd":
+                out.append({"_g": group, "_kind": "outcome", "seq": row["seq"], "outcome": state.apply(row)})
+            else:
+                state.load(row)
         if len(out) >= 10_000:
             yield _batch(out)
             out = []
-    if pending:
-        out.extend(_finish(current, pending))
+    if state is not None:
+        out.extend(_tagged(group, state.final_rows()))
     if out:
         yield _batch(out)
 
 
-def _finish(group, rows: list[dict]) -> list[dict]:
-    result = _Group(rows).run()
-    for r in result:
+def _tagged(group, rows: list[dict]) -> list[dict]:
+    for r in rows:
         r["_g"] = group
-    return result
+    return rows
 
 
 def _components(edges: DataFrame, max_rounds: int = 64) -> DataFrame | None:
@@ -416,7 +415,8 @@ def apply_command_log(property_df: DataFrame, offer: DataFrame, property_type: D
                .unionByName(wide(offers_in, "offer")))
     # Rows of a group must meet in one task, contiguously; the fold is then one
     # Python pass per partition rather than one call per group.
-    grouped = fold_in.repartition("_g").sortWithinPartitions("_g")
+    order = F.when(F.col("_kind") == "property", 0).when(F.col("_kind") == "offer", 1).otherwise(2)
+    grouped = fold_in.repartition("_g").sortWithinPartitions("_g", order, "seq")
     folded = grouped.mapInArrow(_fold_partition, FOLD_SCHEMA).checkpoint()
 
     outcomes = (cmds.where(F.col("_g").isNull()).select("seq", "outcome")
