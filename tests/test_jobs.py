@@ -65,6 +65,7 @@ def test_ingest_counts_and_schema_check(spark, odd_dir, scratch):
         assert r["rows_read"] == r["rows_kept"] + r["rows_quarantined"]
     assert out["partner"]["rows_quarantined"] == 0 and out["invoice"]["rows_quarantined"] == 0
     assert out["property"]["rows_quarantined"] > 0
+    # Made up for the test: a copy whose offer prices are stored as text.
     drifted = f"{scratch}/drifted"
     shutil.copytree(odd_dir, drifted)
     table = pq.read_table(f"{odd_dir}/offer.parquet")
