@@ -62,7 +62,7 @@ def daily_offer_expiry(spark: SparkSession, offer: DataFrame, root: str, run_dat
         return P.read_commit(spark, root, "offer_expiry", last)["offer"]
     current = P.read_commit(spark, root, "offer_expiry", last)["offer"] if last else offer
     nxt = workflow.expire_offers(current, day, run_time)
-    commit = P.publish(spark, root, "offer_expiry", version, {"offer": nxt}, info="run_date")
+    commit = P.publish(spark, root, "offer_expiry", version, {"offer": nxt})
     return P.read_commit(spark, root, "offer_expiry", commit)["offer"]
 
 

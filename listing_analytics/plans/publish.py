@@ -3,10 +3,11 @@
 A batch (one or more tables that belong together, such as the listing, offer
 and invoice snapshots after a command batch) is written under
 ``<root>/<name>/v=<version>/attempt=<id>/<table>``. Only after every table is
-written does a one-row commit record go to ``<root>/<name>/_commits/``;
-readers resolve a batch through its commit record, so they never see a half
-written batch, and a failed attempt simply leaves an uncommitted folder.
-Nothing is deleted or overwritten: each attempt has its own folder.
+written is an empty commit marker created under ``<root>/<name>/_commits/``;
+readers resolve a batch through its marker, so they never see a half written
+batch, and a failed attempt simply leaves an unmarked folder. Markers are
+found by listing a folder through the Hadoop file-system API, which costs no
+Spark job. Nothing is deleted or overwritten: each attempt has its own folder.
 
 Versions are strings that sort in publication order (run dates, zero-padded
 sequence numbers). Publishing a version that is already committed is a no-op,
@@ -18,29 +19,42 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from listing_analytics.session import new_run_id
 
-COMMIT_SCHEMA = "version string, attempt string, tables array<string>, committed_at timestamp_ntz, info string"
+COMMITS = "_commits"
 
 
-def _commits_path(root: str, name: str) -> str:
-    return f"{root}/{name}/_commits"
+def _fs(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` (HDFS, object stores, local files)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
-def commits(spark: SparkSession, root: str, name: str) -> list[dict]:
-    """Committed versions of ``name``, oldest first (one small row per version)."""
-    try:
-        df = spark.read.schema(COMMIT_SCHEMA).json(_commits_path(root, name))
-        rows = df.orderBy("version", "committed_at").collect()
-    except AnalysisException:
+def _children(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """(name, modification time) of the visible entries of a folder; empty when it is absent."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
         return []
-    seen: dict[str, dict] = {}
-    for r in rows:
-        seen.setdefault(r["version"], r.asDict())
-    return [seen[v] for v in sorted(seen)]
+    return [(st.getPath().getName(), st.getModificationTime()) for st in fs.listStatus(jpath)
+            if not st.getPath().getName().startswith(("_", "."))]
+
+
+def commits(spark: SparkSession, root: str, name: str) -> list[dict]:
+    """Committed versions of ``name``, oldest first. A metadata listing, no Spark job."""
+    found: dict[str, tuple[int, str]] = {}
+    for entry, mtime in _children(spark, f"{root}/{name}/{COMMITS}"):
+        if not entry.startswith("v=") or "@" not in entry:
+            continue
+        version, attempt = entry[2:].rsplit("@", 1)
+        if version not in found or mtime < found[version][0]:
+            found[version] = (mtime, attempt)
+    out = []
+    for version in sorted(found):
+        attempt = found[version][1]
+        tables = sorted(n for n, _ in _children(spark, f"{root}/{name}/v={version}/attempt={attempt}"))
+        out.append({"version": version, "attempt": attempt, "tables": tables})
+    return out
 
 
 def latest_commit(spark: SparkSession, root: str, name: str, up_to: str | None = None) -> dict | None:
@@ -65,12 +79,16 @@ def read_latest(spark: SparkSession, root: str, name: str) -> dict[str, DataFram
     return read_commit(spark, root, name, c) if c else None
 
 
-def publish(spark: SparkSession, root: str, name: str, version: str, tables: dict[str, DataFrame],
-            info: str = "") -> dict:
+def publish(spark: SparkSession, root: str, name: str, version: str, tables: dict[str, DataFrame]) -> dict:
     """Write ``tables`` as version ``version`` of ``name`` and commit them together.
 
-    Returns the commit record. An already committed version is left as it is.
+    Every table is written (each write is one Spark job with its own commit
+    protocol) before an empty marker ``_commits/v=<version>@<attempt>`` is
+    created; readers only follow markers. Returns the commit record. An
+    already committed version is left as it is.
     """
+    if "@" in version or "/" in version:
+        raise ValueError(f"version {version!r} may not contain '@' or '/'")
     done = find_commit(spark, root, name, version)
     if done:
         return done
@@ -78,11 +96,9 @@ def publish(spark: SparkSession, root: str, name: str, version: str, tables: dic
     base = f"{root}/{name}/v={version}/attempt={attempt}"
     for table, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{base}/{table}")
-    record = {"version": version, "attempt": attempt, "tables": sorted(tables),
-              "committed_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), "info": info}
-    marker = spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1)
-    marker.write.mode("errorifexists").json(f"{_commits_path(root, name)}/v={version}-{attempt}")
-    return record
+    fs, marker = _fs(spark, f"{root}/{name}/{COMMITS}/v={version}@{attempt}")
+    fs.create(marker, False).close()
+    return {"version": version, "attempt": attempt, "tables": sorted(tables)}
 
 
 def timestamp_version(now: dt.datetime | None = None) -> str:
@@ -91,10 +107,3 @@ def timestamp_version(now: dt.datetime | None = None) -> str:
     return now.strftime("%Y%m%dT%H%M%S%fZ")
 
 
-def literal_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A tiny DataFrame of job metadata (counts, run dates)."""
-    return spark.createDataFrame(rows, schema).select("*")
-
-
-def as_count(df: DataFrame) -> int:
-    return df.agg(F.count(F.lit(1))).first()[0]
