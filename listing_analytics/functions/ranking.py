@@ -11,6 +11,9 @@ of all earlier partitions, taken from a table with one row per partition.
 ``(group keys, order keys)`` minus the group's first global rank. A hot group
 is spread over as many range partitions as its size needs.
 
+``latest_writes`` reuses the numbering for "value of the latest earlier
+write per key" without a window over the key.
+
 Order columns must form a total order (end them with a unique key) for ranks
 to be deterministic.
 """
@@ -61,3 +64,50 @@ def rank_within(df: DataFrame, keys: list[str], order: list[Column], rank_col: s
     out = ranked.join(firsts, cond)
     return out.select(*[F.col(c) for c in ranked.columns if c != "_g"],
                       (F.col("_g") - F.col("_first") + 1).cast("bigint").alias(rank_col))
+
+
+def latest_writes(df: DataFrame, keys: list[str], order: str, fields: dict[str, tuple[Column, Column]],
+                  inclusive: bool = True) -> DataFrame:
+    """For each field, the value of the latest writing row at or before each row of the same keys.
+
+    ``fields`` maps a name to ``(writes, value)``: a row writes the field when
+    ``writes`` is true. Adds ``_last_<name>``, a struct with field ``v`` holding
+    the value of the latest writing row with the same keys and an ``order``
+    value at most this row's (strictly less when ``inclusive`` is false), or
+    NULL when there is none.
+
+    Rows are numbered in (keys, order) order by a range-partitioned sort, so a
+    hot key spreads over many partitions. A running max of writer positions
+    is taken inside each partition and carried in from earlier partitions
+    (one row per partition); the writer's value is then joined back by its
+    unique position. No window runs over a whole key.
+    """
+    staged = df
+    for name, (writes, value) in fields.items():
+        staged = staged.withColumn(f"_w_{name}", F.coalesce(writes, F.lit(False))).withColumn(
+            f"_v_{name}", F.struct(value.alias("v")))
+    indexed = _ordered_index(staged, [F.col(k).asc_nulls_last() for k in keys] + [F.col(order).asc()])
+    indexed = indexed.withColumn("_part", F.shiftright(F.col("_mono"), _LOCAL_BITS))
+    end = Window.currentRow if inclusive else -1
+    within = Window.partitionBy("_part").orderBy("_mono").rowsBetween(Window.unboundedPreceding, end)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    positions = {name: F.when(F.col(f"_w_{name}"), F.col("_mono")) for name in fields}
+    carry = indexed.groupBy("_part").agg(*[F.max(p).alias(f"_pm_{n}") for n, p in positions.items()])
+    # One row per partition: the prefix over it is bounded by the partition count.
+    carry = carry.select("_part", *[F.max(f"_pm_{n}").over(before).alias(f"_c_{n}") for n in fields])
+    out = indexed.select("*", *[F.max(p).over(within).alias(f"_in_{n}") for n, p in positions.items()])
+    out = out.join(F.broadcast(carry), "_part", "left")
+    for name in fields:
+        out = out.withColumn(f"_lp_{name}", F.greatest(F.col(f"_in_{name}"), F.col(f"_c_{name}")))
+        writers = indexed.where(F.col(f"_w_{name}")).select(
+            F.col("_mono").alias(f"_wm_{name}"), *[F.col(k).alias(f"_wk_{name}_{k}") for k in keys],
+            F.col(f"_v_{name}").alias(f"_last_{name}"))
+        same_key = [F.col(k).eqNullSafe(F.col(f"_wk_{name}_{k}")) for k in keys]
+        out = out.join(writers, F.col(f"_lp_{name}") == F.col(f"_wm_{name}"), "left")
+        keep = F.col(f"_wm_{name}").isNotNull()
+        for cond in same_key:
+            keep = keep & cond
+        out = out.withColumn(f"_last_{name}", F.when(keep, F.col(f"_last_{name}"))).drop(
+            f"_wm_{name}", *[f"_wk_{name}_{k}" for k in keys])
+    helpers = [c for c in out.columns if c.startswith(("_w_", "_v_", "_in_", "_c_", "_lp_", "_pm_"))]
+    return out.drop("_mono", "_part", *helpers)

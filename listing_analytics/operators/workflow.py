@@ -3,9 +3,10 @@
 Each operator applies the commands of one action in ``seq`` order, each seeing
 the earlier ones, but without a per-row loop: within one action the ordered
 effect reduces to "the first eligible command per key wins" (a ``min(seq)``
-aggregate joined back) or "the last applied write per field" (a running
-``last`` over the key's commands). Static checks (role, existence, values)
-are plain column expressions over a join of the commands with the snapshot.
+aggregate joined back) or "the last applied write per field" (a distributed
+ordered scan, ``latest_writes``, that spreads a hot key over many tasks).
+Static checks (role, existence, values) are plain column expressions over a
+join of the commands with the snapshot.
 
 Every operator returns a ``Batch``: one outcome row per distinct ``seq`` plus
 the new snapshots of the tables it changes and the rejected commands, ready
@@ -16,11 +17,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listing_analytics.functions.dates import DEFAULT_AS_OF, DEFAULT_TZ, as_date, as_timestamp, today
 from listing_analytics.functions.predicates import below_price_floor, is_exact
+from listing_analytics.functions.ranking import latest_writes
 from listing_analytics.operators.validation import ROLE_ACTIONS
 from listing_analytics.sources.commands import commands_of, set_fields, sets
 
@@ -234,12 +236,6 @@ def create_offers(offer: DataFrame, property_df: DataFrame, partner: DataFrame,
     return Batch(outcomes, {"offer": offer.unionByName(created)})
 
 
-def _running_value(writes: Column, value: Column, key: str) -> Column:
-    """Latest value written by an applied command at or before this one (per key)."""
-    w = Window.partitionBy(key).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.last(F.when(writes, F.struct(value.alias("v"))), ignorenulls=True).over(w)
-
-
 def _final_value(writes: Column, value: Column) -> Column:
     """Value of the applied write with the highest seq (a per-key aggregate)."""
     return F.max_by(F.when(writes, F.struct(value.alias("v"))), F.when(writes, F.col("seq")))
@@ -279,10 +275,11 @@ def update_offers(offer: DataFrame, partner: DataFrame, user_action: DataFrame)
     applied = F.col("outcome") == "applied"
     writes = _offer_patch_writes(applied)
     initial = {"price": "_price0", "partner_id": "_partner0", "validity": "_validity0", "deadline": "_deadline0"}
-    after = {f: F.when(F.col("_offer_exists"), F.coalesce(_running_value(w, v, "offer_id"),
+    scanned = latest_writes(done, ["offer_id"], "seq", writes)
+    after = {f: F.when(F.col("_offer_exists"), F.coalesce(F.col(f"_last_{f}"),
                                                           F.struct(F.col(initial[f]).alias("v")))["v"])
-             for f, (w, v) in writes.items()}
-    outcomes = done.select("seq", "offer_id", "outcome", after["price"].alias("price"),
+             for f in writes}
+    outcomes = scanned.select("seq", "offer_id", "outcome", after["price"].alias("price"),
                            after["partner_id"].alias("partner_id"), after["validity"].alias("validity"),
                            after["deadline"].alias("deadline"), F.col("_status0").alias("status"))
     finals = done.where(applied).groupBy(F.col("offer_id").alias("_oid")).agg(
@@ -321,21 +318,22 @@ def update_properties(property_df: DataFrame, property_type: DataFrame, user_act
     # its outcome is static; other patches see the latest applied asking price.
     own_floor = below_price_floor(F.col("_sp0"), F.col("expected_price"))
     sets_ep_applied = sets("expected_price") & (F.col("_static") == "applied") & ~own_floor
-    w_prev = Window.partitionBy("property_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    ep_now = F.coalesce(F.last(F.when(sets_ep_applied, F.struct(F.col("expected_price").alias("v"))),
-                               ignorenulls=True).over(w_prev), F.struct(F.col("_ep0").alias("v")))["v"]
+    cmds = latest_writes(cmds, ["property_id"], "seq", {"ep": (sets_ep_applied, F.col("expected_price"))},
+                         inclusive=False)
+    ep_now = F.coalesce(F.col("_last_ep"), F.struct(F.col("_ep0").alias("v")))["v"]
     ep_after = F.when(sets("expected_price"), F.col("expected_price")).otherwise(ep_now)
     outcome = F.when(F.col("_static") != "applied", F.col("_static")).when(
         below_price_floor(F.col("_sp0"), ep_after), F.lit("price_below_floor")).otherwise(F.lit("applied"))
-    done = cmds.withColumn("outcome", outcome)
+    done = cmds.withColumn("outcome", outcome).drop("_last_ep")
     applied = F.col("outcome") == "applied"
     initial = {"name": "_name0", "expected_price": "_ep0", "property_type_id": "_type0", "bedrooms": "_bed0",
                "garden": "_garden0"}
     writes = {f: (applied & sets(f), F.col(f)) for f in PROPERTY_PATCH_FIELDS}
-    after = {f: F.when(F.col("_exists"), F.coalesce(_running_value(w, v, "property_id"),
+    scanned = latest_writes(done, ["property_id"], "seq", writes)
+    after = {f: F.when(F.col("_exists"), F.coalesce(F.col(f"_last_{f}"),
                                                     F.struct(F.col(initial[f]).alias("v")))["v"])
-             for f, (w, v) in writes.items()}
-    outcomes = done.select("seq", "property_id", "outcome", *[after[f].alias(f) for f in PROPERTY_PATCH_FIELDS])
+             for f in writes}
+    outcomes = scanned.select("seq", "property_id", "outcome", *[after[f].alias(f) for f in PROPERTY_PATCH_FIELDS])
     finals = done.where(applied).groupBy(F.col("property_id").alias("_pid")).agg(
         *[_final_value(w, v).alias(f"_f_{f}") for f, (w, v) in writes.items()],
         F.max_by("ts", "seq").alias("_f_write_date"))
