@@ -31,3 +31,13 @@ def is_exact(col: Column, value: str) -> Column:
     into the Parquet scan like a plain equality.
     """
     return col.eqNullSafe(F.lit(value))
+
+
+# A name is blank when it holds only white space: space, tab, line breaks,
+# vertical tab or form feed (regex \s in both Spark and Python).
+BLANK_PATTERN = r"^\s*$"
+
+
+def is_blank(col: Column) -> Column:
+    """True for NULL or for a string of white space only."""
+    return col.isNull() | col.rlike(BLANK_PATTERN)

@@ -25,6 +25,7 @@ property, offer, invoice and invoice-line snapshots.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import sys
 
 import pyarrow as pa
@@ -71,6 +72,10 @@ OFFER_COLS = [f.name for f in S.OFFER]
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _blank(name) -> bool:
+    return name is None or re.fullmatch(r"\s*", name, re.ASCII) is not None
+
+
 def _below_floor(price, expected) -> bool:
     return price is not None and price != 0 and price < PRICE_FLOOR_SHARE * (expected or 0.0)
 
@@ -206,8 +211,8 @@ class _Group:
         return self._state_change(c, "sold", "sold_cannot_cancel", "canceled")
 
     def create_property(self, c) -> str:
-        if (c["new_property_id"] is None or c["new_property_id"] in self.props or c["name"] is None
-                or c["name"].strip() == "" or c["expected_price"] is None):
+        if (c["new_property_id"] is None or c["new_property_id"] in self.props or _blank(c["name"])
+                or c["expected_price"] is None):
             return "invalid_field"
         if c["property_type_id"] is not None and not c["type_ok"]:
             return "missing_reference"
@@ -225,7 +230,7 @@ class _Group:
             return "missing_reference"
         fields = self._fields(c)
         if (not fields or any(f not in PROPERTY_PATCH_FIELDS for f in fields)
-                or ("name" in fields and (c["name"] is None or c["name"].strip() == ""))
+                or ("name" in fields and _blank(c["name"]))
                 or ("expected_price" in fields and c["expected_price"] is None)):
             return "invalid_field"
         if "property_type_id" in fields and c["property_type_id"] is not None and not c["type_ok"]:

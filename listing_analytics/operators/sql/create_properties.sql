@@ -1,7 +1,7 @@
 -- Create commands for listings, with defaults and duplicate-id checks.
 WITH c AS (SELECT DISTINCT ON (seq) * FROM user_action WHERE action = 'create_property' ORDER BY seq),
 e AS (SELECT c.*,
-             c.new_property_id IS NULL OR p.id IS NOT NULL OR c.name IS NULL OR trim(c.name) = ''
+             c.new_property_id IS NULL OR p.id IS NOT NULL OR c.name IS NULL OR regexp_matches(c.name, '^\s*$')
                OR c.expected_price IS NULL AS bad_values,
              c.property_type_id IS NOT NULL AND t.id IS NULL AS bad_type
       FROM c LEFT JOIN property p ON p.id = c.new_property_id LEFT JOIN property_type t ON t.id = c.property_type_id),

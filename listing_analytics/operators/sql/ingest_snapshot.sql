@@ -1,7 +1,7 @@
 -- Rows read, kept and quarantined per snapshot table (field rules and dangling keys).
 WITH bad AS (
   SELECT 'property' AS t, id FROM property
-  WHERE name IS NULL OR trim(name) = '' OR expected_price IS NULL OR state IS NULL
+  WHERE name IS NULL OR regexp_matches(name, '^\s*$') OR expected_price IS NULL OR state IS NULL
      OR state NOT IN ('new', 'sold', 'canceled')
      OR (property_type_id IS NOT NULL AND property_type_id NOT IN (SELECT id FROM property_type))
      OR (invoice_id IS NOT NULL AND invoice_id NOT IN (SELECT id FROM invoice))
@@ -11,7 +11,7 @@ WITH bad AS (
      OR (status IS NOT NULL AND status NOT IN ('accepted', 'refused', 'expired'))
      OR property_id NOT IN (SELECT id FROM property) OR partner_id NOT IN (SELECT id FROM partner)
   UNION
-  SELECT 'property_type', id FROM property_type WHERE name IS NULL OR trim(name) = ''
+  SELECT 'property_type', id FROM property_type WHERE name IS NULL OR regexp_matches(name, '^\s*$')
 ),
 counts AS (
   SELECT 'property_type' AS table_name, (SELECT count(*) FROM property_type) AS n UNION ALL

@@ -6,7 +6,7 @@ FROM property WHERE selling_price IS NOT NULL AND selling_price <> 0
 UNION ALL
 SELECT table_name, id, column_name, 'invalid_field', kind FROM (
 SELECT 'property' AS table_name, id, 'name' AS column_name, 'missing' AS kind, name AS value
-  FROM property WHERE name IS NULL OR trim(name) = ''
+  FROM property WHERE name IS NULL OR regexp_matches(name, '^\s*$')
 UNION ALL SELECT 'property', id, 'expected_price', 'missing', NULL FROM property WHERE expected_price IS NULL
 UNION ALL SELECT 'property', id, 'state', 'missing', NULL FROM property WHERE state IS NULL
 UNION ALL SELECT 'property', id, 'state', 'unknown_value', state FROM property
@@ -16,7 +16,7 @@ UNION ALL SELECT 'offer', id, 'partner_id', 'missing', NULL FROM offer WHERE par
 UNION ALL SELECT 'offer', id, 'property_id', 'missing', NULL FROM offer WHERE property_id IS NULL
 UNION ALL SELECT 'offer', id, 'status', 'unknown_value', status FROM offer
   WHERE status IS NOT NULL AND status NOT IN ('accepted', 'refused', 'expired')
-UNION ALL SELECT 'property_type', id, 'name', 'missing', name FROM property_type WHERE name IS NULL OR trim(name) = ''
+UNION ALL SELECT 'property_type', id, 'name', 'missing', name FROM property_type WHERE name IS NULL OR regexp_matches(name, '^\s*$')
 ) f
 UNION ALL
 SELECT table_name, id, column_name, 'missing_reference', CAST(missing_id AS VARCHAR) FROM (

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_analytics import schema as S
-from listing_analytics.functions.predicates import below_price_floor, is_exact
+from listing_analytics.functions.predicates import below_price_floor, is_blank, is_exact
 
 # (table, column, kind): kind 'missing' means NULL (or blank for names),
 # 'unknown_value' means a set value outside the table's choice list.
@@ -43,7 +43,7 @@ def price_floor_violations(property_df: DataFrame) -> DataFrame:
 def _rule_hit(table: str, column: str, rule: str):
     c = F.col(column)
     if rule == "missing_blank":
-        bad = c.isNull() | (F.trim(c) == "")
+        bad = is_blank(c)
         return F.when(bad, F.struct(F.lit(column).alias("column_name"), F.lit("missing").alias("kind"),
                                     F.when(c.isNotNull(), c.cast("string")).alias("value")))
     if rule == "missing":

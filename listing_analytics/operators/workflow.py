@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listing_analytics.functions.dates import DEFAULT_AS_OF, DEFAULT_TZ, as_date, as_timestamp, today
-from listing_analytics.functions.predicates import below_price_floor, is_exact
+from listing_analytics.functions.predicates import below_price_floor, is_blank, is_exact
 from listing_analytics.functions.ranking import latest_writes
 from listing_analytics.operators.validation import ROLE_ACTIONS
 from listing_analytics.sources.commands import commands_of, set_fields, sets
@@ -172,7 +172,7 @@ def create_properties(property_df: DataFrame, property_type: DataFrame, user_act
     types = F.broadcast(property_type.select(F.col("id").alias("property_type_id"), F.lit(True).alias("_type_ok")))
     cmds = cmds.join(existing, "new_property_id", "left").join(types, "property_type_id", "left")
     bad_values = (F.col("new_property_id").isNull() | F.coalesce(F.col("_taken"), F.lit(False))
-                  | F.col("name").isNull() | (F.trim(F.col("name")) == "") | F.col("expected_price").isNull())
+                  | is_blank(F.col("name")) | F.col("expected_price").isNull())
     bad_type = F.col("property_type_id").isNotNull() & F.col("_type_ok").isNull()
     ok = permitted("create_property") & ~bad_values & ~bad_type
     cmds = _first_eligible(cmds, "new_property_id", ok)
@@ -308,7 +308,7 @@ def update_properties(property_df: DataFrame, property_type: DataFrame, user_act
     cmds = cmds.join(snap, "property_id", "left").join(types, "property_type_id", "left")
     unknown = F.exists(F.col("_fields"), lambda f: ~f.isin(list(PROPERTY_PATCH_FIELDS)))
     bad_fields = ((F.size("_fields") == 0) | unknown
-                  | (sets("name") & (F.col("name").isNull() | (F.trim(F.col("name")) == "")))
+                  | (sets("name") & is_blank(F.col("name")))
                   | (sets("expected_price") & F.col("expected_price").isNull()))
     bad_type = sets("property_type_id") & F.col("property_type_id").isNotNull() & F.col("_type_ok").isNull()
     static = _reason((~permitted("update_property"), "not_authorized"), (~F.col("_exists"), "missing_reference"),
