@@ -44,7 +44,7 @@ def odd_dir(data_dir) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("listing_analytics_tests", master="local[4]",
-                            conf={"spark.sql.shuffle.partitions": "8"})
+                            conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     sc = session.sparkContext
     if not sc.getCheckpointDir():
