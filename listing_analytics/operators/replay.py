@@ -337,9 +337,9 @@ def _components(edges: DataFrame, max_rounds: int = 64) -> DataFrame | None:
     possible owners). Otherwise min-label propagation, checkpointed each round,
     until no label changes.
     """
-    edges = edges.checkpoint()
-    if edges.limit(1).count() == 0:
+    if edges.isEmpty():
         return None
+    edges = edges.checkpoint()
     und = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     labels = und.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).checkpoint()
     for _ in range(max_rounds):

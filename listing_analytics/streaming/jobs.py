@@ -151,13 +151,18 @@ def report_update(spark: SparkSession, folder: str, root: str, files_per_batch:
 SNAPSHOT = ("property", "offer", "invoice", "invoice_line")
 
 
+class OutOfOrderCommands(RuntimeError):
+    """A new command arrived after a command with a higher seq was applied."""
+
+
 def command_apply(spark: SparkSession, folder: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Apply the command log as it arrives; returns every seq's outcome.
 
     The snapshot tables in ``folder`` are the starting state. Each micro-batch
     drops seqs already applied (copies arriving later), replays the rest in
     seq order against the previous batch's snapshots and publishes the new
-    snapshots together with the cumulative outcomes.
+    snapshots together with the cumulative outcomes. A new seq below one
+    already applied cannot be put in order any more and stops the job.
     """
     name = "stream_commands"
     static = {t: read_table_files(spark, folder, t) for t in ("property_type", "partner", *SNAPSHOT)}
@@ -170,6 +175,10 @@ def command_apply(spark: SparkSession, folder: str, root: str, files_per_batch:
         cmds = df.drop("_metadata") if "_metadata" in df.columns else df
         if prev:
             cmds = cmds.join(prev["outcomes"].select("seq"), "seq", "left_anti")
+            applied_up_to = prev["outcomes"].agg(F.max("seq")).first()[0]
+            if applied_up_to is not None and not cmds.where(F.col("seq") < applied_up_to).isEmpty():
+                raise OutOfOrderCommands(
+                    f"micro-batch {batch_id} holds new commands below seq {applied_up_to}, already applied past")
         batch = replay.apply_command_log(state["property"], state["offer"], static["property_type"],
                                          static["partner"], state["invoice"], state["invoice_line"], cmds)
         outcomes = batch.outcomes if prev is None else prev["outcomes"].unionByName(batch.outcomes)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from listing_analytics.operators import dashboard, report
 from listing_analytics.plans import queries
@@ -95,3 +96,15 @@ def test_command_apply_equals_replay(spark, sf_small, scratch):
     got = streams.command_apply(spark, live, root, files_per_batch=1)
     want = queries.apply_command_log(spark, sf_small)
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_command_apply_refuses_commands_older_than_applied_ones(spark, sf_small, scratch):
+    pieces, live = _staged(spark, sf_small, scratch, whole=[t for t in TABLES if t != "user_action"])
+    # Deliver the log's second piece first, then its first piece: seqs go back in time.
+    os.remove(f"{live}/user_action-000.parquet")
+    os.link(f"{pieces}/user_action-001.parquet", f"{live}/user_action-001.parquet")
+    root = f"{scratch}/out"
+    streams.command_apply(spark, live, root, files_per_batch=1)
+    os.link(f"{pieces}/user_action-000.parquet", f"{live}/user_action-000.parquet")
+    with pytest.raises(Exception, match="already applied past"):
+        streams.command_apply(spark, live, root, files_per_batch=1)
