@@ -208,6 +208,24 @@ def accept_offers(spark: SparkSession, tables: dict[str, DataFrame], user_action
     return P.read_commit(spark, root, "accept", commit)["outcomes"]
 
 
+def publish_batch(spark: SparkSession, batch: workflow.Batch, root: str, name: str,
+                  version: str = "batch") -> DataFrame:
+    """Publish a command batch's new tables, outcomes and rejected commands together.
+
+    Returns the outcomes as published.
+    """
+    tables = {**batch.tables, "outcomes": batch.outcomes, "rejected": batch.rejected}
+    commit = P.publish(spark, root, name, version, tables)
+    return P.read_commit(spark, root, name, commit)["outcomes"]
+
+
+def append_rows(spark: SparkSession, table: DataFrame, rows: DataFrame, root: str, name: str,
+                table_name: str, version: str = "batch") -> DataFrame:
+    """Publish ``table`` with ``rows`` appended (and the rows on their own); returns the rows."""
+    commit = P.publish(spark, root, name, version, {table_name: table.unionByName(rows), "appended": rows})
+    return P.read_commit(spark, root, name, commit)["appended"]
+
+
 # --- nightly ----------------------------------------------------------------
 
 def nightly_batch(spark: SparkSession, src: str, root: str, run_date=DEFAULT_NIGHTLY_DATE,

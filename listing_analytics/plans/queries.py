@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from listing_analytics.operators import dashboard as dash
 from listing_analytics.operators import estimates, lists, models, replay, report, reporting, validation, workflow
 from listing_analytics.sources.commands import distinct_commands
-from listing_analytics.plans import jobs
+from listing_analytics.plans import jobs, publish
 from listing_analytics.session import new_run_id, shared_root
 from listing_analytics.streaming import jobs as streams
 from listing_analytics.sources.tables import read_table
@@ -390,6 +390,77 @@ def published_command_log(spark: SparkSession, path: str) -> DataFrame:
     return outcomes
 
 
+def _published(spark: SparkSession, name: str, batch: workflow.Batch) -> DataFrame:
+    return jobs.publish_batch(spark, batch, _run_root(spark), name)
+
+
+def published_mark_sold(spark: SparkSession, path: str) -> DataFrame:
+    prop, ua = _t(spark, path, "property", "user_action")
+    return _published(spark, "mark_sold", workflow.mark_sold(prop, ua))
+
+
+def published_cancel_properties(spark: SparkSession, path: str) -> DataFrame:
+    prop, ua = _t(spark, path, "property", "user_action")
+    return _published(spark, "cancel_properties", workflow.cancel_properties(prop, ua))
+
+
+def published_refuse_offers(spark: SparkSession, path: str) -> DataFrame:
+    offer, ua = _t(spark, path, "offer", "user_action")
+    return _published(spark, "refuse_offers", workflow.refuse_offers(offer, ua))
+
+
+def published_delete_offers(spark: SparkSession, path: str) -> DataFrame:
+    offer, ua = _t(spark, path, "offer", "user_action")
+    return _published(spark, "delete_offers", workflow.delete_offers(offer, ua))
+
+
+def published_delete_properties(spark: SparkSession, path: str) -> DataFrame:
+    prop, offer, ua = _t(spark, path, "property", "offer", "user_action")
+    return _published(spark, "delete_properties", workflow.delete_properties(prop, offer, ua))
+
+
+def published_create_properties(spark: SparkSession, path: str) -> DataFrame:
+    prop, ptype, ua = _t(spark, path, "property", "property_type", "user_action")
+    return _published(spark, "create_properties", workflow.create_properties(prop, ptype, ua))
+
+
+def published_create_offers(spark: SparkSession, path: str) -> DataFrame:
+    offer, prop, partner, ua = _t(spark, path, "offer", "property", "partner", "user_action")
+    return _published(spark, "create_offers", workflow.create_offers(offer, prop, partner, ua))
+
+
+def published_update_offers(spark: SparkSession, path: str) -> DataFrame:
+    offer, partner, ua = _t(spark, path, "offer", "partner", "user_action")
+    return _published(spark, "update_offers", workflow.update_offers(offer, partner, ua))
+
+
+def published_update_properties(spark: SparkSession, path: str) -> DataFrame:
+    prop, ptype, ua = _t(spark, path, "property", "property_type", "user_action")
+    return _published(spark, "update_properties", workflow.update_properties(prop, ptype, ua))
+
+
+def published_issue_invoices(spark: SparkSession, path: str) -> DataFrame:
+    offer, prop, inv, lines = _t(spark, path, "offer", "property", "invoice", "invoice_line")
+    batch = workflow.issue_invoices(offer, prop, invoice=inv, invoice_line=lines)
+    root = _run_root(spark)
+    tables = {**{k: batch.tables[k] for k in ("property", "invoice", "invoice_line")}, "issued": batch.outcomes}
+    commit = publish.publish(spark, root, "issue_invoices", "batch", tables)
+    return publish.read_commit(spark, root, "issue_invoices", commit)["issued"]
+
+
+def published_duplicate_properties(spark: SparkSession, path: str) -> DataFrame:
+    prop = _t(spark, path, "property")
+    return jobs.append_rows(spark, prop, workflow.duplicate_properties(prop), _run_root(spark),
+                            "duplicate_properties", "property")
+
+
+def published_duplicate_offers(spark: SparkSession, path: str) -> DataFrame:
+    offer, prop = _t(spark, path, "offer", "property")
+    clones = jobs.append_rows(spark, offer, workflow.duplicate_offers(offer, prop), _run_root(spark),
+                              "duplicate_offers", "offer")
+    return clones.select("id", "property_id", "partner_id", "price", "status", "validity", "deadline")
+
+
 def daily_offer_expiry(spark: SparkSession, path: str) -> DataFrame:
     return jobs.daily_offer_expiry(spark, _t(spark, path, "offer"), _run_root(spark))
 

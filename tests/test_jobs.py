@@ -82,3 +82,15 @@ def test_nightly_rerun_changes_nothing(spark, sf_small, scratch):
     again = jobs.nightly_batch(spark, sf_small, scratch)
     assert rows_of_spark(first) == rows_of_spark(again)
     assert first.count() == first.select("id").distinct().count()
+
+
+PUBLISHED = ["mark_sold", "cancel_properties", "refuse_offers", "delete_offers", "delete_properties",
+             "create_properties", "create_offers", "update_offers", "update_properties", "issue_invoices",
+             "duplicate_properties", "duplicate_offers", "accept_offers"]
+
+
+@pytest.mark.parametrize("name", PUBLISHED)
+def test_published_batch_equals_the_query(spark, sf_small, name):
+    from listing_analytics.plans import queries
+    published = getattr(queries, f"published_{name}")(spark, sf_small)
+    assert rows_of_spark(published) == rows_of_spark(getattr(queries, name)(spark, sf_small))
