@@ -499,5 +499,3 @@ def stream_report_update(spark: SparkSession, path: str) -> DataFrame:
 def stream_command_apply(spark: SparkSession, path: str) -> DataFrame:
     return streams.command_apply(spark, path, _run_root(spark))
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "DataFrame", "SparkSession"}]
