@@ -11,9 +11,11 @@ No rule spans two listings, so the sequential part runs per listing:
    is in the snapshot or created earlier in the log. Listings that could own
    the same offer id are merged into one component by label propagation, so
    every dependency stays inside one group.
-3. ``mapInArrow`` over groups hash-partitioned by listing applies each group's commands in order with a small
-   state machine over the group's listings and the offers its commands name.
-   Offers no command names never enter the group.
+3. Rows are hash-partitioned by group and sorted (snapshot rows first, then
+   commands by seq); ``mapInArrow`` streams each partition through a small
+   state machine holding one group's listings and the offers its commands
+   name. Commands pass through one at a time and are never held together;
+   offers that no command names never enter the group.
 4. Their fate follows from the group's bulk events: a delete of the listing
    removes them, and an accepted sale refuses those still pending. Both are
    joins on ``property_id``.
