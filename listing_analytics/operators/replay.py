@@ -368,7 +368,9 @@ def apply_command_log(property_df: DataFrame, offer: DataFrame, property_type: D
     cmds = (cmds.withColumn("_buyer", buyer).join(partners, "_buyer", "left").drop("_buyer")
             .join(types, "property_type_id", "left")
             .withColumn("partner_ok", F.coalesce("partner_ok", F.lit(False)))
-            .withColumn("type_ok", F.coalesce("type_ok", F.lit(False)))).cache()
+            .withColumn("type_ok", F.coalesce("type_ok", F.lit(False))))
+    # Read several times below: cut the lineage once (survives executor loss, pins no memory).
+    cmds = cmds.checkpoint()
     ok = F.col("allowed")
 
     # Which listing owns each offer id: snapshot rows and offers created by the log.
@@ -399,7 +401,7 @@ def apply_command_log(property_df: DataFrame, offer: DataFrame, property_type: D
     static = (F.when(~ok, F.col("reason"))
               .when(F.col("_g").isNull() & (F.col("action") == "create_property"), F.lit("invalid_field"))
               .when(F.col("_g").isNull(), F.lit("missing_reference")))
-    cmds = cmds.withColumn("outcome", static).cache()
+    cmds = cmds.withColumn("outcome", static)
 
     grouped_cmds = cmds.where(F.col("_g").isNotNull())
     keys = grouped_cmds.select("_key", "_g").distinct()
