@@ -34,3 +34,10 @@ def test_filters_and_columns_reach_the_scan(spark, sf_small):
     for f in ("IsNull(status)", "IsNotNull(deadline)", "LessThan(deadline,2026-06-20)"):
         assert f in pushed, pushed
     assert "ReadSchema: struct<id:bigint,property_id:bigint,status:string,deadline:date>" in plan
+
+
+@pytest.mark.parametrize("name", ["apply_command_log", "update_offers", "update_properties", "default_order"])
+def test_ordered_work_has_no_cartesian_product_or_row_udf(spark, sf_small, name):
+    plan = _plan(getattr(queries, name)(spark, sf_small))
+    for bad in ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert bad not in plan, f"{name} uses {bad}"
