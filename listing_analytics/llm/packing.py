@@ -59,7 +59,9 @@ class WordTokenizer:
         return out
 
 
-_tokenizer = lru_cache(maxsize=2)(WordTokenizer)
+@lru_cache(maxsize=2)
+def _tokenizer(definition: str) -> WordTokenizer:
+    return WordTokenizer(definition)
 
 
 def token_pieces(documents: DataFrame, definition: str, size: int = SIZE, end_id: int = END_ID) -> DataFrame:
