@@ -23,6 +23,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from listing_analytics.session import checkpoint_dir
@@ -144,7 +145,7 @@ def pack(pieces: DataFrame, size: int = SIZE) -> DataFrame:
 
     numbered = pieces.withColumn("_part", part)
     names = [*columns, "_part", "_rank"]
-    numbered = numbered.mapInArrow(number, numbered.schema.add("_rank", "long"))
+    numbered = numbered.mapInArrow(number, T.StructType([*numbered.schema.fields, T.StructField("_rank", T.LongType())]))
 
     @F.pandas_udf("sequence_id long, offset long")
     def find(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
