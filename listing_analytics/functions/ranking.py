@@ -76,38 +76,24 @@ def latest_writes(df: DataFrame, keys: list[str], order: str, fields: dict[str,
     value at most this row's (strictly less when ``inclusive`` is false), or
     NULL when there is none.
 
-    Rows are numbered in (keys, order) order by a range-partitioned sort, so a
-    hot key spreads over many partitions. A running max of writer positions
-    is taken inside each partition and carried in from earlier partitions
-    (one row per partition); the writer's value is then joined back by its
-    unique position. No window runs over a whole key.
+    Rows are sorted by keys and ``order`` in range partitions, so a hot key spreads
+    over many of them. The latest writer seen so far is carried down each
+    partition together with its keys, and into the next ones by a table of one row
+    per partition; where its keys differ from a row's, that row has no earlier writer.
     """
-    staged = df
-    for name, (writes, value) in fields.items():
-        staged = staged.withColumn(f"_w_{name}", F.coalesce(writes, F.lit(False))).withColumn(
-            f"_v_{name}", F.struct(value.alias("v")))
+    latest = {name: F.when(writes, F.struct(value.alias("v"), F.struct(*keys).alias("k"))) for name, (writes, value) in fields.items()}
+    staged = df.withColumns({f"_w_{n}": c for n, c in latest.items()})
     indexed = _ordered_index(staged, [F.col(k).asc_nulls_last() for k in keys] + [F.col(order).asc()])
     indexed = indexed.withColumn("_part", F.shiftright(F.col("_mono"), _LOCAL_BITS))
     end = Window.currentRow if inclusive else -1
     within = Window.partitionBy("_part").orderBy("_mono").rowsBetween(Window.unboundedPreceding, end)
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    positions = {name: F.when(F.col(f"_w_{name}"), F.col("_mono")) for name in fields}
-    carry = indexed.groupBy("_part").agg(*[F.max(p).alias(f"_pm_{n}") for n, p in positions.items()])
-    # One row per partition: the prefix over it is bounded by the partition count.
-    carry = carry.select("_part", *[F.max(f"_pm_{n}").over(before).alias(f"_c_{n}") for n in fields])
-    out = indexed.select("*", *[F.max(p).over(within).alias(f"_in_{n}") for n, p in positions.items()])
+    carry = indexed.groupBy("_part").agg(*[
+        F.max_by(f"_w_{n}", F.when(F.col(f"_w_{n}").isNotNull(), F.col("_mono"))).alias(f"_w_{n}") for n in fields])
+    # One row per partition: the window over it is bounded by the partition count.
+    carry = carry.select("_part", *[F.last(f"_w_{n}", ignorenulls=True).over(before).alias(f"_c_{n}") for n in fields])
+    out = indexed.select("*", *[F.last(f"_w_{n}", ignorenulls=True).over(within).alias(f"_in_{n}") for n in fields])
     out = out.join(F.broadcast(carry), "_part", "left")
-    for name in fields:
-        out = out.withColumn(f"_lp_{name}", F.greatest(F.col(f"_in_{name}"), F.col(f"_c_{name}")))
-        writers = indexed.where(F.col(f"_w_{name}")).select(
-            F.col("_mono").alias(f"_wm_{name}"), *[F.col(k).alias(f"_wk_{name}_{k}") for k in keys],
-            F.col(f"_v_{name}").alias(f"_last_{name}"))
-        same_key = [F.col(k).eqNullSafe(F.col(f"_wk_{name}_{k}")) for k in keys]
-        out = out.join(writers, F.col(f"_lp_{name}") == F.col(f"_wm_{name}"), "left")
-        keep = F.col(f"_wm_{name}").isNotNull()
-        for cond in same_key:
-            keep = keep & cond
-        out = out.withColumn(f"_last_{name}", F.when(keep, F.col(f"_last_{name}"))).drop(
-            f"_wm_{name}", *[f"_wk_{name}_{k}" for k in keys])
-    helpers = [c for c in out.columns if c.startswith(("_w_", "_v_", "_in_", "_c_", "_lp_", "_pm_"))]
-    return out.drop("_mono", "_part", *helpers)
+    found = {n: F.coalesce(f"_in_{n}", f"_c_{n}") for n in fields}
+    return out.select(*df.columns, *[F.when(c["k"].eqNullSafe(F.struct(*keys)), F.struct(c["v"].alias("v"))).alias(f"_last_{n}")
+                                     for n, c in found.items()])
