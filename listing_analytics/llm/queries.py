@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_analytics.llm import byte_bpe, packing, quality_classifier, quality_rules, toxic_passages, url_rules
+from listing_analytics.llm import byte_bpe, metric_tree, packing, quality_classifier, quality_rules, toxic_passages, url_rules
 
 #: Rules for the web pages: verdict, then host and path.
 PAGE_RULES = [
@@ -60,3 +60,9 @@ def quality_scores(spark: SparkSession, path: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, path: str) -> DataFrame:
     """Every document's tokens placed in sequences of 2048."""
     return packing.pack_documents(_table(spark, path, "documents"), tokenizer_file("word_bpe_49k.json").decode())
+
+
+def nearest_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """The 20 vectors with the highest integer inner product for every twentieth vector."""
+    vectors = metric_tree.usable(_table(spark, path, "embeddings"))
+    return metric_tree.top_k(vectors, F.col("vec_id") % 20 == 0)
