@@ -66,6 +66,29 @@ def labelled_documents(documents: DataFrame, labels: DataFrame, label: str, fold
     return documents.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "label")
 
 
+_BITMAP_BITS = 27
+
+
+def hash_bitmap(hashes: DataFrame) -> np.ndarray:
+    """Bitmap of fixed size (16 MB) that holds all 64-bit hashes of a one-column table, and by chance some others.
+
+    It serves to leave out most rows that a join would drop anyway before they are
+    shuffled. Its size does not follow the data; when it fills up it only leaves out less.
+    """
+    h = F.shiftrightunsigned(hashes[hashes.columns[0]], 64 - _BITMAP_BITS)
+    rows = hashes.select(h.alias("h")).groupBy(F.shiftright("h", 15).alias("at")).agg(F.bitmap_construct_agg(F.col("h") % 32768).alias("bits"))
+    bits = np.zeros(1 << _BITMAP_BITS - 3, np.uint8)
+    for r in rows.toLocalIterator():  # at most 4,096 rows of 4 KB
+        bits[r["at"] * 4096:(r["at"] + 1) * 4096] = np.frombuffer(r["bits"], np.uint8)
+    return bits
+
+
+def in_bitmap(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each 64-bit hash may be one of the bitmap's."""
+    h = (hashes.view(np.uint64) >> np.uint64(64 - _BITMAP_BITS)).astype(np.int64)
+    return (bits[h >> 3] >> (h & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 30) -> np.ndarray:
     """Weights (intercept first) of a ridge logistic regression, by Newton's method."""
     x = np.column_stack([np.ones(len(x)), x])

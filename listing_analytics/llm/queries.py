@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_analytics.llm import byte_bpe, metric_tree, packing, quality_classifier, quality_rules, toxic_passages, url_rules
+from listing_analytics.llm import (byte_bpe, metric_tree, near_duplicates, packing, quality_classifier, quality_rules, repeated_spans,
+                                   toxic_passages, url_rules)
 
 #: Rules for the web pages: verdict, then host and path.
 PAGE_RULES = [
@@ -66,3 +67,13 @@ def nearest_vectors(spark: SparkSession, path: str) -> DataFrame:
     """The 20 vectors with the highest integer inner product for every twentieth vector."""
     vectors = metric_tree.usable(_table(spark, path, "embeddings"))
     return metric_tree.top_k(vectors, F.col("vec_id") % 20 == 0)
+
+
+def near_duplicate_groups(spark: SparkSession, path: str) -> DataFrame:
+    """Every document's group of near-copies, by shingles of four words."""
+    return near_duplicates.near_duplicate_groups(_table(spark, path, "documents"), shingle_words=4)
+
+
+def repeated_passages(spark: SparkSession, path: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur more than once."""
+    return repeated_spans.removal_report(_table(spark, path, "documents"))
