@@ -205,3 +205,10 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     of_set = first.join(groups.withColumnRenamed("node", "first"), "first", "left").select("set_key", F.coalesce("label", "first").alias("component"))
     return (sketched.join(of_set, "set_key", "left").withColumn("component_id", F.coalesce("component", "doc_id"))
             .select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept")))
+
+
+def keep_one_of_each(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The documents without near-copies: of each group the one with the smallest id stays, with all its columns."""
+    groups = near_duplicate_groups(documents, shingle_words, percent)
+    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
+    return documents.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
