@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from listing_analytics import schema as S
+from listing_analytics.functions.components import connected_components
 from listing_analytics.functions.predicates import PRICE_FLOOR_SHARE
 from listing_analytics.operators.validation import authorize_commands
 from listing_analytics.operators.workflow import (DEFAULT_BEDROOMS, DEFAULT_VALIDITY, OFFER_PATCH_FIELDS,
@@ -332,30 +333,6 @@ def _tagged(group, rows: list[dict]) -> list[dict]:
     return rows
 
 
-def _components(edges: DataFrame, max_rounds: int = 64) -> DataFrame | None:
-    """Map each listing key in ``edges(a, b)`` to the smallest key of its component.
-
-    Returns None when there are no edges (the usual case: no offer id has two
-    possible owners). Otherwise min-label propagation, checkpointed each round,
-    until no label changes.
-    """
-    if edges.isEmpty():
-        return None
-    edges = edges.checkpoint()
-    und = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = und.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        spread = (und.join(labels.withColumnRenamed("a", "b").withColumnRenamed("label", "lb"), "b")
-                  .groupBy("a").agg(F.min("lb").alias("cand")))
-        nxt = (labels.join(spread, "a", "left")
-               .select("a", F.least("label", F.coalesce("cand", "label")).alias("label"))).checkpoint()
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "a").where(F.col("label") != F.col("old"))
-        labels = nxt
-        if changed.limit(1).count() == 0:
-            break
-    return labels
-
-
 def apply_command_log(property_df: DataFrame, offer: DataFrame, property_type: DataFrame, partner: DataFrame,
                       invoice: DataFrame, invoice_line: DataFrame, user_action: DataFrame) -> Batch:
     """Apply the whole log in seq order; one outcome per distinct seq plus new snapshots."""
@@ -386,7 +363,8 @@ def apply_command_log(property_df: DataFrame, offer: DataFrame, property_type: D
     first_owner = owners.groupBy("oid").agg(F.min("pid").alias("owner"), F.count(F.lit(1)).alias("_n"))
     shared = owners.join(first_owner.where(F.col("_n") > 1), "oid").select(
         F.col("pid").alias("a"), F.col("owner").alias("b"))
-    labels = _components(shared)
+    # No offer id has two possible owners as a rule; then each listing is a group of its own.
+    labels = None if shared.isEmpty() else connected_components(shared)
 
     route = (F.when(F.col("action").isin(list(OFFER_ACTIONS)), F.col("owner"))
              .when(F.col("action") == "create_property", F.col("new_property_id"))
@@ -396,7 +374,7 @@ def apply_command_log(property_df: DataFrame, offer: DataFrame, property_type: D
     if labels is None:
         cmds = cmds.withColumn("_g", F.col("_key"))
     else:
-        cmds = (cmds.join(labels.select(F.col("a").alias("_key"), F.col("label")), "_key", "left")
+        cmds = (cmds.join(labels.select(F.col("node").alias("_key"), "label"), "_key", "left")
                 .withColumn("_g", F.coalesce("label", "_key")))
     static = (F.when(~ok, F.col("reason"))
               .when(F.col("_g").isNull() & (F.col("action") == "create_property"), F.lit("invalid_field"))
@@ -405,6 +383,9 @@ def apply_command_log(property_df: DataFrame, offer: DataFrame, property_type: D
 
     grouped_cmds = cmds.where(F.col("_g").isNotNull())
     keys = grouped_cmds.select("_key", "_g").distinct()
+    if labels is not None:  # a group also needs the listings that no command names but that hold its offers
+        others = labels.select(F.col("node").alias("_key"), F.col("label").alias("_g")).join(keys.select("_g").distinct(), "_g", "left_semi")
+        keys = keys.unionByName(others).distinct()
     offer_keys = (grouped_cmds.where(F.col("action").isin(list(OFFER_ACTIONS))).select(F.col("offer_id").alias("id"))
                   .unionByName(grouped_cmds.where(F.col("action") == "create_offer")
                                .select(F.col("new_offer_id").alias("id"))).where(F.col("id").isNotNull()).distinct())
