@@ -10,8 +10,9 @@ Comparing every string with every other is avoided in two steps that lose nothin
    anchors at the same place. Strings that follow each other mostly share one, so a
    document has about one anchor per 85 bytes. Strings whose anchor occurs once in
    the corpus can't repeat.
-2. The others are sent to the shard of their anchor, as blocks of neighbouring strings,
-   equal blocks only once. Each shard sorts its suffixes by prefix doubling after
+2. The others form blocks of neighbouring strings. Where all blocks of an anchor are
+   equal, as inside copies, all their strings repeat and no text needs to move. Other
+   blocks are sent to the shard of their anchor. Each shard sorts its suffixes by prefix doubling after
    Larsson and Sadakane: after each doubling only groups that are still equal are
    sorted on. Strings in one group at full depth are equal. If the blocks of one
    anchor exceed a shard, they are dealt over several shards with suffix arrays of their
@@ -28,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -152,16 +154,15 @@ def _compare(length: int):
             block, first, last = _runs(flags, edges)
             return pa.RecordBatch.from_arrays([pa.array(np.array(keys, np.int64)[block]), pa.array(first), pa.array(last)], names=names)
 
-        def work(held: dict[int, tuple[list, list, list]]) -> Iterator[pa.RecordBatch]:
+        def work(held: dict[int, dict[int, list]]) -> Iterator[pa.RecordBatch]:
             shards = []
-            for keys, copies, blocks in held.values():
-                shard = _Shard(blocks, length)
-                shards.append(shard)
-                yield told(keys, shard.repeated() | np.repeat(np.array(copies) > 1, np.diff(shard.edges)), shard.edges)
-            if len(shards) == 2:
-                (a, _, _), (b, _, _) = held.values()
-                yield told(a, shards[0].found_in(shards[1]), shards[0].edges)
-                yield told(b, shards[1].found_in(shards[0]), shards[1].edges)
+            for blocks in held.values():
+                shard = _Shard([text for _, text in blocks.values()], length)
+                shards.append((list(blocks), shard))
+                copies = np.array([n for n, _ in blocks.values()])
+                yield told(list(blocks), shard.repeated() | np.repeat(copies > 1, np.diff(shard.edges)), shard.edges)
+            for (keys, shard), (_, other) in zip(shards, shards[:0:-1] + shards[:1] if len(shards) == 2 else []):
+                yield told(keys, shard.found_in(other), shard.edges)
 
         now, paired, size, held = None, False, 0, {}
         for batch in batches:
@@ -171,11 +172,12 @@ def _compare(length: int):
                         yield from work(held)
                         size, held = 0, {}
                     now, paired = cluster, pair
-                keys, counts, blocks = held.setdefault(side if pair else 0, ([], [], []))
-                keys.append(block)
-                counts.append(copies)
-                blocks.append(text)
-                size += len(text)
+                blocks = held.setdefault(side if pair else 0, {})
+                if block in blocks:
+                    blocks[block][0] += copies
+                else:
+                    blocks[block] = [copies, text]
+                    size += len(text)
         if held:
             yield from work(held)
 
@@ -198,42 +200,55 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     anchors = texts.select("text").mapInArrow(list_anchors, "anchor long").groupBy("anchor").count().where("count > 1")
     bits = documents.sparkSession.sparkContext.broadcast(hash_bitmap(anchors.select("anchor")))
 
-    def candidates(part: A.Slice) -> tuple[np.ndarray, ...]:
+    def candidates(part: A.Slice, bits: np.ndarray) -> tuple[np.ndarray, ...]:
         first, last, anchor = anchored_blocks(part, length)
-        kept = in_bitmap(bits.value, anchor)
+        kept = in_bitmap(bits, anchor)
         first, last, anchor = first[kept], last[kept], anchor[kept]
         return first, last, anchor.view(np.int64), A.range_hashes(part, first, last + length).view(np.int64)
 
-    def list_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in A.slices(batch.column(0)):
-                first, last, anchor, block = candidates(part)
-                _, at, copies = np.unique(block, return_index=True, return_counts=True)
-                text = part.data.tobytes()
-                blocks = [text[a:b] for a, b in zip(first[at].tolist(), (last[at] + length).tolist())]
-                yield pa.RecordBatch.from_arrays([pa.array(anchor[at]), pa.array(block[at]), pa.array(copies), pa.array(blocks, pa.binary())], names=["anchor", "block", "copies", "text"])
-
-    blocks = (texts.select("text").mapInArrow(list_blocks, "anchor long, block long, copies long, text binary")
-              .groupBy("anchor", "block").agg(F.sum("copies").alias("copies"), F.first("text").alias("text")).checkpoint())
-    sizes = blocks.groupBy("anchor").agg(F.count("*").alias("n"), F.sum("copies").alias("all"), F.ceil(F.sum(F.octet_length("text")) / SHARD).cast("int").alias("parts")).where("all > 1").drop("n", "all")
+    def list_blocks(shipped: Broadcast, with_text: bool):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in A.slices(batch.column(0)):
+                    first, last, anchor, block = candidates(part, shipped.value)
+                    _, at, copies = np.unique(block, return_index=True, return_counts=True)
+                    columns = {"anchor": pa.array(anchor[at]), "block": pa.array(block[at]), "copies": pa.array(copies)}
+                    if with_text:
+                        text = part.data.tobytes()
+                        columns["text"] = pa.array([text[a:b] for a, b in zip(first[at].tolist(), (last[at] + length).tolist())], pa.binary())
+                    yield pa.RecordBatch.from_pydict(columns)
+
+        return run
+
+    most = 2 * length - GRAM  # bytes of a block
+    seen = (texts.select("text").mapInArrow(list_blocks(bits, False), "anchor long, block long, copies long").groupBy("anchor")
+            .agg(F.sum("copies").alias("copies"), F.min("block").alias("block"), F.max("block").alias("other"), F.ceil(F.count("*") * most / SHARD).cast("int").alias("parts"))
+            .where("copies > 1").checkpoint())
+    alike = seen.where("block = other").select("block", F.array(F.struct(F.lit(0).cast("long").alias("first"), F.lit(most).cast("long").alias("last"))).alias("runs"))
+    differ = documents.sparkSession.sparkContext.broadcast(hash_bitmap(seen.where("block != other").select("anchor")))
+    large = seen.where("block != other and parts > 1").select("anchor", "parts")
+    if large.count() < 100_000:  # as a rule a few; each stands for more than SHARD bytes of text
+        large = F.broadcast(large)
     own = F.pmod(F.xxhash64("block"), F.col("parts")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda j: F.struct(F.least("own", j).alias("i"), F.greatest("own", j).alias("j")))
-    dealt = (blocks.join(sizes, "anchor").withColumn("own", own).withColumn("pair", F.explode(pairs))
+    dealt = (texts.select("text").mapInArrow(list_blocks(differ, True), "anchor long, block long, copies long, text binary").join(large, "anchor", "left")
+             .withColumn("parts", F.coalesce("parts", F.lit(1))).withColumn("own", own).withColumn("pair", F.explode(pairs))
              .select(F.xxhash64("anchor", "pair").alias("cluster"), F.col("own").alias("side"), (F.col("pair.i") != F.col("pair.j")).alias("two"), "block", "copies", "text"))
     found = dealt.repartition("cluster").sortWithinPartitions("cluster", "side").mapInArrow(_compare(length), "block long, first long, last long")
-    found = found.groupBy("block").agg(F.collect_set(F.struct("first", "last")).alias("runs"))  # a block holds at most 200 strings
+    found = found.groupBy("block").agg(F.collect_set(F.struct("first", "last")).alias("runs")).unionByName(alike)  # a block holds few strings
 
     def list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in A.slices(batch.column(2)):
-                first, _, _, block = candidates(part)
+                first, last, _, block = candidates(part, bits.value)
                 row = np.searchsorted(part.offsets, first, "right") - 1
                 at = pa.array(part.first + row)
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(block), pa.array(first - part.offsets[row])], names=["doc_id", "key", "block", "at"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(block), pa.array(first - part.offsets[row]),
+                                                  pa.array(last - first)], names=["doc_id", "key", "block", "at", "size"])
 
-    places = texts.mapInArrow(list_places, "doc_id long, key long, block long, at long")
-    spans = places.join(found, "block").select("doc_id", "key", F.explode("runs").alias("run"), "at")
-    span = F.struct((F.col("at") + F.col("run.first")).alias("start"), (F.col("at") + F.col("run.last") + length).alias("end"))
+    places = texts.mapInArrow(list_places, "doc_id long, key long, block long, at long, size long")
+    spans = places.join(found, "block").select("doc_id", "key", F.explode("runs").alias("run"), "at", "size")
+    span = F.struct((F.col("at") + F.col("run.first")).alias("start"), (F.col("at") + F.least("run.last", "size") + length).alias("end"))
     return spans.groupBy("doc_id", "key").agg(F.array_sort(F.collect_set(span)).alias("spans"))
 
 
