@@ -30,16 +30,19 @@ from listing_analytics.session import checkpoint_dir
 
 SIZE = 2048
 END_ID = 1
-_REMEMBERED = 800_000  # words whose ids a worker remembers, each of at most _SHORT bytes
+_REMEMBERED = 700_000  # words whose ids a worker remembers, each of at most _SHORT bytes
 _SHORT = 40
 _ROWS = 2_000          # documents tokenized at a time
 
 
 class WordTokenizer:
-    """A tokenizer that ignores white space, with a memory of the ids of single words."""
+    """A tokenizer that ignores white space and case, with a memory of the ids of single words."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -47,18 +50,40 @@ class WordTokenizer:
         known = self.known
         if len(known) > _REMEMBERED:
             known.clear()
-        parts = [(x or "").encode().split() for x in texts]
-        new = list(set().union(*parts).difference(known))
-        for i in range(0, len(new), 50_000):
-            some = new[i:i + 50_000]
-            encoded = self.tokenizer.encode_batch([x.decode() for x in some], add_special_tokens=False)
-            known.update(zip(some, [np.array(e.ids, "<u4").tobytes() for e in encoded]))
+        raw = [(x or "").encode() for x in texts]
+        parts = [(x if b"<|" in x else x.lower()).split() for x in raw]  # names of special tokens keep their case
+        new = set().union(*parts).difference(known)
+        # A mark after a letter is a token of its own, so "word," needs only "word" and ",".
+        marked = {x for x in new if x[-1] in b".,!" and len(x) > 1 and 97 <= x[-2] <= 122}
+        self._learn((new - marked | {x[:-1] for x in marked} | {b".", b",", b"!"}).difference(known))
+        known.update({x: known[x[:-1]] + known[x[-1:]] for x in marked})
         out = [b"".join(map(known.__getitem__, x)) for x in parts]
         for x in new:
             if len(x) > _SHORT:
-                del known[x]
+                known.pop(x, None)
+                known.pop(x[:-1], None)
         return out
 
+    def _learn(self, words: set[bytes]) -> None:
+        plain, other = [], []
+        for x in words:
+            word = x.decode()
+            (plain if word.isalpha() and word.islower() else other).append((x, word))
+        for i in range(0, len(plain), 20_000):  # words of small letters only can be encoded as one text
+            some = plain[i:i + 20_000]
+            lines = [" ".join([w for _, w in some[j:j + 200]]) for j in range(0, len(some), 200)]
+            ids = np.concatenate([e.ids for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)]).astype("<u4")
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
+            if len(ends) == len(some):
+                data, ends = ids.tobytes(), ends.tolist()
+                self.known.update(zip([x for x, _ in some], [data[a:b] for a, b in zip([0, *ends], ends)]))
+            else:
+                other += some
+        for i in range(0, len(other), 20_000):
+            some = other[i:i + 20_000]
+            encoded = self.tokenizer.encode_batch_fast([w for _, w in some], add_special_tokens=False)
+            self.known.update(zip([x for x, _ in some], [np.array(e.ids, "<u4").tobytes() for e in encoded]))
+
 
 @lru_cache(maxsize=2)
 def _tokenizer(definition: str) -> WordTokenizer:
