@@ -33,11 +33,11 @@ from pyspark.sql import functions as F
 #: How texts are cut: contractions, then letters, numbers and other marks with at most one space before, then white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED = 400_000  # stretches of text that a worker remembers, each of at most _SHORT characters
+_REMEMBERED = 200_000  # stretches of text that a worker remembers, each of at most _SHORT characters
 _SHORT = 48
 _TOGETHER = 1 << 21    # bytes of short pre-tokens that share one queue
 _LONG = 200            # bytes from which a pre-token has a queue of its own
-_OUT_BYTES = 8 << 20   # text or ids handled at a time
+_OUT_BYTES = 6 << 20   # text or ids handled at a time
 
 
 class RankQueue:
@@ -96,15 +96,31 @@ class RankQueue:
         return positions, unsorted
 
 
-class ByteBpe:
-    """Encoder and decoder of one vocabulary: base64 byte strings with their ranks, one per line."""
+def _read(vocabulary: bytes) -> dict[bytes, int]:
+    """Byte strings and their ranks, from lines of base64 and a number."""
+    return {base64.b64decode(a): int(b) for a, b in (line.split() for line in vocabulary.splitlines() if line.strip())}
 
-    def __init__(self, vocabulary: bytes, pattern: str = PATTERN):
-        self.ranks = {base64.b64decode(a): int(b) for a, b in (line.split() for line in vocabulary.splitlines() if line.strip())}
-        n = max(self.ranks.values()) + 1
-        self.bytes_of = [b""] * n
-        for token, rank in self.ranks.items():
+
+class Decoder:
+    """Bytes of each token id."""
+
+    def __init__(self, vocabulary: bytes):
+        ranks = _read(vocabulary)
+        self.bytes_of = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
             self.bytes_of[rank] = token
+
+    def decode(self, encoded: list[bytes]) -> list[bytes]:
+        """The bytes that each list of ids stands for."""
+        return [b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist())) for ids in encoded]
+
+
+class Encoder:
+    """Ids of texts for one vocabulary and split pattern."""
+
+    def __init__(self, vocabulary: bytes, pattern: str = PATTERN):
+        self.ranks = _read(vocabulary)
+        self.n_ranks = n = max(self.ranks.values()) + 1
         self.queue = RankQueue(n)
         pairs = {(self.ranks[t[:i]] * n + self.ranks[t[i:]]): r for t, r in self.ranks.items()
                  for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks}
@@ -157,7 +173,7 @@ class ByteBpe:
         return out
 
     def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        key = left * len(self.bytes_of) + right
+        key = left * self.n_ranks + right
         at = np.searchsorted(self.pairs, key)
         return np.where(self.pairs[at] == key, self.made[at], -1)
 
@@ -262,25 +278,26 @@ class ByteBpe:
                         pretokens.pop(p, None)
         return out
 
-    def decode(self, encoded: list[bytes]) -> list[bytes]:
-        """The bytes that each list of ids stands for."""
-        return [b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist())) for ids in encoded]
+
+@lru_cache(maxsize=2)
+def _encoder(vocabulary: bytes, pattern: str) -> Encoder:
+    return Encoder(vocabulary, pattern)
 
 
-@lru_cache(maxsize=4)
-def _codec(vocabulary: bytes, pattern: str) -> ByteBpe:
-    return ByteBpe(vocabulary, pattern)
+@lru_cache(maxsize=2)
+def _decoder(vocabulary: bytes) -> Decoder:
+    return Decoder(vocabulary)
 
 
-def _map_column(df: DataFrame, name: str, function: str, vocabulary: bytes, pattern: str, column: str) -> DataFrame:
-    """Replace the last column of ``df`` by what the codec's ``function`` makes of it."""
+def _map_column(df: DataFrame, name: str, vocabulary: bytes, pattern: str | None, column: str) -> DataFrame:
+    """Replace a column by its ids, or by the bytes of its ids if there is no pattern."""
     shipped = df.sparkSession.sparkContext.broadcast(vocabulary)
     schema = df.drop(column).schema.add(name, "binary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        apply = getattr(_codec(shipped.value, pattern), function)
+        apply = _encoder(shipped.value, pattern).encode if pattern else _decoder(shipped.value).decode
         for batch in batches:
-            values = pc.fill_null(batch.column(batch.num_columns - 1), "" if function == "encode" else b"")
+            values = pc.fill_null(batch.column(batch.num_columns - 1), "" if pattern else b"")
             ends = np.cumsum(pc.binary_length(values).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
             lo = 0
             while lo < len(values):
@@ -296,9 +313,9 @@ def _map_column(df: DataFrame, name: str, function: str, vocabulary: bytes, patt
 def encode(documents: DataFrame, vocabulary: bytes, pattern: str = PATTERN) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers) of every whole text."""
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    return _map_column(texts, "ids", "encode", vocabulary, pattern, "text").select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    return _map_column(texts, "ids", vocabulary, pattern, "text").select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 
-def decode(encoded: DataFrame, vocabulary: bytes, pattern: str = PATTERN) -> DataFrame:
+def decode(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
     """``encoded`` with the bytes of its ``ids`` in a column ``decoded``."""
-    return _map_column(encoded.withColumn("_ids", F.col("ids")), "decoded", "decode", vocabulary, pattern, "_ids")
+    return _map_column(encoded.withColumn("_ids", F.col("ids")), "decoded", vocabulary, None, "_ids")

@@ -30,7 +30,8 @@ from listing_analytics.llm.documents import fit_logistic, in_fold, labelled_docu
 
 MAX_LABELS = 20_000   # labelled documents learned from, about
 BUCKETS = 1 << 18     # tokens are counted by hash, so the table of scores has this size for any corpus
-PRIOR = 0.02          # weight of the prior, as a share of the sample's tokens
+PRIOR = 0.1           # weight of the prior, as a share of the sample's tokens
+CAUTION = 1.0         # standard errors by which log-odds are shrunk
 COST = 0.4            # taken from every token's score, so that segments end where toxic words do
 MAX_EXPECTED = 0.05
 
@@ -118,7 +119,7 @@ def token_log_odds(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
     prior = PRIOR * both + 1e-3
     a, b = toxic + prior, clean + prior
     odds = np.log(a / a.sum()) - np.log(b / b.sum())
-    return np.sign(odds) * np.maximum(np.abs(odds) - 2 * np.sqrt(1 / a + 1 / b), 0)
+    return np.sign(odds) * np.maximum(np.abs(odds) - CAUTION * np.sqrt(1 / a + 1 / b), 0)
 
 
 def solve_lambda(scores: np.ndarray, weight: np.ndarray) -> float:
