@@ -272,11 +272,16 @@ def _kept(text: bytes, starts: list[int], ends: list[int]) -> tuple[list[bytes],
     return [*out, text[at:]], runs
 
 
+def _few_rows(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few texts are Python objects at a time."""
+    return (batch.slice(i, rows) for batch in batches for i in range(0, batch.num_rows, rows))
+
+
 def removal_report(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256`` of every document."""
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_rows(batches):
             rows = []
             for text, starts, ends in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
                 text = (text or "").encode()
@@ -298,7 +303,7 @@ def remove_repeated(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     at, n = documents.columns.index("text"), len(documents.columns)
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_rows(batches):
             texts = [t if t is None or not s else b"".join(p.decode(errors="ignore").encode() for p in _kept(t.encode(), s, e)[0]).decode()
                      for t, s, e in zip(*(batch.column(i).to_pylist() for i in (at, n, n + 1)))]
             yield pa.RecordBatch.from_arrays([pa.array(texts, batch.column(at).type) if i == at else batch.column(i) for i in range(n)], names=batch.schema.names[:n])
