@@ -263,7 +263,7 @@ def update_offers(offer: DataFrame, partner: DataFrame, user_action: DataFrame)
     cmds = set_fields(_offer_state(commands_of(user_action, "update_offer"), offer))
     partners = partner.select(F.col("id").alias("partner_id"), F.lit(True).alias("_partner_ok"))
     cmds = cmds.join(partners, "partner_id", "left")
-    unknown = F.exists(F.col("_fields"), lambda f: ~f.isin(list(OFFER_PATCH_FIELDS)))
+    unknown = F.exists(F.col("_fields"), lambda f: F.coalesce(~f.isin(list(OFFER_PATCH_FIELDS)), F.lit(True)))
     bad_fields = (F.size("_fields") == 0) | unknown | (sets("price") & F.col("price").isNull()) | (
         sets("partner_id") & F.col("partner_id").isNull())
     locked = is_exact(F.col("role"), "buyer") & F.col("_status0").isNotNull()
@@ -306,7 +306,7 @@ def update_properties(property_df: DataFrame, property_type: DataFrame, user_act
                               F.col("garden").alias("_garden0"))
     types = F.broadcast(property_type.select(F.col("id").alias("property_type_id"), F.lit(True).alias("_type_ok")))
     cmds = cmds.join(snap, "property_id", "left").join(types, "property_type_id", "left")
-    unknown = F.exists(F.col("_fields"), lambda f: ~f.isin(list(PROPERTY_PATCH_FIELDS)))
+    unknown = F.exists(F.col("_fields"), lambda f: F.coalesce(~f.isin(list(PROPERTY_PATCH_FIELDS)), F.lit(True)))
     bad_fields = ((F.size("_fields") == 0) | unknown
                   | (sets("name") & is_blank(F.col("name")))
                   | (sets("expected_price") & F.col("expected_price").isNull()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import shutil
 
 import pyarrow as pa
@@ -67,7 +68,9 @@ def test_ingest_counts_and_schema_check(spark, odd_dir, scratch):
     assert out["property"]["rows_quarantined"] > 0
     # Made up for the test: a copy whose offer prices are stored as text.
     drifted = f"{scratch}/drifted"
-    shutil.copytree(odd_dir, drifted)
+    os.mkdir(drifted)
+    for name in jobs.SNAPSHOT_TABLES:
+        shutil.copyfile(f"{odd_dir}/{name}.parquet", f"{drifted}/{name}.parquet")
     table = pq.read_table(f"{odd_dir}/offer.parquet")
     table = table.set_column(table.schema.get_field_index("price"), "price",
                              pa.array([str(x) for x in table.column("price").to_pylist()]))
