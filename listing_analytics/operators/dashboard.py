@@ -106,20 +106,31 @@ def sold_invoices(property_df: DataFrame, invoice: DataFrame) -> DataFrame:
 def invoice_revenue_by_month(property_df: DataFrame, invoice: DataFrame, as_of=DEFAULT_AS_OF,
                              tz: str = DEFAULT_TZ) -> DataFrame:
     """Signed sale-invoice revenue in each of the last twelve months (0 when none)."""
-    spark = property_df.sparkSession
-    spine = month_spine(spark, as_of, tz)
+    return _invoice_revenue(property_df, invoice, as_of, tz).drop("is_zero")
+
+
+def _invoice_revenue(property_df: DataFrame, invoice: DataFrame, as_of, tz: str) -> DataFrame:
+    """The monthly invoice revenue, and whether its amounts add up to exactly 0.
+
+    Sums of doubles depend on the order of rows, so amounts that cancel may leave a
+    remainder; as decimals they don't.
+    """
+    spine = month_spine(property_df.sparkSession, as_of, tz)
     inv = sold_invoices(property_df, invoice)
     dated = inv.select(
         date_month_key(F.coalesce(F.col("invoice_date"), F.col("date"))).alias("month"),
         F.coalesce(F.col("amount_total_signed"), F.col("amount_total"), F.lit(0.0)).alias("amount"))
-    sums = dated.where(F.col("month").isNotNull()).groupBy("month").agg(F.sum("amount").alias("revenue"))
-    return _on_spine(spine, sums)
+    exact = F.col("amount").try_cast("decimal(28,10)")  # NULL for NaN, infinities and amounts of 10^18 or more
+    sums = dated.where(F.col("month").isNotNull()).groupBy("month").agg(
+        F.sum("amount").alias("revenue"),
+        (F.bool_and(exact.isNotNull()) & (F.coalesce(F.sum(exact), F.lit(0)) == 0)).alias("is_zero"))
+    return _on_spine(spine, sums, F.coalesce(F.col("is_zero"), F.lit(True)).alias("is_zero"))
 
 
-def _on_spine(spine: DataFrame, sums: DataFrame) -> DataFrame:
+def _on_spine(spine: DataFrame, sums: DataFrame, *more: Column) -> DataFrame:
     # The spine has twelve rows: broadcast it against the grouped sums.
     out = sums.join(F.broadcast(spine), "month", "right")
-    return out.select("month", F.coalesce(F.col("revenue"), F.lit(0.0)).alias("revenue"), "month_index")
+    return out.select("month", F.coalesce(F.col("revenue"), F.lit(0.0)).alias("revenue"), "month_index", *more)
 
 
 def selling_revenue_by_month(property_df: DataFrame, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -136,12 +147,12 @@ def selling_revenue_by_month(property_df: DataFrame, as_of=DEFAULT_AS_OF, tz: st
 def monthly_revenue(property_df: DataFrame, invoice: DataFrame, as_of=DEFAULT_AS_OF,
                     tz: str = DEFAULT_TZ) -> DataFrame:
     """Invoice revenue series, or the listing series when all twelve invoice buckets are 0."""
-    inv = invoice_revenue_by_month(property_df, invoice, as_of, tz).select(
-        "month", "month_index", F.col("revenue").alias("inv"))
+    inv = _invoice_revenue(property_df, invoice, as_of, tz).select(
+        "month", "month_index", F.col("revenue").alias("inv"), "is_zero")
     lst = selling_revenue_by_month(property_df, as_of, tz).select("month", F.col("revenue").alias("lst"))
     both = inv.join(lst, "month")
     # The test spans the twelve spine rows only, so an unpartitioned window is bounded.
-    use_invoice = F.bool_or(F.col("inv") != 0).over(Window.partitionBy())
+    use_invoice = F.bool_or(~F.col("is_zero")).over(Window.partitionBy())
     chosen = both.withColumn("use_invoice", use_invoice)
     return chosen.select(
         "month",

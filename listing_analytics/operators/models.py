@@ -8,6 +8,7 @@ id is divisible by 5 are always held out as well.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -31,12 +32,16 @@ def held_out(id_col: Column) -> Column:
 
 @dataclass
 class Fitted:
-    """Predictions plus the quality figures measured on held-out rows."""
+    """Predictions, and the quality figures on held-out rows, which are measured only when asked for."""
 
     predictions: DataFrame
-    metrics: DataFrame
+    measure: Callable[[], DataFrame]
     model: PipelineModel
 
+    @property
+    def metrics(self) -> DataFrame:
+        return self.measure()
+
 
 def _listing_features(df: DataFrame) -> DataFrame:
     year = F.year("create_date") + (F.dayofyear("create_date") - 1) / F.lit(366.0)
@@ -79,12 +84,15 @@ def selling_price_model(property_df: DataFrame) -> Fitted:
     scored = model.transform(labelled).withColumn("_held", hold)
     rel = F.abs(price - F.col("selling_price")) / F.col("selling_price")
     base = F.abs(F.col("expected_price") - F.col("selling_price")) / F.col("selling_price")
-    metrics = scored.agg(
+
+    def median(error: Column) -> Column:  # a sketch of fixed size, within 0.01 % of the rank
+        return F.percentile_approx(F.when(F.col("_held"), error), 0.5, 10_000)
+
+    return Fitted(predictions, lambda: scored.agg(
         F.count_if(~F.col("_held")).alias("training_rows"),
         F.count_if(F.col("_held")).alias("held_out_rows"),
-        F.percentile(F.when(F.col("_held"), rel), 0.5).alias("median_relative_error"),
-        F.percentile(F.when(F.col("_held"), base), 0.5).alias("baseline_median_relative_error"))
-    return Fitted(predictions, metrics, model)
+        median(rel).alias("median_relative_error"),
+        median(base).alias("baseline_median_relative_error")), model)
 
 
 def _offer_features(offer: DataFrame, property_df: DataFrame) -> DataFrame:
@@ -125,7 +133,10 @@ def offer_acceptance_model(offer: DataFrame, property_df: DataFrame) -> Fitted:
     pending = model.transform(features.where(F.col("status").isNull()))
     predictions = pending.select("id", "property_id", accept_prob.alias("acceptance_score"))
     test = model.transform(decided.where(hold))
-    auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="_label").evaluate(test)
-    metrics = test.agg(F.count(F.lit(1)).alias("held_out_rows"), F.avg("_label").alias("held_out_accept_rate"),
-                       F.lit(auc).alias("held_out_auc"))
-    return Fitted(predictions, metrics, model)
+
+    def measure() -> DataFrame:
+        auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="_label").evaluate(test)
+        return test.agg(F.count(F.lit(1)).alias("held_out_rows"), F.avg("_label").alias("held_out_accept_rate"),
+                        F.lit(auc).alias("held_out_auc"))
+
+    return Fitted(predictions, measure, model)

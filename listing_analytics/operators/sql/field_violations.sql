@@ -1,5 +1,5 @@
 -- Missing required values and unknown choice values in listings, offers and types.
-SELECT 'property' AS table_name, id, 'name' AS column_name, 'missing' AS kind, name AS value
+SELECT 'property' AS table_name, id, 'name' AS column_name, 'missing' AS kind, CAST(NULL AS VARCHAR) AS value
   FROM property WHERE name IS NULL OR regexp_matches(name, '^\s*$')
 UNION ALL SELECT 'property', id, 'expected_price', 'missing', NULL FROM property WHERE expected_price IS NULL
 UNION ALL SELECT 'property', id, 'state', 'missing', NULL FROM property WHERE state IS NULL
@@ -10,4 +10,4 @@ UNION ALL SELECT 'offer', id, 'partner_id', 'missing', NULL FROM offer WHERE par
 UNION ALL SELECT 'offer', id, 'property_id', 'missing', NULL FROM offer WHERE property_id IS NULL
 UNION ALL SELECT 'offer', id, 'status', 'unknown_value', status FROM offer
   WHERE status IS NOT NULL AND status NOT IN ('accepted', 'refused', 'expired')
-UNION ALL SELECT 'property_type', id, 'name', 'missing', name FROM property_type WHERE name IS NULL OR regexp_matches(name, '^\s*$')
+UNION ALL SELECT 'property_type', id, 'name', 'missing', NULL FROM property_type WHERE name IS NULL OR regexp_matches(name, '^\s*$')

@@ -42,13 +42,10 @@ def price_floor_violations(property_df: DataFrame) -> DataFrame:
 
 def _rule_hit(table: str, column: str, rule: str):
     c = F.col(column)
-    if rule == "missing_blank":
-        bad = is_blank(c)
+    if rule in ("missing", "missing_blank"):
+        bad = is_blank(c) if rule == "missing_blank" else c.isNull()
         return F.when(bad, F.struct(F.lit(column).alias("column_name"), F.lit("missing").alias("kind"),
-                                    F.when(c.isNotNull(), c.cast("string")).alias("value")))
-    if rule == "missing":
-        return F.when(c.isNull(), F.struct(F.lit(column).alias("column_name"), F.lit("missing").alias("kind"),
-                                           F.lit(None).cast("string").alias("value")))
+                                    F.lit(None).cast("string").alias("value")))
     allowed = CHOICES[(table, column)]
     return F.when(c.isNotNull() & ~c.isin(list(allowed)),
                   F.struct(F.lit(column).alias("column_name"), F.lit("unknown_value").alias("kind"),
@@ -101,24 +98,27 @@ def validation_report(property_df: DataFrame, offer: DataFrame, property_type: D
 
 
 def sale_reconciliation(property_df: DataFrame, invoice: DataFrame) -> DataFrame:
-    """Each sold listing with its invoice and the first issue found, else 'ok'."""
+    """Each sold listing with its invoice and the first issue found, else 'ok'.
+
+    Listings without an invoice id, which may be many, need no join and stay out of its shuffle.
+    """
     sold = property_df.where(is_exact(F.col("state"), "sold")).select("id", "selling_price", "invoice_id")
-    sharing = (sold.where(F.col("invoice_id").isNotNull()).groupBy("invoice_id")
-               .agg(F.count(F.lit(1)).alias("_sharers")))
+    billed = sold.where(F.col("invoice_id").isNotNull())
+    sharing = billed.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("_sharers"))
     inv = invoice.select(F.col("id").alias("_iid"), F.col("state").alias("invoice_state"), "move_type",
                          "amount_total")
-    out = (sold.join(sharing, "invoice_id", "left")
+    out = (billed.join(sharing, "invoice_id", "left")
            .join(inv, F.col("invoice_id") == F.col("_iid"), "left"))
-    issue = (F.when(F.col("invoice_id").isNull(), "no_invoice")
-             .when(F.col("_iid").isNull(), "missing_invoice")
+    issue = (F.when(F.col("_iid").isNull(), "missing_invoice")
              .when(~is_exact(F.col("invoice_state"), "posted"), "not_posted")
              .when(~is_exact(F.col("move_type"), "out_invoice"), "wrong_type")
              .when(F.col("_sharers") > 1, "shared_invoice")
              .when(F.col("amount_total").isNull() | F.col("selling_price").isNull()
                    | (F.abs(F.col("amount_total") - F.col("selling_price")) > 0.005), "amount_mismatch")
              .otherwise("ok"))
+    unbilled = sold.where(F.col("invoice_id").isNull()).withColumn("issue", F.lit("no_invoice"))
     return out.select("id", "selling_price", "invoice_id", "invoice_state", "move_type", "amount_total",
-                      issue.alias("issue"))
+                      issue.alias("issue")).unionByName(unbilled, allowMissingColumns=True)
 
 
 def role_access(spark) -> DataFrame:

@@ -359,17 +359,16 @@ def refuse_competing(offer: DataFrame, winners: DataFrame | None = None) -> Data
     return pending.join(win, "id", "left_anti").select("id", "property_id", F.lit("refused").alias("status_after"))
 
 
-def _invoice_rows(winners: DataFrame, day: Column) -> tuple[DataFrame, DataFrame]:
-    """Invoice and invoice-line rows for winners (offer_id, partner_id, price, listing name)."""
-    invoices = winners.select(
+def _invoice_rows(winners: DataFrame, day: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Invoices, their lines, and invoices with line names, for winners (offer_id, partner_id, price, listing name)."""
+    line_name = F.concat(F.lit(SALE_LINE_PREFIX), F.coalesce(F.col("listing_name"), F.lit("")))
+    issued = winners.select(
         (-F.col("offer_id")).alias("id"), "partner_id", F.lit("posted").alias("state"),
         F.lit("out_invoice").alias("move_type"), day.alias("invoice_date"), day.alias("date"),
-        F.col("price").alias("amount_total"), F.col("price").alias("amount_total_signed"))
-    lines = winners.select(
-        (-F.col("offer_id")).alias("id"), (-F.col("offer_id")).alias("invoice_id"),
-        F.concat(F.lit(SALE_LINE_PREFIX), F.coalesce(F.col("listing_name"), F.lit(""))).alias("name"),
-        F.lit(1.0).alias("quantity"), F.col("price").alias("price_unit"))
-    return invoices, lines
+        F.col("price").alias("amount_total"), F.col("price").alias("amount_total_signed"), line_name.alias("line_name"))
+    lines = issued.select("id", F.col("id").alias("invoice_id"), F.col("line_name").alias("name"),
+                          F.lit(1.0).alias("quantity"), F.col("amount_total").alias("price_unit"))
+    return issued.drop("line_name"), lines, issued
 
 
 def issue_invoices(offer: DataFrame, property_df: DataFrame, winners: DataFrame | None = None,
@@ -386,8 +385,7 @@ def issue_invoices(offer: DataFrame, property_df: DataFrame, winners: DataFrame
         cand = offer.join(ids, "id", "left_semi").join(props, "property_id", "inner")
     win = cand.select(F.col("id").alias("offer_id"), "property_id", "partner_id", "price", "listing_name")
     day = F.to_date(as_timestamp(as_of))
-    invoices, lines = _invoice_rows(win, day)
-    out = invoices.join(lines.select(F.col("invoice_id").alias("id"), F.col("name").alias("line_name")), "id")
+    invoices, lines, out = _invoice_rows(win, day)
     link = win.groupBy(F.col("property_id").alias("id")).agg((-F.max("offer_id")).alias("invoice_id"))
     tables = {"property": _apply_last(property_df, link, ["invoice_id"]), "new_invoice": invoices,
               "new_invoice_line": lines}
@@ -437,7 +435,7 @@ def accept_offers(property_df: DataFrame, offer: DataFrame, user_action: DataFra
                  .where(F.col("id") != F.col("_win"))
                  .select("id", F.lit("refused").alias("status"), F.col("_ts").alias("write_date")))
     new_offer = _apply_last(offer, acc.unionByName(competing), ["status", "write_date"])
-    invoices, lines = _invoice_rows(win, F.to_date("ts"))
+    invoices, lines, _ = _invoice_rows(win, F.to_date("ts"))
     tables = {"property": new_property, "offer": new_offer, "new_invoice": invoices, "new_invoice_line": lines}
     if invoice is not None:
         tables["invoice"] = invoice.unionByName(invoices)
@@ -474,7 +472,12 @@ def expire_offers(offer: DataFrame, run_date, run_time=None) -> DataFrame:
 
 
 class IdCollision(ValueError):
-    """A clone id is already taken."""
+    """A clone id is already taken, or given to two clones."""
+
+
+def _check_distinct(ids: DataFrame) -> None:
+    if not ids.groupBy("new_id").count().where("count > 1").isEmpty():
+        raise IdCollision("the id map gives one new id twice")
 
 
 def _check_free(ids: DataFrame, existing: DataFrame) -> None:
@@ -488,6 +491,8 @@ def duplicate_properties(property_df: DataFrame, id_map: DataFrame | None = None
     if id_map is None:
         id_map = property_df.where(is_exact(F.col("state"), "canceled")).select(
             F.col("id").alias("old_id"), (F.col("id") + F.lit(CLONE_ID_SHIFT)).alias("new_id"))
+    else:
+        _check_distinct(id_map)
     _check_free(id_map, property_df)
     stamp = as_timestamp(as_of)
     src = property_df.join(id_map, property_df["id"] == id_map["old_id"], "inner")
@@ -504,6 +509,8 @@ def duplicate_offers(offer: DataFrame, property_df: DataFrame, id_map: DataFrame
         new_listings = property_df.where(is_exact(F.col("state"), "new")).select(F.col("id").alias("property_id"))
         id_map = (offer.where(is_exact(F.col("status"), "expired")).join(new_listings, "property_id", "left_semi")
                   .select(F.col("id").alias("old_id"), (F.col("id") + F.lit(CLONE_ID_SHIFT)).alias("new_id")))
+    else:
+        _check_distinct(id_map)
     _check_free(id_map, offer)
     stamp = as_timestamp(as_of)
     src = offer.join(id_map, offer["id"] == id_map["old_id"], "inner")

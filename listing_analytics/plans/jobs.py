@@ -79,7 +79,8 @@ def expiry_backfill(spark: SparkSession, offer: DataFrame, root: str, start=dt.d
     while day <= last:
         daily_offer_expiry(spark, offer, root, day, dt.datetime.combine(day, dt.time()))
         day += dt.timedelta(days=1)
-    final = P.read_latest(spark, root, "offer_expiry")["offer"]
+    commit = P.latest_commit(spark, root, "offer_expiry", up_to=last.isoformat())  # later days may have run already
+    final = P.read_commit(spark, root, "offer_expiry", commit)["offer"] if commit else offer
     before = offer.where(F.col("status").isNull()).select("id")
     changed = final.join(before, "id", "left_semi").where(F.col("status") == "expired")
     return changed.select("id", "deadline", F.to_date("write_date").alias("expired_on"))

@@ -40,30 +40,35 @@ def _children(spark: SparkSession, path: str) -> list[tuple[str, int]]:
             if not st.getPath().getName().startswith(("_", "."))]
 
 
-def commits(spark: SparkSession, root: str, name: str) -> list[dict]:
-    """Committed versions of ``name``, oldest first. A metadata listing, no Spark job."""
+def _winners(spark: SparkSession, root: str, name: str) -> dict[str, str]:
+    """The attempt that counts for each committed version: the one marked first."""
     found: dict[str, tuple[int, str]] = {}
     for entry, mtime in _children(spark, f"{root}/{name}/{COMMITS}"):
-        if not entry.startswith("v=") or "@" not in entry:
-            continue
-        version, attempt = entry[2:].rsplit("@", 1)
-        if version not in found or mtime < found[version][0]:
-            found[version] = (mtime, attempt)
-    out = []
-    for version in sorted(found):
-        attempt = found[version][1]
-        tables = sorted(n for n, _ in _children(spark, f"{root}/{name}/v={version}/attempt={attempt}"))
-        out.append({"version": version, "attempt": attempt, "tables": tables})
-    return out
+        if entry.startswith("v=") and "@" in entry:
+            version, attempt = entry[2:].rsplit("@", 1)
+            found[version] = min(found.get(version, (mtime, attempt)), (mtime, attempt))
+    return {version: attempt for version, (_, attempt) in sorted(found.items())}
+
+
+def _commit(spark: SparkSession, root: str, name: str, version: str, attempt: str) -> dict:
+    tables = sorted(n for n, _ in _children(spark, f"{root}/{name}/v={version}/attempt={attempt}"))
+    return {"version": version, "attempt": attempt, "tables": tables}
+
+
+def commits(spark: SparkSession, root: str, name: str) -> list[dict]:
+    """Committed versions of ``name``, oldest first. A metadata listing, no Spark job."""
+    return [_commit(spark, root, name, *found) for found in _winners(spark, root, name).items()]
 
 
 def latest_commit(spark: SparkSession, root: str, name: str, up_to: str | None = None) -> dict | None:
-    found = [c for c in commits(spark, root, name) if up_to is None or c["version"] <= up_to]
-    return found[-1] if found else None
+    """The last committed version, or the last one that sorts no later than ``up_to``."""
+    found = [c for c in _winners(spark, root, name).items() if up_to is None or c[0] <= up_to]
+    return _commit(spark, root, name, *found[-1]) if found else None
 
 
 def find_commit(spark: SparkSession, root: str, name: str, version: str) -> dict | None:
-    return next((c for c in commits(spark, root, name) if c["version"] == version), None)
+    attempt = _winners(spark, root, name).get(version)
+    return _commit(spark, root, name, version, attempt) if attempt else None
 
 
 def table_path(root: str, name: str, commit: dict, table: str) -> str:
@@ -85,7 +90,8 @@ def publish(spark: SparkSession, root: str, name: str, version: str, tables: dic
     Every table is written (each write is one Spark job with its own commit
     protocol) before an empty marker ``_commits/v=<version>@<attempt>`` is
     created; readers only follow markers. Returns the commit record. An
-    already committed version is left as it is.
+    already committed version is left as it is, and if another writer commits
+    the version while this one still writes, the other's record is returned.
     """
     if "@" in version or "/" in version:
         raise ValueError(f"version {version!r} may not contain '@' or '/'")
@@ -98,7 +104,7 @@ def publish(spark: SparkSession, root: str, name: str, version: str, tables: dic
         df.write.mode("errorifexists").parquet(f"{base}/{table}")
     fs, marker = _fs(spark, f"{root}/{name}/{COMMITS}/v={version}@{attempt}")
     fs.create(marker, False).close()
-    return {"version": version, "attempt": attempt, "tables": sorted(tables)}
+    return find_commit(spark, root, name, version)
 
 
 def timestamp_version(now: dt.datetime | None = None) -> str:

@@ -171,3 +171,54 @@ def test_replay_sees_rows_created_earlier(spark, snap):
     assert batch.tables["property"].where("id = 9").count() == 0
     assert batch.tables["offer"].where("id = 90").count() == 0
     assert batch.tables["invoice"].where("id = -90").count() == 1
+
+
+def test_replay_of_an_offer_id_that_two_listings_claim(spark, snap):
+    """A rejected reuse of another listing's offer id leaves that offer acceptable."""
+    batch = _replay(snap, commands(spark, [
+        {"action": "create_offer", "property_id": 1, "new_offer_id": 6, "price": 95.0},
+        {"action": "accept_offer", "offer_id": 6}]))
+    assert _outcomes(batch) == ["invalid_field", "applied"]
+
+
+def test_offers_in_lists(snap):
+    nested = {r["property_id"]: [(o["id"], o["price"], o["status"]) for o in r["offers"]]
+              for r in report.nest_offers(snap["property"], snap["offer"]).collect()}
+    assert nested == {1: [(3, 120.0, "expired"), (2, 90.0, None), (1, 89.0, None)], 2: [(4, 190.0, "accepted")],
+                      3: [(5, 80.0, None)], 4: [(6, 100.0, None)], 5: []}
+    detail = {r["id"]: r for r in report.listing_detail(snap["property"], snap["offer"], snap["property_type"],
+                                                        snap["partner"]).collect()}
+    assert [(o["id"], o["partner_name"]) for o in detail[1]["offers"]] == [(n, "Buyer One") for n in (3, 2, 1)]
+    assert [(r["type_name"], r["best_offer"], r["offer_count"]) for _, r in sorted(detail.items())] == [
+        ("House", 120.0, 3), ("House", 190.0, 1), (None, 80.0, 1), ("House", 100.0, 1), ("Flat", 0.0, 0)]
+
+
+def test_rejection_summary(spark):
+    outcomes = spark.createDataFrame([(1, "sell", "applied"), (2, "sell", "applied"), (3, "sell", "missing_reference"),
+                                      (4, "sell", "applied"), (5, None, "invalid_field")],
+                                     "seq long, action string, outcome string")
+    assert {tuple(r) for r in replay.rejection_summary(outcomes).collect()} == {
+        ("sell", "applied", 3, 0.75), ("sell", "missing_reference", 1, 0.25), (None, "invalid_field", 1, 1.0)}
+
+
+def test_blank_names_are_missing_values(snap):
+    blank = snap["property_type"].withColumn("name", F.when(F.col("id") == 3, " ").otherwise(F.col("name")))
+    assert [tuple(r) for r in validation.table_field_violations(blank, "property_type").collect()] == [
+        ("property_type", 3, "name", "missing", None)]
+
+
+def test_monthly_revenue_of_invoices_that_cancel(spark, snap):
+    """0.1 + 0.2 - 0.3 is 0 for the choice of the series, whatever doubles leave over."""
+    day = d("2024-02-11")
+    invoices = spark.createDataFrame([(i, 1, "posted", "out_invoice", day, day, x, x)
+                                      for i, x in ((2, 0.1), (3, 0.2), (5, -0.3))], snap["invoice"].schema)
+    linked = snap["property"].withColumn("invoice_id", F.when(F.col("state") == "sold", F.col("id")))
+    assert {r["source"] for r in dashboard.monthly_revenue(linked, invoices, AS_OF).collect()} == {"listing"}
+
+
+def test_id_map_with_one_new_id_twice(spark, snap):
+    ids = spark.createDataFrame([(1, 100), (2, 100)], "old_id long, new_id long")
+    with pytest.raises(workflow.IdCollision):
+        workflow.duplicate_properties(snap["property"], ids)
+    with pytest.raises(workflow.IdCollision):
+        workflow.duplicate_offers(snap["offer"], snap["property"], ids)

@@ -28,6 +28,19 @@ def test_uncommitted_attempt_is_invisible(spark, scratch):
     assert P.read_latest(spark, scratch, "t")["rows"].count() == 3
 
 
+def test_competing_writers_get_the_same_commit(spark, scratch, monkeypatch):
+    first = []
+
+    def overtaken():
+        monkeypatch.undo()
+        first.append(P.publish(spark, scratch, "t", "1", {"rows": spark.range(3)}))
+        return "late"
+
+    monkeypatch.setattr(P, "new_run_id", overtaken)
+    assert P.publish(spark, scratch, "t", "1", {"rows": spark.range(10)}) == first[0]
+    assert P.read_latest(spark, scratch, "t")["rows"].count() == 3
+
+
 def test_daily_expiry_rerun_changes_nothing(spark, sf_small, scratch):
     offer = read_table(spark, sf_small, "offer")
     first = jobs.daily_offer_expiry(spark, offer, scratch, dt.date(2026, 6, 20))
