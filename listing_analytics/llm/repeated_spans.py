@@ -40,6 +40,7 @@ from listing_analytics.session import checkpoint_dir
 LENGTH = 200
 GRAM = 32
 SHARD = 1 << 20  # bytes of blocks in one suffix array
+STRETCH = 50_000  # strings of a suffix array that are laid out in memory at a time
 
 
 def anchored_blocks(part: A.Slice, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,15 +124,19 @@ class _Shard:
         return np.lib.stride_tricks.sliding_window_view(self.text, self.length)[self.starts[which]].view(f"S{self.length}")[:, 0]
 
     def found_in(self, other: _Shard) -> np.ndarray:
-        """Which strings also lie in another shard, by binary search in its suffix array."""
-        out = np.zeros(len(self.starts), bool)
-        there = other.strings(other.order[~other.equals_next])
+        """Which strings also lie in another shard, by binary search in its suffix array, one stretch of each at a time."""
+        theirs = other.order[~other.equals_next]
+        firsts = other.strings(theirs[::STRETCH])
         mine = np.flatnonzero(~self.equals_next)
+        out = np.zeros(len(self.starts), bool)
         hit = np.zeros(len(self.starts), bool)
-        for some in np.array_split(mine, len(mine) // 100_000 + 1):
+        for some in np.array_split(mine, len(mine) // STRETCH + 1):
             wanted = self.strings(self.order[some])
-            at = np.minimum(np.searchsorted(there, wanted), len(there) - 1)
-            hit[some] = there[at] == wanted
+            first, last = np.searchsorted(firsts, wanted[[0, -1]], "right").tolist()
+            for i in range(max(first - 1, 0), last):
+                there = other.strings(theirs[i * STRETCH:(i + 1) * STRETCH])
+                at = np.minimum(np.searchsorted(there, wanted), len(there) - 1)
+                hit[some] |= there[at] == wanted
         group = np.cumsum(np.append(False, ~self.equals_next[:-1]))  # equal strings share the result of the last
         out[self.order] = hit[mine][group]
         return out
