@@ -97,3 +97,20 @@ def latest_writes(df: DataFrame, keys: list[str], order: str, fields: dict[str,
     found = {n: F.coalesce(f"_in_{n}", f"_c_{n}") for n in fields}
     return out.select(*df.columns, *[F.when(c["k"].eqNullSafe(F.struct(*keys)), F.struct(c["v"].alias("v"))).alias(f"_last_{n}")
                                      for n, c in found.items()])
+
+
+def running_totals(df: DataFrame, order: list[Column], names: list[str]) -> DataFrame:
+    """Replace each named column by its total over all rows up to and including this one, in ``order``.
+
+    NULL counts as 0. Rows are sorted in range partitions; totals run within each and start
+    from those of all earlier partitions, taken from a table of one row per partition.
+    """
+    indexed = _ordered_index(df, order).withColumn("_part", F.shiftright(F.col("_mono"), _LOCAL_BITS))
+    zero = {n: F.lit(0).cast(indexed.schema[n].dataType) for n in names}
+    within = Window.partitionBy("_part").orderBy("_mono").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = indexed.groupBy("_part").agg(*[F.sum(n).alias(n) for n in names])
+    offsets = sums.select("_part", *[F.sum(n).over(before).alias(f"_before_{n}") for n in names])
+    out = indexed.withColumns({n: F.sum(n).over(within) for n in names}).join(F.broadcast(offsets), "_part")
+    return out.select(*[(F.coalesce(n, zero[n]) + F.coalesce(f"_before_{n}", zero[n])).alias(n) if n in names else n
+                        for n in df.columns])

@@ -29,6 +29,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import sys
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -46,6 +47,8 @@ from listing_analytics.sources.commands import distinct_commands
 
 OFFER_ACTIONS = ("update_offer", "accept_offer", "refuse_offer", "delete_offer")
 LISTING_ACTIONS = ("sell", "cancel", "update_property", "delete_property", "create_offer")
+# Listing values that sites outside are told about.
+FEED_FIELDS = ("name", "expected_price", "selling_price", "state", "property_type_id", "bedrooms", "garden")
 
 _FOLD_FIELDS = [
     ("_g", T.LongType()), ("_kind", T.StringType()), ("seq", T.LongType()), ("ts", T.TimestampNTZType()),
@@ -109,6 +112,12 @@ class _Group:
             return c["outcome"]
         return getattr(self, c["action"])(c)
 
+    def listing_of(self, c: dict) -> int | None:
+        """The listing that a command names or creates, or that its offer belongs to now."""
+        if c["action"] in OFFER_ACTIONS:
+            return self.offers.get(c["offer_id"], {}).get("property_id")
+        return c["new_property_id" if c["action"] == "create_property" else "property_id"]
+
     # -- helpers ------------------------------------------------------------
     def _bulk(self, pid: int) -> dict:
         return self.bulk.setdefault(pid, {"accept_ts": None, "deleted": False})
@@ -315,7 +324,11 @@ def _fold_partition(batches):
                     out.extend(_tagged(group, state.final_rows()))
                 group, state = row["_g"], _Group()
             if row["_kind"] == "cmd":
-                out.append({"_g": group, "_kind": "outcome", "seq": row["seq"], "outcome": state.apply(row)})
+                pid = state.listing_of(row)
+                outcome = state.apply(row)
+                prices = state.props.get(pid, {})
+                out.append({"_g": group, "_kind": "outcome", "seq": row["seq"], "outcome": outcome, "property_id": pid,
+                            "expected_price": prices.get("expected_price"), "selling_price": prices.get("selling_price")})
             else:
                 state.load(row)
         if len(out) >= 10_000:
@@ -333,9 +346,20 @@ def _tagged(group, rows: list[dict]) -> list[dict]:
     return rows
 
 
+@dataclass
+class ReplayedLog(Batch):
+    """A batch with the prices that each applied command left its listing with."""
+
+    price_history: DataFrame | None = None
+
+
 def apply_command_log(property_df: DataFrame, offer: DataFrame, property_type: DataFrame, partner: DataFrame,
-                      invoice: DataFrame, invoice_line: DataFrame, user_action: DataFrame) -> Batch:
-    """Apply the whole log in seq order; one outcome per distinct seq plus new snapshots."""
+                      invoice: DataFrame, invoice_line: DataFrame, user_action: DataFrame) -> ReplayedLog:
+    """Apply the whole log in seq order; one outcome per distinct seq plus new snapshots.
+
+    ``price_history`` has a row per applied command: the listing it concerned and that listing's
+    asking and selling price directly after it, NULL when unset or when the listing is gone.
+    """
     cmds = authorize_commands(distinct_commands(user_action))
     # Static facts about buyers and types (fixed tables that no command changes).
     buyer = F.when(F.col("action") == "create_offer", F.coalesce("partner_id", "actor_partner_id")).otherwise(
@@ -438,7 +462,27 @@ def apply_command_log(property_df: DataFrame, offer: DataFrame, property_type: D
                            F.lit(1.0).alias("quantity"), F.col("price").alias("price_unit"))
     tables = {"property": new_property, "offer": new_offer,
               "invoice": invoice.unionByName(new_invoices), "invoice_line": invoice_line.unionByName(new_lines)}
-    return Batch(outcomes, tables)
+    applied = folded.where((F.col("_kind") == "outcome") & (F.col("outcome") == "applied"))
+    history = applied.select("seq", "property_id", "expected_price", "selling_price").join(
+        cmds.select("seq", "ts", "action"), "seq")
+    return ReplayedLog(outcomes, tables, history.select("seq", "ts", "action", "property_id", "expected_price", "selling_price"))
+
+
+def listing_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Listings that differ between two listing tables, with their new values.
+
+    ``change`` is 'added', 'removed' or 'changed'; ``changed_fields`` names the fields that differ
+    and is empty unless 'changed'. NULL equals NULL, and text compares exactly. The older table
+    with these rows applied gives the newer one.
+    """
+    old, new = (df.select("id", F.struct(*FEED_FIELDS).alias(side)) for df, side in ((before, "_old"), (after, "_new")))
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").otherwise("changed")
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"_old.{f}").eqNullSafe(F.col(f"_new.{f}")), F.lit(f)) for f in FEED_FIELDS]))
+    rows = old.join(new, "id", "full_outer").select("id", change.alias("change"), differing.alias("_fields"), "_new")
+    rows = rows.where((F.col("change") != "changed") | (F.size("_fields") > 0))
+    named = F.when(F.col("change") == "changed", F.col("_fields")).otherwise(F.array().cast("array<string>"))
+    return rows.select("id", "change", named.alias("changed_fields"), "_new.*")
 
 
 def rejection_summary(outcomes: DataFrame) -> DataFrame:

@@ -56,6 +56,19 @@ def report_pivot(report: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
                           "rows", *REPORT_MEASURES)
 
 
+def report_pivot_wide(report: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """``report_pivot`` as shown on screen: one column per creation month and measure.
+
+    Columns are named '<month> <measure>', oldest month first, then 'total <measure>'.
+    A cell without listings is NULL.
+    """
+    long = report_pivot(report, tz).withColumn("_col", F.coalesce("month", F.col("col_level")))
+    months = [r["month"] for r in _with_month(report, tz).select("month").distinct().orderBy("month").collect()]
+    return long.groupBy("row_level", "property_type_id", "state").pivot("_col", [*[m for m in months if m], "total"]).agg(
+        *[F.first(m).alias(m) for m in ("rows", *REPORT_MEASURES)]).withColumnsRenamed(
+        {f"{c}_{m}": f"{c} {m}" for c in [*months, "total"] for m in ("rows", *REPORT_MEASURES)})
+
+
 def report_trend(report: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Selling price and offer count totals by creation month."""
     return _with_month(report, tz).groupBy("month").agg(

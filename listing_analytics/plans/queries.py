@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from listing_analytics.operators import dashboard as dash
-from listing_analytics.operators import estimates, lists, models, replay, report, reporting, validation, workflow
+from listing_analytics.operators import (estimates, listing_types, lists, market, models, replay, report, reporting,
+                                         validation, workflow)
 from listing_analytics.sources.commands import distinct_commands
 from listing_analytics.plans import jobs, publish
 from listing_analytics.session import new_run_id, shared_root
@@ -108,6 +109,10 @@ def report_pivot(spark: SparkSession, path: str) -> DataFrame:
     return reporting.report_pivot(_report(spark, path))
 
 
+def report_pivot_wide(spark: SparkSession, path: str) -> DataFrame:
+    return reporting.report_pivot_wide(_report(spark, path))
+
+
 def report_trend(spark: SparkSession, path: str) -> DataFrame:
     return reporting.report_trend(_report(spark, path))
 
@@ -135,6 +140,21 @@ def buyer_summary(spark: SparkSession, path: str) -> DataFrame:
     return reporting.buyer_summary(offer, inv, partner)
 
 
+# --- market -----------------------------------------------------------------
+
+def offer_response_time(spark: SparkSession, path: str) -> DataFrame:
+    offer, prop = _t(spark, path, "offer", "property")
+    return market.offer_response_time(offer, prop)
+
+
+def monthly_inventory(spark: SparkSession, path: str) -> DataFrame:
+    return market.monthly_inventory(_t(spark, path, "property"))
+
+
+def comparable_sales(spark: SparkSession, path: str) -> DataFrame:
+    return market.comparable_sales(_t(spark, path, "property"))
+
+
 # --- lists and work queues --------------------------------------------------
 
 def property_list(spark: SparkSession, path: str) -> DataFrame:
@@ -327,6 +347,18 @@ def rejection_summary(spark: SparkSession, path: str) -> DataFrame:
     return replay.rejection_summary(_replay(spark, path).outcomes)
 
 
+def listing_change_feed(spark: SparkSession, path: str) -> DataFrame:
+    return replay.listing_changes(_t(spark, path, "property"), _replay(spark, path).tables["property"])
+
+
+def listing_price_history(spark: SparkSession, path: str) -> DataFrame:
+    return _replay(spark, path).price_history
+
+
+def merge_property_types(spark: SparkSession, path: str) -> DataFrame:
+    return listing_types.merge_property_types(*_t(spark, path, "property_type", "property")).outcomes
+
+
 # --- estimates --------------------------------------------------------------
 
 def approx_distinct_bidders_by_type(spark: SparkSession, path: str) -> DataFrame:
@@ -448,6 +480,13 @@ def published_issue_invoices(spark: SparkSession, path: str) -> DataFrame:
     return publish.read_commit(spark, root, "issue_invoices", commit)["issued"]
 
 
+def published_merge_property_types(spark: SparkSession, path: str) -> DataFrame:
+    batch = listing_types.merge_property_types(*_t(spark, path, "property_type", "property"))
+    root = _run_root(spark)
+    commit = publish.publish(spark, root, "merge_property_types", "batch", {**batch.tables, "merges": batch.outcomes})
+    return publish.read_commit(spark, root, "merge_property_types", commit)["merges"]
+
+
 def published_duplicate_properties(spark: SparkSession, path: str) -> DataFrame:
     prop = _t(spark, path, "property")
     return jobs.append_rows(spark, prop, workflow.duplicate_properties(prop), _run_root(spark),
