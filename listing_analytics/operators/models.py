@@ -1,9 +1,8 @@
 """Learned estimates: selling price of listings for sale and acceptance odds of pending offers.
 
 Both are ``pyspark.ml`` pipelines, so feature building, fitting and scoring
-run distributed inside the JVM. Held-out rows are chosen by a hash of the id,
-which is stable across runs and independent of partitioning; listings whose
-id is divisible by 5 are always held out as well.
+run distributed inside the JVM. Held-out rows are chosen by their id, which is
+stable across runs and independent of partitioning.
 """
 
 from __future__ import annotations
@@ -25,6 +24,11 @@ from listing_analytics.functions.predicates import is_exact
 HOLDOUT_BUCKETS = 5
 
 
+def held_out_listing(id_col: Column) -> Column:
+    """Listings kept out of training: every fifth hundred of ids."""
+    return F.pmod(F.floor(id_col / 100), F.lit(HOLDOUT_BUCKETS)) == 0
+
+
 def held_out(id_col: Column) -> Column:
     """Rows kept out of training: id divisible by 5, or in one of five id-hash buckets."""
     return (F.pmod(id_col, F.lit(HOLDOUT_BUCKETS)) == 0) | (F.pmod(F.xxhash64(id_col), F.lit(HOLDOUT_BUCKETS)) == 0)
@@ -76,7 +80,7 @@ def selling_price_model(property_df: DataFrame) -> Fitted:
                                  & (F.col("expected_price") > 0))
     labelled = _listing_features(labelled).withColumn(
         "_label", F.log(F.col("selling_price") / F.col("expected_price")))
-    hold = held_out(F.col("id"))
+    hold = held_out_listing(F.col("id"))
     model = _listing_pipeline("_label").fit(labelled.where(~hold))
     price = F.col("expected_price") * F.exp(F.col("_pred"))
     for_sale = _listing_features(property_df.where(is_exact(F.col("state"), "new") & (F.col("expected_price") > 0)))
