@@ -1,15 +1,16 @@
 """Quality filtering by rules that vote, weighed by weak supervision.
 
 Each rule looks at one statistic of a document and votes "junk", votes "clean"
-or abstains. No labels are used: each rule's accuracy, the share of its votes that
-are right, is estimated by expectation-maximisation over all documents from how
-the votes agree. That a rule abstains says nothing about a document, since one
-kind of junk breaks one or two rules and passes the others. A document is kept
-when its posterior probability of being clean is at least ``min_clean``, instead
-of having to pass every rule; one without any votes stands at one half.
+or abstains. No labels are used: the share of clean documents and of each kind of
+junk, and how often every rule votes on each of them, are estimated by
+expectation-maximisation over all documents from how the votes agree. Every junk
+rule has its own kind of junk, all of which breaks it, since one kind breaks one or
+two rules and passes the others. A document is kept when its posterior probability
+of being clean is at least ``min_clean``, instead of having to pass every rule; one
+that breaks no rule is of no kind of junk, however common junk is.
 
 The model needs only the number of documents with each combination of votes,
-of which there are at most ``3 ** len(RULES)``, whatever the size of the corpus.
+of which there are at most ``2 ** len(RULES)``, whatever the size of the corpus.
 
 Two plain conditions come first: a text of fewer than ``MIN_WORDS`` words, or with
 more than ``MAX_REPEAT_PERCENT`` percent of its words in repeated five-word
@@ -33,27 +34,29 @@ from listing_analytics.session import checkpoint_dir
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
-#: name: (numerator, denominator, lower bound, upper bound, vote inside the bounds, accuracy to start from)
-RULES = {
-    "symbols": ("n_symbols", "n_words", 0.1, np.inf, 2, 0.95),
-    "shouting": ("n_shouts", "n_words", 0.15, np.inf, 2, 0.95),
-    "capitals": ("n_upper", "word_chars", 0.4, np.inf, 2, 0.9),
-    "repeated_lines": ("n_dup_lines", "n_lines", 0.3, np.inf, 2, 0.9),
-    "repeated_words": ("n_repeat_words", "n_words", 0.3, np.inf, 2, 0.9),
-    "digits": ("n_digits", "word_chars", 0.3, np.inf, 2, 0.9),
-    "long_words": ("word_chars", "n_words", 20.0, np.inf, 2, 0.9),
-    "sentences": ("n_stops", "n_words", 0.04, 0.4, 1, 0.7),
+#: name: (numerator, denominator, lower bound, upper bound, share of clean texts inside the bounds to start from)
+JUNK_RULES = {
+    "symbols": ("n_symbols", "n_words", 0.1, np.inf, 1e-4),
+    "shouting": ("n_shouts", "n_words", 0.15, np.inf, 1e-4),
+    "capitals": ("n_upper", "word_chars", 0.4, np.inf, 1e-4),
+    "repeated_lines": ("n_dup_lines", "n_lines", 0.3, np.inf, 1e-4),
+    "repeated_words": ("n_repeat_words", "n_words", 0.3, np.inf, 1e-4),
+    "digits": ("n_digits", "word_chars", 0.3, np.inf, 1e-4),
+    "long_words": ("word_chars", "n_words", 20.0, np.inf, 1e-4),
 }
-ABSTAIN, CLEAN, JUNK = 0, 1, 2
+CLEAN_RULES = {
+    "sentences": ("n_stops", "n_words", 0.04, 0.4, 0.9),
+}
+RULES = JUNK_RULES | CLEAN_RULES
 _BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def votes(counts: dict[str, np.ndarray]) -> np.ndarray:
-    """One vote combination per document: a number with one base-3 digit per rule."""
+    """One vote combination per document: a number with one bit per rule, set where the rule votes."""
     code = np.zeros(len(counts["n_words"]), np.int64)
-    for top, bottom, low, high, vote, _ in RULES.values():
+    for top, bottom, low, high, _ in RULES.values():
         share = counts[top] / np.maximum(counts[bottom], 1)
-        code = code * 3 + np.where((share >= low) & (share < high), vote, ABSTAIN)
+        code = code * 2 + ((share >= low) & (share < high))
     return code
 
 
@@ -61,41 +64,68 @@ def failed_base(counts: dict[str, np.ndarray]) -> np.ndarray:
     return (counts["n_words"] < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"])
 
 
+def _cast(codes: np.ndarray) -> np.ndarray:
+    """Which rules vote: one row per combination, one column per rule."""
+    return (codes[:, None] >> np.arange(len(RULES) - 1, -1, -1) & 1).astype(bool)
+
+
 @dataclass
 class VoteModel:
-    """``accuracy[r]``: share of the votes of rule ``r`` that are right."""
+    """Class 0 is clean text, class ``1 + r`` the kind of junk that breaks junk rule ``r``.
+
+    ``share[c]`` is the share of class ``c`` in all documents and ``rate[c, r]`` the
+    share of its documents on which rule ``r`` votes.
+    """
+
+    share: np.ndarray
+    rate: np.ndarray
 
-    accuracy: np.ndarray
+    def classes(self, codes: np.ndarray) -> np.ndarray:
+        """Posterior probability of every class (columns) for each vote combination (rows)."""
+        cast = _cast(codes)
+        with np.errstate(divide="ignore"):  # a kind of junk can't pass its own rule
+            likelihood = np.log(self.share) + np.log(np.where(cast[:, None, :], self.rate, 1 - self.rate)).sum(axis=2)
+        odds = np.exp(likelihood - likelihood.max(axis=1, keepdims=True))
+        return odds / odds.sum(axis=1, keepdims=True)
 
     def clean_probability(self, codes: np.ndarray) -> np.ndarray:
         """Posterior probability that a document with these votes is clean."""
-        weight = np.log(self.accuracy / (1 - self.accuracy))
-        log_odds = sum(w * ((d == CLEAN).astype(float) - (d == JUNK)) for w, d in zip(weight, _digits(codes)))
-        return 1 / (1 + np.exp(-np.clip(log_odds, -50, 50)))
-
-
-def _digits(codes: np.ndarray) -> list[np.ndarray]:
-    n = len(RULES)
-    return [codes // 3 ** (n - 1 - r) % 3 for r in range(n)]
+        return self.classes(codes)[:, 0]
 
 
-def fit_votes(codes: np.ndarray, counts: np.ndarray, steps: int = 200, belief: float = 1.0) -> VoteModel:
-    """Estimate the accuracies from the number of documents with each vote combination.
+def fit_votes(codes: np.ndarray, counts: np.ndarray, steps: int = 500, belief: float = 100.0) -> VoteModel:
+    """Estimate class shares and vote rates from the number of documents with each vote combination.
 
-    ``belief`` is the weight of the starting accuracies against a rule's votes; it
-    settles rules that mostly vote alone, about which agreement tells nothing.
+    ``belief`` is the number of documents that the starting rates count for, however
+    large the corpus. A kind of junk votes like clean text except where its documents
+    show otherwise. A clean vote is never more frequent on junk than on clean text, nor
+    a junk vote less frequent, so no vote counts against what it says.
     """
+    n = len(JUNK_RULES)
+    kinds = np.arange(n)
     start = np.array([rule[-1] for rule in RULES.values()])
-    model = VoteModel(start)
-    digits = _digits(codes)
-    cast = np.array([counts[d != ABSTAIN].sum() for d in digits])
+    cast = _cast(codes)
+    broken = cast[:, :n].sum(axis=1)
+    found = np.column_stack([broken == 0, cast[:, :n] / np.maximum(broken, 1)[:, None]])  # shared among the broken rules
+
+    def rates(weight: np.ndarray) -> np.ndarray:
+        votes, size = weight.T @ cast, weight.sum(axis=0)[:, None]
+        clean = (votes[0] + belief * start) / (size[0] + belief)
+        junk = (votes[1:] + belief * clean) / (size[1:] + belief)
+        junk[:, :n] = np.maximum(junk[:, :n], clean[:n])
+        junk[:, n:] = np.minimum(junk[:, n:], clean[n:])
+        junk[kinds, kinds] = 1
+        return np.vstack([clean, junk])
+
+    def shares(weight: np.ndarray) -> np.ndarray:
+        size = weight.sum(axis=0) + 1 / (n + 1)
+        return size / size.sum()
+
+    model = VoteModel(shares(found * counts[:, None]), rates(np.zeros((len(codes), n + 1))))
     for _ in range(steps):
-        clean = model.clean_probability(codes)
-        right = np.array([(counts * np.where(d == CLEAN, clean, np.where(d == JUNK, 1 - clean, 0))).sum() for d in digits])
-        accuracy = (right + (belief * cast + 1) * start) / (cast + belief * cast + 1)
-        moved = np.abs(accuracy - model.accuracy).max()
-        model = VoteModel(accuracy)
-        if moved < 1e-9:
+        weight = model.classes(codes) * counts[:, None]
+        before, model = model, VoteModel(shares(weight), rates(weight))
+        if np.abs(model.rate - before.rate).max() < 1e-7:
             break
     return model
 
@@ -109,7 +139,7 @@ _FIELDS = ", ".join(f"{n} long" for n in _BASE) + ", base_failed boolean, votes
 
 
 def _fit(voted: DataFrame) -> VoteModel:
-    rows = voted.groupBy("votes").count().collect()  # at most 3 ** len(RULES) rows
+    rows = voted.groupBy("votes").count().collect()  # at most 2 ** len(RULES) rows
     codes, counts = (np.array([r[i] for r in rows], np.int64) for i in (0, 1))
     return fit_votes(codes, counts)
 
@@ -123,7 +153,7 @@ def judge(documents: DataFrame, min_clean: float = 0.5) -> DataFrame:
     voted = per_document(documents, _counts_and_votes, _FIELDS).checkpoint()
     model = _fit(voted)
 
-    codes = np.arange(3 ** len(RULES))
+    codes = np.arange(2 ** len(RULES))
     table = F.lit(model.clean_probability(codes).tolist())
     probability = F.element_at(table, (F.col("votes") + 1).cast("int"))
     return (voted.withColumn("clean_probability", probability)

@@ -104,3 +104,11 @@ def test_rules_keep_clean_documents_without_labels(spark, labelled):
     rows = quality_rules.judge(documents).join(labels, "doc_id").toPandas()
     assert rows[(rows["quality"] == 1) & ~rows["base_failed"]]["kept"].mean() > 0.98
     assert rows[rows["quality"] == 0]["kept"].mean() < 0.05
+
+
+def test_rules_keep_clean_documents_where_most_are_junk(spark):
+    # Made up for the test: 40 ordinary texts and 60 full of symbols.
+    texts = [f"House {i} has a garden, two rooms and a cellar. It was sold in May." for i in range(40)]
+    texts += [f"House {i} ## $$ has | a garden, ## two %% rooms && and a cellar. It was ** sold." for i in range(60)]
+    rows = quality_rules.judge(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).toPandas()
+    assert (rows["kept"] == (rows["doc_id"] < 40)).all()
