@@ -35,17 +35,20 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
 #: name: (numerator, denominator, lower bound, upper bound, share of clean texts inside the bounds to start from)
+#: Short clean texts can repeat one of a few lines or hold a long number, so these two rules are weak.
 JUNK_RULES = {
     "symbols": ("n_symbols", "n_words", 0.1, np.inf, 1e-4),
     "shouting": ("n_shouts", "n_words", 0.15, np.inf, 1e-4),
     "capitals": ("n_upper", "word_chars", 0.4, np.inf, 1e-4),
-    "repeated_lines": ("n_dup_lines", "n_lines", 0.3, np.inf, 1e-4),
+    "repeated_lines": ("n_dup_lines", "n_lines", 0.3, np.inf, 0.03),
     "repeated_words": ("n_repeat_words", "n_words", 0.3, np.inf, 1e-4),
-    "digits": ("n_digits", "word_chars", 0.3, np.inf, 1e-4),
+    "digits": ("n_digits", "word_chars", 0.3, np.inf, 0.03),
     "long_words": ("word_chars", "n_words", 20.0, np.inf, 1e-4),
 }
 CLEAN_RULES = {
     "sentences": ("n_stops", "n_words", 0.04, 0.4, 0.9),
+    "word_length": ("word_chars", "n_words", 3.0, 10.0, 0.9),
+    "lower_case": ("n_lower", "word_chars", 0.5, np.inf, 0.9),
 }
 RULES = JUNK_RULES | CLEAN_RULES
 _BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -97,9 +100,12 @@ def fit_votes(codes: np.ndarray, counts: np.ndarray, steps: int = 500, belief: f
     """Estimate class shares and vote rates from the number of documents with each vote combination.
 
     ``belief`` is the number of documents that the starting rates count for, however
-    large the corpus. A kind of junk votes like clean text except where its documents
-    show otherwise. A clean vote is never more frequent on junk than on clean text, nor
-    a junk vote less frequent, so no vote counts against what it says.
+    large the corpus. Clean text breaks each junk rule at least as often as the starting
+    rate says, so a rule broken no more often than that is outvoted unless its documents
+    differ from clean text in other votes too. A kind of junk votes like clean text
+    except where its documents show otherwise. A clean vote is never more frequent on
+    junk than on clean text, nor a junk vote less frequent, so no vote counts against
+    what it says.
     """
     n = len(JUNK_RULES)
     kinds = np.arange(n)
@@ -111,6 +117,7 @@ def fit_votes(codes: np.ndarray, counts: np.ndarray, steps: int = 500, belief: f
     def rates(weight: np.ndarray) -> np.ndarray:
         votes, size = weight.T @ cast, weight.sum(axis=0)[:, None]
         clean = (votes[0] + belief * start) / (size[0] + belief)
+        clean[:n] = np.maximum(clean[:n], start[:n])
         junk = (votes[1:] + belief * clean) / (size[1:] + belief)
         junk[:, :n] = np.maximum(junk[:, :n], clean[:n])
         junk[:, n:] = np.minimum(junk[:, n:], clean[n:])

@@ -112,3 +112,11 @@ def test_rules_keep_clean_documents_where_most_are_junk(spark):
     texts += [f"House {i} ## $$ has | a garden, ## two %% rooms && and a cellar. It was ** sold." for i in range(60)]
     rows = quality_rules.judge(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).toPandas()
     assert (rows["kept"] == (rows["doc_id"] < 40)).all()
+
+
+def test_good_documents_that_break_one_weak_rule_are_kept(spark, labelled):
+    documents, labels = labelled
+    rows = quality_rules.judge(documents).join(labels.where("quality = 1"), "doc_id").where("not base_failed").toPandas().set_index("doc_id")
+    assert rows["kept"][[30, 3314, 8061]].all()  # one of three lines, or two of six, repeated
+    assert rows["kept"][[4895, 5706, 9138]].all()  # a dozen words and a long number
+    assert rows["kept"].all()
