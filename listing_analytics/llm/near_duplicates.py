@@ -17,7 +17,8 @@
 
 A document without words has an empty set and is linked with nothing; one with fewer
 words than a shingle has one shingle of all of them. Null texts are empty. Rows that
-repeat a ``doc_id`` are judged one by one.
+repeat a ``doc_id`` are judged one by one: links join pairs of an id and a shingle
+set, and of equal rows one is kept.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listing_analytics.functions.components import connected_components
@@ -59,6 +60,15 @@ def shingle_sets(part: A.Slice, size: int) -> tuple[np.ndarray, np.ndarray]:
     return shingle[new], row[new]
 
 
+def set_keys(part: A.Slice, shingle: np.ndarray, row: np.ndarray) -> pa.Array:
+    """One number per text that equal shingle sets share; null for an empty set."""
+    counts = A.per_row(part, row)
+    ends = np.cumsum(counts)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(A.mix(shingle ^ np.uint64(0x5851F42D4C957F2D)))])
+    key = A.mix(total[ends] - total[ends - counts] + counts.astype(np.uint64)).view(np.int64)
+    return pa.array(key, mask=counts == 0)
+
+
 def similarity_sketches(shingle: np.ndarray, row: np.ndarray, rows: int, places: int) -> np.ndarray:
     """One sketch per row: ``places`` numbers that two sets share about as often as they share shingles."""
     sketch = np.full((rows, places), _EMPTY)
@@ -86,9 +96,6 @@ def _sketches(size: int):
     def compute(part: A.Slice) -> dict[str, object]:
         shingle, row = shingle_sets(part, size)
         counts = A.per_row(part, row)
-        ends = np.cumsum(counts)
-        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(A.mix(shingle ^ np.uint64(0x5851F42D4C957F2D)))])
-        key = A.mix(total[ends] - total[ends - counts] + counts.astype(np.uint64)).view(np.int64)
         sketch = similarity_sketches(shingle, row, part.rows, ROWS * BANDS)
         band = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (part.rows, 1))
         for i in range(ROWS):
@@ -96,7 +103,7 @@ def _sketches(size: int):
         filled = counts > 0
         offsets = np.concatenate([[0], np.cumsum(filled * BANDS)]).astype(np.int32)
         bands = pa.ListArray.from_arrays(pa.array(offsets), pa.array(band[filled].reshape(-1).view(np.int64)))
-        return {"n_shingles": counts, "set_key": pa.array(key, mask=~filled), "bands": bands}
+        return {"n_shingles": counts, "set_key": set_keys(part, shingle, row), "bands": bands}
 
     return compute
 
@@ -104,8 +111,8 @@ def _sketches(size: int):
 def _links(percent: int):
     """Within each cluster, link every document to the smallest one of its connected part."""
 
-    def connect(ids: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
-        n = len(ids)
+    def connect(sets: list[np.ndarray]) -> np.ndarray:
+        n = len(sets)
         sizes = np.array([len(s) for s in sets])
         owner = np.repeat(np.arange(n), sizes)
         shingle = np.concatenate(sets)
@@ -139,24 +146,26 @@ def _links(percent: int):
         return part
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, ids, sets = None, [], []
+        now, sets = None, {}
 
         def finish() -> pa.RecordBatch:
-            order = np.argsort(np.array(ids, np.int64), kind="stable")
-            held = np.array(ids, np.int64)[order]
-            part = connect(held, [sets[i] for i in order]) if len(ids) else np.zeros(0, np.int64)
-            linked = part != np.arange(len(part))
-            return pa.RecordBatch.from_arrays([pa.array(held[part[linked]]), pa.array(held[linked])], names=["a", "b"])
+            nodes = sorted(sets)
+            part = connect([sets[node] for node in nodes])
+            linked = np.flatnonzero(part != np.arange(len(part)))
+            held = np.array(nodes, np.int64)
+            ends = [pa.StructArray.from_arrays([pa.array(held[at, 0]), pa.array(held[at, 1])], names=["doc_id", "set_key"]) for at in (part[linked], linked)]
+            return pa.RecordBatch.from_arrays(ends, names=["a", "b"])
 
         for batch in batches:
-            for key, doc, blob in zip(batch.column("cluster").to_pylist(), batch.column("doc_id").to_pylist(), batch.column("shingles")):
-                if key != now:
-                    if len(ids) > 1:
+            columns = (batch.column(name).to_pylist() for name in ("cluster", "doc_id", "set_key"))
+            for cluster, doc, key, blob in zip(*columns, batch.column("shingles")):
+                if cluster != now:
+                    if len(sets) > 1:
                         yield finish()
-                    now, ids, sets = key, [], []
-                ids.append(doc)
-                sets.append(np.frombuffer(blob.as_buffer(), np.uint64))
-        if len(ids) > 1:
+                    now, sets = cluster, {}
+                if (doc, key) not in sets:  # equal rows come more than once
+                    sets[doc, key] = np.frombuffer(blob.as_buffer(), np.uint64)
+        if len(sets) > 1:
             yield finish()
 
     return run
@@ -173,42 +182,62 @@ def _sets_of(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
                 shingle, row = shingle_sets(part, size)
                 offsets = np.concatenate([[0], np.cumsum(A.per_row(part, row))]) * 8
                 blobs = pa.Array.from_buffers(pa.large_binary(), part.rows, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(shingle.tobytes())])
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, part.rows), pc.cast(blobs, pa.binary())], names=["doc_id", "shingles"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, part.rows), set_keys(part, shingle, row), pc.cast(blobs, pa.binary())],
+                                                 names=["doc_id", "set_key", "shingles"])
 
-    return documents.select("doc_id", F.xxhash64("doc_id"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, shingles binary")
+    return documents.select("doc_id", F.xxhash64("doc_id"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, set_key long, shingles binary")
 
 
-def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable over links) and ``kept`` of every document.
+def _text_key() -> Column:
+    return F.xxhash64(F.col("text").cast("string"))
 
-    Two documents are linked when the intersection of their shingle sets is at
-    least ``percent`` percent of the union. ``kept`` marks one document per group.
-    """
+
+def _judge(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The columns of ``near_duplicate_groups``, ``text_key``, and ``again``: whether a row equals the kept one in id and text."""
     checkpoint_dir(documents.sparkSession)
-    documents = documents.withColumn("doc_id", F.col("doc_id").cast("long"))
-    sketched = per_document(documents, _sketches(shingle_words), "n_shingles long, set_key long, bands array<long>").checkpoint()
+    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), _text_key().alias("text_key"), "text")
+    sketched = per_document(documents, _sketches(shingle_words), "n_shingles long, set_key long, bands array<long>", ("doc_id", "text_key"))
+    sketched = sketched.withColumn("row", F.monotonically_increasing_id()).checkpoint()
 
     banded = sketched.select("doc_id", "set_key", "n_shingles", F.explode("bands").alias("band"))
     buckets = (banded.groupBy("band").agg(F.min("doc_id").alias("leader"), F.min("set_key").alias("low"), F.max("set_key").alias("high"))
                .where(F.col("low") != F.col("high")).select("band", "leader"))
-    members = banded.join(buckets, "band").groupBy("leader", "set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")).drop("set_key").checkpoint()
+    members = banded.join(buckets, "band").groupBy("leader", "set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")).checkpoint()
 
     parts = members.groupBy("leader").agg(F.ceil(F.sum("n") / CLUSTER).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    own = F.pmod(F.xxhash64("doc_id", "set_key"), F.col("parts")).cast("int")
     dealt = members.join(parts, "leader").withColumn("own", own).select(
-        "leader", "doc_id", F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda j: F.struct(F.least("own", j), F.greatest("own", j)))).alias("pair"))
-    clusters = dealt.select(F.xxhash64("leader", "pair").alias("cluster"), "doc_id")
-    compared = clusters.join(_sets_of(documents, members, shingle_words), "doc_id").repartition("cluster").sortWithinPartitions("cluster")
-    groups = connected_components(compared.mapInArrow(_links(percent), "a long, b long"))
+        "leader", "doc_id", "set_key", F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda j: F.struct(F.least("own", j), F.greatest("own", j)))).alias("pair"))
+    clusters = dealt.select(F.xxhash64("leader", "pair").alias("cluster"), "doc_id", "set_key")
+    compared = clusters.join(_sets_of(documents, members, shingle_words), ["doc_id", "set_key"]).repartition("cluster").sortWithinPartitions("cluster")
+    node = "struct<doc_id: long, set_key: long>"
+    groups = connected_components(compared.mapInArrow(_links(percent), f"a {node}, b {node}"))
 
-    first = sketched.where(F.col("set_key").isNotNull()).groupBy("set_key").agg(F.min("doc_id").alias("first"))
-    of_set = first.join(groups.withColumnRenamed("node", "first"), "first", "left").select("set_key", F.coalesce("label", "first").alias("component"))
-    return (sketched.join(of_set, "set_key", "left").withColumn("component_id", F.coalesce("component", "doc_id"))
-            .select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept")))
+    first = sketched.where(F.col("set_key").isNotNull()).groupBy("set_key").agg(F.min(F.struct("doc_id", "text_key", "row")).alias("first"))
+    of_set = first.join(groups.select(F.col("node.set_key").alias("set_key"), "label"), "set_key", "left")
+    leads = F.coalesce(F.col("label.set_key") == F.col("set_key"), F.lit(True))
+    kept = F.col("set_key").isNull() | (leads & (F.col("row") == F.col("first.row")))
+    again = ~kept & leads & (F.col("doc_id") == F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    return sketched.join(of_set, "set_key", "left").select(
+        "doc_id", "text_key", "n_shingles", F.coalesce("label.doc_id", "first.doc_id", "doc_id").alias("component_id"), kept.alias("kept"), again.alias("again"))
+
+
+def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable over links) and ``kept`` of every document.
+
+    Two documents are linked when the intersection of their shingle sets is at
+    least ``percent`` percent of the union. ``kept`` marks one document per group.
+    """
+    return _judge(documents, shingle_words, percent).select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def keep_one_of_each(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near-copies: of each group the one with the smallest id stays, with all its columns."""
-    groups = near_duplicate_groups(documents, shingle_words, percent)
-    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
-    return documents.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    """The documents without near-copies: of each group one with the smallest id stays, with all its columns."""
+    judged = _judge(documents, shingle_words, percent)
+    others = judged.where(~F.col("kept")).groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.max("again").alias("_again")).checkpoint()
+    same = (F.col("doc_id") == F.col("_id")) & (_text_key() == F.col("_key"))
+    single = documents.join(others, same, "left_anti")
+    repeated = others.where("_again")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(documents.join(repeated, same).dropDuplicates(["_id", "_key"]).select(*documents.columns))

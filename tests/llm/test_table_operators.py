@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from listing_analytics.llm import metric_tree, near_duplicates, packing, quality_rules, repeated_spans, revisits, url_rules
 from listing_analytics.llm.queries import PAGE_RULES, tokenizer_file
 
@@ -51,6 +52,17 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert kept.columns == ["doc_id", "text", "count"] and kept.count() == len(set(label))
 
 
+def test_rows_that_repeat_an_id_keep_their_text(spark):
+    rnd = random.Random(3)
+    one, two, three = (" ".join(f"w{rnd.randint(0, 9999)}" for _ in range(120)) for _ in range(3))
+    rows = [(1, one), (2, two), (2, two), (3, one + " more"), (3, three), (4, two + " more"), (5, None)]
+    documents = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id long, text string, n_chars long")
+    groups = near_duplicates.near_duplicate_groups(documents).where("kept").collect()
+    assert sorted((r.doc_id, r.component_id) for r in groups) == [(1, 1), (2, 2), (3, 3), (5, 5)]
+    left = corpus_pipeline.cut_repeated_passages(spark, corpus_pipeline.drop_near_duplicates(spark, documents, ""), "").collect()
+    assert sorted((r.doc_id, r.text or "") for r in left) == [(1, one), (2, two), (3, three), (5, "")]
+
+
 @pytest.mark.parametrize("shard", [1 << 20, 2_000])
 def test_repeated_passages_equal_brute_force(spark, monkeypatch, shard):
     monkeypatch.setattr(repeated_spans, "SHARD", shard)
