@@ -11,8 +11,11 @@ Each module holds one operator over Spark DataFrames:
 - ``quality_classifier``: regularised quadratic discriminant on text statistics;
 - ``near_duplicates``: near-copy groups through set-similarity sketches;
 - ``packing``: documents packed into fixed-length token sequences;
-- ``repeated_spans``: removal of long passages that occur more than once.
+- ``repeated_spans``: removal of long passages that occur more than once;
+- ``repeated_windows``: removal of word passages that an earlier document has;
+- ``periodic_runs``: stretches of words that repeat with a fixed period;
+- ``hard_negatives``: vectors of other labels that score close below an anchor's positives.
 
-``queries`` applies each of them to a folder of tables; ``text_arrays``,
-``text_stats``, ``labelled`` and ``word_cache`` are shared helpers.
+``queries`` applies each of them to a folder of tables; ``documents``, ``text_arrays``,
+``word_arrays`` and ``text_stats`` are shared helpers.
 """

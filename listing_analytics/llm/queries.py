@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_analytics.llm import (byte_bpe, metric_tree, near_duplicates, packing, quality_classifier, quality_rules, repeated_spans,
-                                   toxic_passages, url_rules)
+                                   repeated_windows, toxic_passages, url_rules)
 
 #: Rules for the web pages: verdict, then host and path.
 PAGE_RULES = [
@@ -77,3 +77,9 @@ def near_duplicate_groups(spark: SparkSession, path: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, path: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that occur more than once."""
     return repeated_spans.removal_report(_table(spark, path, "documents"))
+
+
+def later_passages(spark: SparkSession, path: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier document has."""
+    return repeated_windows.remove_repeated(_table(spark, path, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
