@@ -29,15 +29,16 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: How texts are cut: contractions, then letters, numbers and other marks with at most one space before, then white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _REMEMBERED = 200_000  # stretches of text that a worker remembers, each of at most _SHORT characters
 _SHORT = 48
-_TOGETHER = 1 << 21    # bytes of short pre-tokens that share one queue
+_TOGETHER = 1 << 18    # bytes of short pre-tokens that share one queue
 _LONG = 200            # bytes from which a pre-token has a queue of its own
-_OUT_BYTES = 6 << 20   # text or ids handled at a time
+_OUT_BYTES = 1 << 20   # text or ids handled at a time
 
 
 class RankQueue:
@@ -289,33 +290,44 @@ def _decoder(vocabulary: bytes) -> Decoder:
     return Decoder(vocabulary)
 
 
-def _map_column(df: DataFrame, name: str, vocabulary: bytes, pattern: str | None, column: str) -> DataFrame:
-    """Replace a column by its ids, or by the bytes of its ids if there is no pattern."""
+def _map_texts(df: DataFrame, column: str, vocabulary: bytes, pattern: str | None, decoded: bool) -> DataFrame:
+    """Replace the last column: texts by their ``ids`` if there is a pattern, and ids by themselves; then add what they decode to."""
     shipped = df.sparkSession.sparkContext.broadcast(vocabulary)
-    schema = df.drop(column).schema.add(name, "binary")
+    others = df.drop(column)
+    names = [*others.columns, "ids", *(["decoded"] if decoded else [])]
+    schema = T.StructType([*others.schema.fields, *(T.StructField(n, T.BinaryType()) for n in names[len(others.columns):])])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        apply = _encoder(shipped.value, pattern).encode if pattern else _decoder(shipped.value).decode
         for batch in batches:
             values = pc.fill_null(batch.column(batch.num_columns - 1), "" if pattern else b"")
             ends = np.cumsum(pc.binary_length(values).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
             lo = 0
             while lo < len(values):
                 hi = max(lo + 1, int(np.searchsorted(ends, (ends[lo - 1] if lo else 0) + _OUT_BYTES, "right")))
-                kept = [batch.column(j).slice(lo, hi - lo) for j in range(batch.num_columns - 1)]
-                out = pa.array(apply(values.slice(lo, hi - lo).to_pylist()), pa.binary())
-                yield pa.RecordBatch.from_arrays([*kept, out], names=schema.names)
+                out = [batch.column(j).slice(lo, hi - lo) for j in range(batch.num_columns - 1)]
+                ids = values.slice(lo, hi - lo).to_pylist()
+                if pattern:
+                    ids = _encoder(shipped.value, pattern).encode(ids)
+                out.append(pa.array(ids, pa.binary()))
+                if decoded:
+                    out.append(pa.array(_decoder(shipped.value).decode(ids), pa.binary()))
+                yield pa.RecordBatch.from_arrays(out, names=names)
                 lo = hi
 
-    return df.select(*df.drop(column).columns, column).mapInArrow(run, schema)
+    return df.select(*others.columns, column).mapInArrow(run, schema)
 
 
-def encode(documents: DataFrame, vocabulary: bytes, pattern: str = PATTERN) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers) of every whole text."""
+def encode(documents: DataFrame, vocabulary: bytes, pattern: str = PATTERN, decoded: bool = False) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers) of every whole text.
+
+    With ``decoded`` the bytes that the ids stand for follow, decoded in the same pass. An empty
+    table gives an empty table. A very long text is encoded whole, at some 20 bytes of memory per byte.
+    """
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    return _map_column(texts, "ids", vocabulary, pattern, "text").select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    out = _map_texts(texts, "text", vocabulary, pattern, decoded)
+    return out.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), *out.columns[1:])
 
 
 def decode(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
     """``encoded`` with the bytes of its ``ids`` in a column ``decoded``."""
-    return _map_column(encoded.withColumn("_ids", F.col("ids")), "decoded", vocabulary, None, "_ids")
+    return _map_texts(encoded, "ids", vocabulary, None, True)

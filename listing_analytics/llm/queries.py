@@ -33,8 +33,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
 def byte_bpe_round_trip(spark: SparkSession, path: str) -> DataFrame:
     """Token counts and digests of every document's token ids and of the bytes they decode to."""
     vocabulary = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = byte_bpe.encode(_table(spark, path, "documents"), vocabulary)
-    return byte_bpe.decode(encoded, vocabulary).select(
+    return byte_bpe.encode(_table(spark, path, "documents"), vocabulary, decoded=True).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

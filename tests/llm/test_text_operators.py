@@ -31,6 +31,17 @@ def test_byte_bpe_equals_the_reference_library():
     assert byte_bpe.Decoder(vocabulary).decode(ids) == [t.encode() for t in texts]
 
 
+def test_encoded_table_decodes_to_its_texts(spark):
+    vocabulary = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    documents = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, ids string")
+    encoded = byte_bpe.encode(documents, vocabulary, decoded=True)
+    rows = encoded.orderBy("doc_id").collect()
+    assert [r.decoded.decode() for r in rows] == [t or "" for t in TEXTS]
+    assert [r.n_tokens for r in rows] == [len(r.ids) // 4 for r in rows]
+    assert byte_bpe.decode(encoded.drop("decoded"), vocabulary).orderBy("doc_id").collect() == rows
+    assert byte_bpe.encode(documents.where("doc_id < 0"), vocabulary).count() == 0
+
+
 def test_word_tokenizer_equals_the_reference_library():
     definition = tokenizer_file("word_bpe_49k.json").decode()
     reference = Tokenizer.from_str(definition)
