@@ -180,6 +180,7 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
 
         windows = per_piece(list_windows, "doc_id long, key long, at long, one long, two long")
         earliest = windows.groupBy("one", "two").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("highest")).where("earlier < highest").drop("highest")
+        earliest = earliest.checkpoint()  # read back, so that a window which very many documents share is split in the join
         spread = windows.join(earliest, ["one", "two"]).where("earlier < doc_id").select("doc_id", "key", F.col("at").alias("start"), (F.col("at") + window).alias("end"))
         spans = spans.unionByName(spread)
     return spans.groupBy("doc_id", "key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
