@@ -47,7 +47,7 @@ def _expected(rows, window=50):
     return out
 
 
-@pytest.mark.parametrize("crowded", [4_096, 3])
+@pytest.mark.parametrize("crowded", [1_500, 3])
 def test_repeated_windows_equal_brute_force(spark, monkeypatch, crowded):
     monkeypatch.setattr(repeated_windows, "CROWDED", crowded)
     rows = _shared_passages()
