@@ -20,12 +20,18 @@ No rule spans two listings, so the sequential part runs per listing:
    removes them, and an accepted sale refuses those still pending. Both are
    joins on ``property_id``.
 
+Commands may belong to calls (see ``operators.calls``): then the commands of a
+call apply together, in the place of its last one, and a call that is marked as
+undone, or that has a rejected command in the group, leaves no trace in it. With
+a ``Clock`` the fold also expires offers as time passes.
+
 The result is a ``Batch`` with one outcome per distinct seq and the new
 property, offer, invoice and invoice-line snapshots.
 """
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
 import re
 import sys
@@ -33,7 +39,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,6 +68,7 @@ _FOLD_FIELDS = [
     ("invoice_id", T.LongType()), ("create_date", T.TimestampNTZType()), ("write_date", T.TimestampNTZType()),
     ("partner_ok", T.BooleanType()), ("type_ok", T.BooleanType()),
     ("outcome", T.StringType()), ("deleted", T.BooleanType()), ("accept_ts", T.TimestampNTZType()),
+    ("accept_seq", T.LongType()), ("call", T.LongType()), ("undone", T.BooleanType()), ("expired_on", T.DateType()),
 ]
 FOLD_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in _FOLD_FIELDS])
 _ARROW_SCHEMA = pa.schema([
@@ -86,16 +93,66 @@ def _below_floor(price, expected) -> bool:
     return price is not None and price != 0 and price < PRICE_FLOOR_SHARE * (expected or 0.0)
 
 
+# Dates are numbers of days since 1970 here: Python's own end with the year 9999, Spark's don't.
+_EPOCH = dt.date(1970, 1, 1).toordinal()
+
+
+def _day(ts: dt.datetime) -> int:
+    return ts.toordinal() - _EPOCH
+
+
+def _int32(n: int) -> int:
+    """``n`` as Spark's 32-bit day arithmetic leaves it."""
+    return (n + 2 ** 31) % 2 ** 32 - 2 ** 31
+
+
+@dataclass
+class Clock:
+    """The latest day seen so far in a log: its steps (first seq of the day, the seq before it, day), and the last seq."""
+
+    steps: list[tuple[int, int, int]]
+    last_seq: int
+
+    def expiry(self, deadline: int | None, since: int, seq: int) -> int | None:
+        """The day on which an offer left pending at ``since`` expired, if a later command up to ``seq`` came after its deadline."""
+        if deadline is None or since >= min(seq, self.last_seq):
+            return None
+        at = bisect.bisect_right(self.steps, deadline, key=lambda step: step[2])
+        if at == len(self.steps):
+            return None
+        first, _, day = self.steps[at]
+        if first > since:
+            return day if first <= seq else None
+        # The clock was past the deadline already: the very next command expires the offer.
+        now = bisect.bisect_right(self.steps, since, key=lambda step: step[0])
+        return self.steps[now][2] if now < len(self.steps) and self.steps[now][1] == since else self.steps[now - 1][2]
+
+
+class _Table(dict):
+    """Rows by key. Rows are replaced, never changed, so that a journal of replaced rows can bring them back."""
+
+    journal: list | None = None
+
+    def put(self, key: int, row: dict) -> None:
+        if self.journal is not None:
+            self.journal.append((self, key, self.get(key)))
+        self[key] = row
+
+    def drop(self, key: int) -> dict | None:
+        row = self.pop(key, None)
+        if row is not None and self.journal is not None:
+            self.journal.append((self, key, row))
+        return row
+
+
 class _Group:
     """Sequential state of one group of listings while its commands apply."""
 
-    def __init__(self):
-        self.props: dict[int, dict] = {}
-        self.offers: dict[int, dict] = {}
+    def __init__(self, clock: Clock | None = None):
+        self.props, self.offers, self.bulk, self.invoices = _Table(), _Table(), _Table(), _Table()
         self.loaded_props: set[int] = set()
         self.loaded_offers: set[int] = set()
-        self.bulk: dict[int, dict] = {}
-        self.invoices: list[dict] = []
+        self.clock = clock
 
     def load(self, r: dict) -> None:
         """Take a snapshot listing or offer row of the group (they precede its commands)."""
@@ -103,7 +160,7 @@ class _Group:
             self.props[r["id"]] = {c: r[c] for c in PROPERTY_COLS}
             self.loaded_props.add(r["id"])
         else:
-            self.offers[r["id"]] = {c: r[c] for c in OFFER_COLS}
+            self.offers[r["id"]] = {**{c: r[c] for c in OFFER_COLS}, "expired_on": r["expired_on"], "since": -1}
             self.loaded_offers.add(r["id"])
 
     def apply(self, c: dict) -> str:
@@ -112,6 +169,20 @@ class _Group:
             return c["outcome"]
         return getattr(self, c["action"])(c)
 
+    def begin(self) -> None:
+        """Remember from now on what changes."""
+        self.journal: list = []
+        for table in (self.props, self.offers, self.bulk, self.invoices):
+            table.journal = self.journal
+
+    def undo(self) -> None:
+        """Take back every change since ``begin``."""
+        for table, key, row in reversed(self.journal):
+            if row is None:
+                del table[key]
+            else:
+                table[key] = row
+
     def listing_of(self, c: dict) -> int | None:
         """The listing that a command names or creates, or that its offer belongs to now."""
         if c["action"] in OFFER_ACTIONS:
@@ -120,12 +191,22 @@ class _Group:
 
     # -- helpers ------------------------------------------------------------
     def _bulk(self, pid: int) -> dict:
-        return self.bulk.setdefault(pid, {"accept_ts": None, "deleted": False})
+        return self.bulk.get(pid, {"accept_ts": None, "accept_seq": None, "deleted": False})
 
     @staticmethod
     def _fields(c) -> list[str]:
         return list(dict.fromkeys(c["set_fields"] or []))
 
+    def _offer(self, oid: int | None, seq: int) -> dict | None:
+        """An offer as it stands before the command ``seq``: expired if the clock has passed its deadline."""
+        o = self.offers.get(oid)
+        if o is not None and self.clock and o["status"] is None:
+            day = self.clock.expiry(o["deadline"], o["since"], seq)
+            if day is not None:
+                o = {**o, "status": "expired", "expired_on": day}
+                self.offers.put(oid, o)
+        return o
+
     # -- actions ------------------------------------------------------------
     def create_offer(self, c) -> str:
         prop = self.props.get(c["property_id"])
@@ -138,16 +219,16 @@ class _Group:
         if not c["partner_ok"]:
             return "missing_reference"
         validity = c["validity"] if c["validity"] is not None else DEFAULT_VALIDITY
-        self.offers[c["new_offer_id"]] = {
+        self.offers.put(c["new_offer_id"], {
             "id": c["new_offer_id"], "property_id": c["property_id"],
             "partner_id": c["partner_id"] if c["partner_id"] is not None else c["actor_partner_id"],
             "price": c["price"], "status": None, "validity": validity,
-            "deadline": c["ts"].date() + dt.timedelta(days=validity),
-            "create_date": c["ts"], "write_date": c["ts"]}
+            "deadline": _int32(_day(c["ts"]) + validity),
+            "create_date": c["ts"], "write_date": c["ts"], "expired_on": None, "since": c["seq"]})
         return "applied"
 
     def update_offer(self, c) -> str:
-        o = self.offers.get(c["offer_id"])
+        o = self._offer(c["offer_id"], c["seq"])
         if o is None:
             return "missing_reference"
         if c["role"] == "buyer" and o["status"] is not None:
@@ -159,22 +240,19 @@ class _Group:
             return "invalid_field"
         if "partner_id" in fields and not c["partner_ok"]:
             return "missing_reference"
-        day = c["ts"].date()
-        for f in ("price", "partner_id"):
-            if f in fields:
-                o[f] = c[f]
+        day = _day(c["ts"])
+        new = {f: c[f] for f in ("price", "partner_id") if f in fields}
         if "validity" in fields:
-            o["validity"] = c["validity"]
-            o["deadline"] = day + dt.timedelta(days=c["validity"] or 0)
+            new.update(validity=c["validity"], deadline=_int32(day + (c["validity"] or 0)))
         if "deadline" in fields:
-            o["deadline"] = c["deadline"]
+            new["deadline"] = c["deadline"]
             if c["deadline"] is not None:
-                o["validity"] = (c["deadline"] - day).days
-        o["write_date"] = c["ts"]
+                new["validity"] = _int32(c["deadline"] - day)
+        self.offers.put(o["id"], {**o, **new, "write_date": c["ts"], "since": c["seq"]})
         return "applied"
 
     def accept_offer(self, c) -> str:
-        o = self.offers.get(c["offer_id"])
+        o = self._offer(c["offer_id"], c["seq"])
         prop = self.props.get(o["property_id"]) if o is not None else None
         if prop is None:
             return "missing_reference"
@@ -182,30 +260,29 @@ class _Group:
             return "already_sold"
         if _below_floor(o["price"], prop["expected_price"]):
             return "price_below_floor"
-        ts = c["ts"]
-        o["status"], o["write_date"] = "accepted", ts
-        prop.update(state="sold", selling_price=o["price"], write_date=ts, invoice_id=-o["id"])
-        for other in self.offers.values():
-            if other is not o and other["property_id"] == prop["id"] and other["status"] is None:
-                other["status"], other["write_date"] = "refused", ts
-        b = self._bulk(prop["id"])
+        ts, pid = c["ts"], prop["id"]
+        self.offers.put(o["id"], {**o, "status": "accepted", "write_date": ts})
+        self.props.put(pid, {**prop, "state": "sold", "selling_price": o["price"], "write_date": ts, "invoice_id": -o["id"]})
+        for oid in [k for k, other in self.offers.items() if other["property_id"] == pid and other["status"] is None]:
+            other = self._offer(oid, c["seq"])
+            if other["status"] is None:
+                self.offers.put(oid, {**other, "status": "refused", "write_date": ts})
+        b = self._bulk(pid)
         if b["accept_ts"] is None and not b["deleted"]:
-            b["accept_ts"] = ts
-        self.invoices.append({"id": o["id"], "partner_id": o["partner_id"], "price": o["price"],
-                              "write_date": ts, "name": prop["name"], "property_id": prop["id"]})
+            self.bulk.put(pid, {**b, "accept_ts": ts, "accept_seq": c["seq"]})
+        self.invoices.put(c["seq"], {"id": o["id"], "partner_id": o["partner_id"], "price": o["price"],
+                                     "write_date": ts, "name": prop["name"], "property_id": pid})
         return "applied"
 
     def refuse_offer(self, c) -> str:
-        o = self.offers.get(c["offer_id"])
+        o = self._offer(c["offer_id"], c["seq"])
         if o is None:
             return "missing_reference"
-        o["status"], o["write_date"] = "refused", c["ts"]
+        self.offers.put(o["id"], {**o, "status": "refused", "write_date": c["ts"]})
         return "applied"
 
     def delete_offer(self, c) -> str:
-        if self.offers.pop(c["offer_id"], None) is None:
-            return "missing_reference"
-        return "applied"
+        return "missing_reference" if self.offers.drop(c["offer_id"]) is None else "applied"
 
     def _state_change(self, c, blocked_by: str, reason: str, new_state: str) -> str:
         prop = self.props.get(c["property_id"])
@@ -213,7 +290,7 @@ class _Group:
             return "missing_reference"
         if prop["state"] == blocked_by:
             return reason
-        prop["state"], prop["write_date"] = new_state, c["ts"]
+        self.props.put(prop["id"], {**prop, "state": new_state, "write_date": c["ts"]})
         return "applied"
 
     def sell(self, c) -> str:
@@ -228,12 +305,12 @@ class _Group:
             return "invalid_field"
         if c["property_type_id"] is not None and not c["type_ok"]:
             return "missing_reference"
-        self.props[c["new_property_id"]] = {
+        self.props.put(c["new_property_id"], {
             "id": c["new_property_id"], "name": c["name"], "expected_price": c["expected_price"],
             "selling_price": None, "state": "new", "property_type_id": c["property_type_id"],
             "bedrooms": c["bedrooms"] if c["bedrooms"] is not None else DEFAULT_BEDROOMS,
             "garden": c["garden"] if c["garden"] is not None else False, "invoice_id": None,
-            "create_date": c["ts"], "write_date": c["ts"]}
+            "create_date": c["ts"], "write_date": c["ts"]})
         return "applied"
 
     def update_property(self, c) -> str:
@@ -250,18 +327,16 @@ class _Group:
         expected = c["expected_price"] if "expected_price" in fields else prop["expected_price"]
         if _below_floor(prop["selling_price"], expected):
             return "price_below_floor"
-        for f in fields:
-            prop[f] = c[f]
-        prop["write_date"] = c["ts"]
+        self.props.put(prop["id"], {**prop, **{f: c[f] for f in fields}, "write_date": c["ts"]})
         return "applied"
 
     def delete_property(self, c) -> str:
         pid = c["property_id"]
-        if self.props.pop(pid, None) is None:
+        if self.props.drop(pid) is None:
             return "missing_reference"
         for oid in [k for k, o in self.offers.items() if o["property_id"] == pid]:
-            del self.offers[oid]
-        self._bulk(pid)["deleted"] = True
+            self.offers.drop(oid)
+        self.bulk.put(pid, {**self._bulk(pid), "deleted": True})
         return "applied"
 
     def final_rows(self) -> list[dict]:
@@ -272,13 +347,11 @@ class _Group:
             row.update(_kind="property", deleted=pid not in self.props)
             out.append(row)
         for oid in self.loaded_offers | set(self.offers):
-            row = dict(self.offers.get(oid) or {"id": oid})
+            row = dict(self._offer(oid, self.clock.last_seq if self.clock else 0) or {"id": oid})
             row.update(_kind="offer", deleted=oid not in self.offers)
             out.append(row)
-        for pid, b in self.bulk.items():
-            out.append({"_kind": "bulk", "property_id": pid, "deleted": b["deleted"], "accept_ts": b["accept_ts"]})
-        for inv in self.invoices:
-            out.append({"_kind": "invoice", **inv})
+        out += [{"_kind": "bulk", "property_id": pid, **b} for pid, b in self.bulk.items()]
+        out += [{"_kind": "invoice", "seq": seq, **inv} for seq, inv in self.invoices.items()]
         return out
 
 
@@ -287,6 +360,8 @@ def _column_values(col: pa.Array) -> list:
     n = len(col)
     if col.null_count == n:
         return [None] * n
+    if pa.types.is_date32(col.type):
+        col = col.cast(pa.int32())
     t = col.type
     if pa.types.is_integer(t) or pa.types.is_floating(t) or pa.types.is_boolean(t):
         values = col.fill_null(False if pa.types.is_boolean(t) else 0).to_numpy(zero_copy_only=False).tolist()
@@ -304,40 +379,61 @@ def _rows(batch: pa.RecordBatch) -> list[dict]:
 
 
 def _batch(rows: list[dict]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array([r.get(f.name) for r in rows], type=f.type) for f in _ARROW_SCHEMA], schema=_ARROW_SCHEMA)
+    columns = [[r.get(f.name) for r in rows] for f in _ARROW_SCHEMA]
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int32()).cast(f.type) if pa.types.is_date32(f.type) else pa.array(c, f.type)
+                                       for f, c in zip(_ARROW_SCHEMA, columns)], schema=_ARROW_SCHEMA)
 
 
-def _fold_partition(batches):
-    """Fold every group of a partition as its rows stream past.
+def _fold_partition(calls: bool = False, clock: Clock | None = None, rejections_only: bool = False):
+    """A function that folds every group of a partition as its rows stream past.
 
-    Rows arrive sorted by group, then snapshot rows before commands, then seq,
-    so a group's state is complete before its first command and commands are
-    applied one by one without holding the group's commands in memory.
+    Rows arrive sorted by group, then snapshot rows before commands, then call and
+    seq, so a group's state is complete before its first command and commands are
+    applied one by one without holding the group's commands in memory. With ``calls``,
+    what the commands of a call change in the group is taken back if one of them is
+    rejected there or the call is marked as undone. ``rejections_only`` leaves out the final rows.
     """
-    out: list[dict] = []
-    group, state = None, None
-    for batch in batches:
-        for row in _rows(batch):
-            if state is None or row["_g"] != group:
-                if state is not None:
-                    out.extend(_tagged(group, state.final_rows()))
-                group, state = row["_g"], _Group()
-            if row["_kind"] == "cmd":
+
+    def run(batches):
+        out: list[dict] = []
+        group, state, call, failed = None, None, None, False
+
+        def end_group() -> None:
+            if failed:
+                state.undo()
+            if not rejections_only:
+                out.extend(_tagged(group, state.final_rows()))
+
+        for batch in batches:
+            for row in _rows(batch):
+                if state is None or row["_g"] != group:
+                    if state is not None:
+                        end_group()
+                    group, state, call, failed = row["_g"], _Group(clock), None, False
+                if row["_kind"] != "cmd":
+                    state.load(row)
+                    continue
+                if calls and row["call"] != call:
+                    if failed:
+                        state.undo()
+                    call, failed = row["call"], bool(row["undone"])
+                    state.begin()
                 pid = state.listing_of(row)
                 outcome = state.apply(row)
-                prices = state.props.get(pid, {})
-                out.append({"_g": group, "_kind": "outcome", "seq": row["seq"], "outcome": outcome, "property_id": pid,
-                            "expected_price": prices.get("expected_price"), "selling_price": prices.get("selling_price")})
-            else:
-                state.load(row)
-        if len(out) >= 10_000:
+                failed = failed or (calls and outcome != "applied")
+                if not rejections_only or outcome != "applied":
+                    prices = state.props.get(pid, {})
+                    out.append({"_g": group, "_kind": "outcome", "seq": row["seq"], "call": row["call"], "outcome": outcome, "property_id": pid,
+                                "expected_price": prices.get("expected_price"), "selling_price": prices.get("selling_price")})
+            if len(out) >= 10_000:
+                yield _batch(out)
+                out.clear()
+        if state is not None:
+            end_group()
+        if out:
             yield _batch(out)
-            out = []
-    if state is not None:
-        out.extend(_tagged(group, state.final_rows()))
-    if out:
-        yield _batch(out)
+
+    return run
 
 
 def _tagged(group, rows: list[dict]) -> list[dict]:
@@ -347,18 +443,22 @@ def _tagged(group, rows: list[dict]) -> list[dict]:
 
 
 @dataclass
-class ReplayedLog(Batch):
-    """A batch with the prices that each applied command left its listing with."""
+class RoutedLog:
+    """A log whose commands are dealt to groups of listings.
 
-    price_history: DataFrame | None = None
+    ``commands`` has every command with its group ``_g``, or with the ``outcome`` of those decided
+    without one. ``rows`` has what the fold needs: commands, and the snapshot rows they can touch.
+    """
 
+    commands: DataFrame
+    rows: DataFrame
 
-def apply_command_log(property_df: DataFrame, offer: DataFrame, property_type: DataFrame, partner: DataFrame,
-                      invoice: DataFrame, invoice_line: DataFrame, user_action: DataFrame) -> ReplayedLog:
-    """Apply the whole log in seq order; one outcome per distinct seq plus new snapshots.
 
-    ``price_history`` has a row per applied command: the listing it concerned and that listing's
-    asking and selling price directly after it, NULL when unset or when the listing is gone.
+def route_commands(property_df: DataFrame, offer: DataFrame, property_type: DataFrame, partner: DataFrame,
+                   user_action: DataFrame) -> RoutedLog:
+    """Check each command's role and fixed values and find the group of listings it belongs to.
+
+    A column ``call`` of ``user_action`` says which call a command belongs to.
     """
     cmds = authorize_commands(distinct_commands(user_action))
     # Static facts about buyers and types (fixed tables that no command changes).
@@ -424,34 +524,74 @@ def apply_command_log(property_df: DataFrame, offer: DataFrame, property_type: D
                            for f in FOLD_SCHEMA if f.name != "_kind"], F.lit(kind).alias("_kind")).select(
             *[f.name for f in FOLD_SCHEMA])
 
-    fold_in = (wide(grouped_cmds.drop("state", "status", "invoice_id", "create_date", "write_date", "id"), "cmd")
-               .unionByName(wide(props_in.withColumn("property_id", F.col("id")), "property"))
-               .unionByName(wide(offers_in, "offer")))
+    rows = (wide(grouped_cmds.drop("state", "status", "invoice_id", "create_date", "write_date", "id"), "cmd")
+            .unionByName(wide(props_in.withColumn("property_id", F.col("id")), "property"))
+            .unionByName(wide(offers_in, "offer")))
+    return RoutedLog(cmds, rows)
+
+
+def fold(rows: DataFrame, **how) -> DataFrame:
+    """Apply routed commands group by group; ``how`` as in ``_fold_partition``."""
     # Rows of a group must meet in one task, contiguously; the fold is then one
     # Python pass per partition rather than one call per group.
     order = F.when(F.col("_kind") == "property", 0).when(F.col("_kind") == "offer", 1).otherwise(2)
-    grouped = fold_in.repartition("_g").sortWithinPartitions("_g", order, "seq")
-    folded = grouped.mapInArrow(_fold_partition, FOLD_SCHEMA).checkpoint()
-
-    outcomes = (cmds.where(F.col("_g").isNull()).select("seq", "outcome")
-                .unionByName(folded.where(F.col("_kind") == "outcome").select("seq", "outcome")))
-    outcomes = outcomes.join(cmds.select("seq", "action"), "seq").select("seq", "action", "outcome")
-
-    touched_p = folded.where(F.col("_kind") == "property")
-    new_property = (property_df.join(touched_p.select("id"), "id", "left_anti")
-                    .unionByName(touched_p.where(~F.col("deleted")).select(*PROPERTY_COLS)))
-    touched_o = folded.where(F.col("_kind") == "offer")
+    grouped = rows.repartition("_g").sortWithinPartitions("_g", order, "call", "seq")
+    return grouped.mapInArrow(_fold_partition(**how), FOLD_SCHEMA).checkpoint()
+
+
+def clock_of(commands: DataFrame, day: int | None = None) -> Clock:
+    """The clock of a log (distinct ``seq``, ``ts``) that starts at ``day``. Collects a few rows per day of the log."""
+    days = commands.groupBy(F.unix_date(F.to_date("ts")).alias("day")).agg(F.min("seq").alias("seq"))
+    starts: list[tuple[int, int]] = []
+    for first, found in sorted((r["seq"], r["day"]) for r in days.collect()):
+        found = found if day is None else max(day, found)
+        if not starts or found > day:
+            starts.append((first, found))
+        day = found
+    reached = F.size(F.filter(F.array(*[F.lit(first) for first, _ in starts]), lambda first: first <= F.col("seq"))) if starts else F.lit(0)
+    last = {r["reached"]: r["last"] for r in commands.groupBy(reached.alias("reached")).agg(F.max("seq").alias("last")).collect()}
+    return Clock([(first, last.get(i, -1), found) for i, (first, found) in enumerate(starts)], max(last.values(), default=-1))
+
+
+def _expiry_of(clock: Clock) -> Column:
+    """The first step of the clock past an offer's deadline, as (seq, day), or NULL."""
+    steps = F.array(*[F.struct(F.lit(seq).cast("long").alias("seq"), F.lit(day).alias("day")) for seq, _, day in clock.steps])
+    return F.array_min(F.filter(steps, lambda step: step["day"] > F.unix_date("deadline")))
+
+
+def offers_after(folded: DataFrame, offer: DataFrame, clock: Clock | None = None) -> DataFrame:
+    """All offers after a fold, with ``deleted`` and ``changed``: those that commands named, and the others
+    after what happened to their listing and, with a clock, to their deadline."""
+    columns = OFFER_COLS + (["expired_on"] if clock else [])
+    touched = folded.where(F.col("_kind") == "offer")
     bulk = folded.where(F.col("_kind") == "bulk").select("property_id", F.col("deleted").alias("_gone"),
-                                                        F.col("accept_ts").alias("_acc"))
-    untouched = offer.join(touched_o.select("id"), "id", "left_anti").join(bulk, "property_id", "left")
-    untouched = untouched.where(~F.coalesce("_gone", F.lit(False)))
-    refused = F.col("status").isNull() & F.col("_acc").isNotNull()
-    untouched = untouched.select(*[
-        F.when(refused, F.lit("refused")).otherwise(F.col("status")).alias("status") if c == "status"
-        else F.when(refused, F.col("_acc")).otherwise(F.col("write_date")).alias("write_date") if c == "write_date"
-        else F.col(c) for c in OFFER_COLS])
-    new_offer = untouched.unionByName(touched_o.where(~F.col("deleted")).select(*OFFER_COLS))
-
+                                                        F.col("accept_ts").alias("_acc"), F.col("accept_seq").alias("_acc_seq"))
+    untouched = offer.join(touched.select("id"), "id", "left_anti").join(bulk, "property_id", "left")
+    pending, expired = F.col("status").isNull(), F.lit(False)
+    if clock:
+        untouched = untouched.withColumn("_step", F.when(pending, _expiry_of(clock)))
+        expired = F.col("_step").isNotNull() & F.coalesce(F.col("_step.seq") <= F.col("_acc_seq"), F.lit(True))
+    refused = pending & ~expired & F.col("_acc").isNotNull()
+    new = {"status": F.when(refused, F.lit("refused")), "write_date": F.when(refused, F.col("_acc"))}
+    if clock:
+        new["status"] = new["status"].when(expired, F.lit("expired"))
+        new["expired_on"] = F.when(expired, F.date_from_unix_date("_step.day"))
+    gone = F.coalesce("_gone", F.lit(False))
+    untouched = untouched.select(*[new[c].otherwise(F.col(c)).alias(c) if c in new else F.col(c) for c in columns],
+                                 gone.alias("deleted"), (gone | refused | expired).alias("changed"))
+    return untouched.unionByName(touched.select(*columns, "deleted", F.lit(True).alias("changed")))
+
+
+def properties_after(folded: DataFrame, property_df: DataFrame) -> DataFrame:
+    """All listings after a fold, with ``deleted`` and ``changed``."""
+    touched = folded.where(F.col("_kind") == "property").select(*PROPERTY_COLS, "deleted", F.lit(True).alias("changed"))
+    others = property_df.join(touched.select("id"), "id", "left_anti")
+    return others.select(*PROPERTY_COLS, F.lit(False).alias("deleted"), F.lit(False).alias("changed")).unionByName(touched)
+
+
+def new_tables(folded: DataFrame, property_df: DataFrame, offer: DataFrame, invoice: DataFrame,
+               invoice_line: DataFrame) -> dict[str, DataFrame]:
+    """The snapshot tables after a fold."""
     inv = folded.where(F.col("_kind") == "invoice")
     day = F.to_date("write_date")
     new_invoices = inv.select((-F.col("id")).alias("id"), "partner_id", F.lit("posted").alias("state"),
@@ -460,12 +600,35 @@ def apply_command_log(property_df: DataFrame, offer: DataFrame, property_type: D
     new_lines = inv.select((-F.col("id")).alias("id"), (-F.col("id")).alias("invoice_id"),
                            F.concat(F.lit(SALE_LINE_PREFIX), F.coalesce("name", F.lit(""))).alias("name"),
                            F.lit(1.0).alias("quantity"), F.col("price").alias("price_unit"))
-    tables = {"property": new_property, "offer": new_offer,
-              "invoice": invoice.unionByName(new_invoices), "invoice_line": invoice_line.unionByName(new_lines)}
+    return {"property": properties_after(folded, property_df).where(~F.col("deleted")).select(*PROPERTY_COLS),
+            "offer": offers_after(folded, offer).where(~F.col("deleted")).select(*OFFER_COLS),
+            "invoice": invoice.unionByName(new_invoices), "invoice_line": invoice_line.unionByName(new_lines)}
+
+
+@dataclass
+class ReplayedLog(Batch):
+    """A batch with the prices that each applied command left its listing with."""
+
+    price_history: DataFrame | None = None
+
+
+def apply_command_log(property_df: DataFrame, offer: DataFrame, property_type: DataFrame, partner: DataFrame,
+                      invoice: DataFrame, invoice_line: DataFrame, user_action: DataFrame) -> ReplayedLog:
+    """Apply the whole log in seq order; one outcome per distinct seq plus new snapshots.
+
+    ``price_history`` has a row per applied command: the listing it concerned and that listing's
+    asking and selling price directly after it, NULL when unset or when the listing is gone.
+    """
+    log = route_commands(property_df, offer, property_type, partner, user_action)
+    cmds, folded = log.commands, fold(log.rows)
+    outcomes = (cmds.where(F.col("_g").isNull()).select("seq", "outcome")
+                .unionByName(folded.where(F.col("_kind") == "outcome").select("seq", "outcome")))
+    outcomes = outcomes.join(cmds.select("seq", "action"), "seq").select("seq", "action", "outcome")
     applied = folded.where((F.col("_kind") == "outcome") & (F.col("outcome") == "applied"))
     history = applied.select("seq", "property_id", "expected_price", "selling_price").join(
         cmds.select("seq", "ts", "action"), "seq")
-    return ReplayedLog(outcomes, tables, history.select("seq", "ts", "action", "property_id", "expected_price", "selling_price"))
+    return ReplayedLog(outcomes, new_tables(folded, property_df, offer, invoice, invoice_line),
+                       history.select("seq", "ts", "action", "property_id", "expected_price", "selling_price"))
 
 
 def listing_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from listing_analytics.functions.dates import DEFAULT_AS_OF, DEFAULT_TZ
 from listing_analytics.functions.format import format_amount
+from listing_analytics.operators import calls
 from listing_analytics.operators import dashboard as dash
 from listing_analytics.operators import replay, report, validation, workflow
 from listing_analytics.plans import publish as P
@@ -49,20 +50,14 @@ def publish_report(spark: SparkSession, property_df: DataFrame, offer: DataFrame
 
 def daily_offer_expiry(spark: SparkSession, offer: DataFrame, root: str, run_date=DEFAULT_RUN_DATE,
                        run_time=None) -> DataFrame:
-    """Expire overdue pending offers and publish the next offer snapshot as version ``run_date``.
+    """Expire overdue pending offers of ``offer`` and publish the next offer snapshot as version ``run_date``.
 
-    The input snapshot is the latest committed one under ``root`` when there
-    is one, else ``offer``. A run date at or before the latest committed one
-    changes nothing and returns that snapshot.
+    ``offer`` is the current table, with the offers made since the last run. A date that is already
+    committed is not run again: its snapshot is returned.
     """
     day = _day(run_date)
-    version = day.isoformat()
-    last = P.latest_commit(spark, root, "offer_expiry")
-    if last and last["version"] >= version:
-        return P.read_commit(spark, root, "offer_expiry", last)["offer"]
-    current = P.read_commit(spark, root, "offer_expiry", last)["offer"] if last else offer
-    nxt = workflow.expire_offers(current, day, run_time)
-    commit = P.publish(spark, root, "offer_expiry", version, {"offer": nxt})
+    commit = P.find_commit(spark, root, "offer_expiry", day.isoformat()) or P.publish(
+        spark, root, "offer_expiry", day.isoformat(), {"offer": workflow.expire_offers(offer, day, run_time)})
     return P.read_commit(spark, root, "offer_expiry", commit)["offer"]
 
 
@@ -74,13 +69,11 @@ def expiry_backfill(spark: SparkSession, offer: DataFrame, root: str, start=dt.d
     resumes at the first date with no committed snapshot. The run time of a
     date is its midnight, so an expired offer's new write_date names its run.
     """
-    first, last = _day(start), _day(end)
-    day = first
+    day, last = _day(start), _day(end)
+    final = offer
     while day <= last:
-        daily_offer_expiry(spark, offer, root, day, dt.datetime.combine(day, dt.time()))
+        final = daily_offer_expiry(spark, final, root, day, dt.datetime.combine(day, dt.time()))
         day += dt.timedelta(days=1)
-    commit = P.latest_commit(spark, root, "offer_expiry", up_to=last.isoformat())  # later days may have run already
-    final = P.read_commit(spark, root, "offer_expiry", commit)["offer"] if commit else offer
     before = offer.where(F.col("status").isNull()).select("id")
     changed = final.join(before, "id", "left_semi").where(F.col("status") == "expired")
     return changed.select("id", "deadline", F.to_date("write_date").alias("expired_on"))
@@ -198,6 +191,23 @@ def apply_command_log(spark: SparkSession, tables: dict[str, DataFrame], user_ac
     return outcomes, {**tables, **{k: final[k] for k in ("property", "offer", "invoice", "invoice_line")}}
 
 
+def apply_atomic_calls(spark: SparkSession, tables: dict[str, DataFrame], user_action: DataFrame, root: str,
+                       version: str = "batch") -> DataFrame:
+    """Apply each user call all-or-nothing; publish the new tables, all outcomes and the failed calls with their reasons."""
+    done = calls.apply_atomic_calls(tables, user_action)
+    failed = done.outcomes.where(~F.col("outcome").isin("applied", "undone")).select("call_seq", "seq", F.col("outcome").alias("reason"))
+    commit = P.publish(spark, root, "atomic_calls", version, {**done.tables, "outcomes": done.outcomes, "failed_calls": failed})
+    return P.read_commit(spark, root, "atomic_calls", commit)["outcomes"]
+
+
+def apply_strict_uploads(spark: SparkSession, tables: dict[str, DataFrame], user_action: DataFrame, root: str,
+                         version: str = "batch") -> DataFrame:
+    """Apply each user's day of commands as one upload; publish the new tables, the uploads and every rejected command."""
+    done = calls.apply_strict_uploads(tables, user_action)
+    commit = P.publish(spark, root, "strict_uploads", version, {**done.tables, "uploads": done.outcomes, "rejected": done.errors})
+    return P.read_commit(spark, root, "strict_uploads", commit)["uploads"]
+
+
 def accept_offers(spark: SparkSession, tables: dict[str, DataFrame], user_action: DataFrame, root: str,
                   version: str = "accept") -> DataFrame:
     """Apply accept commands and publish the offer, listing, invoice and rejection tables together."""

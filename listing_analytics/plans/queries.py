@@ -422,6 +422,14 @@ def published_command_log(spark: SparkSession, path: str) -> DataFrame:
     return outcomes
 
 
+def published_atomic_calls(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.apply_atomic_calls(spark, _snapshot(spark, path), _t(spark, path, "user_action"), _run_root(spark))
+
+
+def published_strict_uploads(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.apply_strict_uploads(spark, _snapshot(spark, path), _t(spark, path, "user_action"), _run_root(spark))
+
+
 def _published(spark: SparkSession, name: str, batch: workflow.Batch) -> DataFrame:
     return jobs.publish_batch(spark, batch, _run_root(spark), name)
 
@@ -538,3 +546,6 @@ def stream_report_update(spark: SparkSession, path: str) -> DataFrame:
 def stream_command_apply(spark: SparkSession, path: str) -> DataFrame:
     return streams.command_apply(spark, path, _run_root(spark))
 
+
+def stream_offer_expiry(spark: SparkSession, path: str) -> DataFrame:
+    return streams.offer_expiry(spark, path, _run_root(spark))

@@ -11,6 +11,7 @@ stopped and reaches the same tables as an uninterrupted run.
   streaming aggregation without watermark, so late offers still count.
 - ``report_update``: the per-listing report, merging only changed listings.
 - ``command_apply``: the command log applied in seq order, copies dropped.
+- ``offer_expiry``: the same, with offers expiring as the log's clock advances.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from listing_analytics.operators import dashboard as dash
 from listing_analytics.operators import replay, report
 from listing_analytics.plans import publish as P
 from listing_analytics.sources.tables import read_table_files, table_files_pattern
-from listing_analytics.streaming.state import (arrival_order, batch_version, is_done, merge_latest,
+from listing_analytics.sources.commands import distinct_commands
+from listing_analytics.streaming.state import (arrival_order, batch_version, is_done, keyed_changes, keyed_table, merge_latest,
                                                previous_tables, run_to_completion)
 
 PROPERTY_COLS = [f.name for f in S.PROPERTY]
@@ -189,3 +191,48 @@ def command_apply(spark: SparkSession, folder: str, root: str, files_per_batch:
     run_to_completion(stream.writeStream.foreachBatch(on_batch)
                       .option("checkpointLocation", f"{root}/{name}/_stream"))
     return P.read_latest(spark, root, name)["outcomes"]
+
+
+def offer_expiry(spark: SparkSession, folder: str, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Apply the command log as it arrives and expire pending offers once its clock has passed their deadline.
+
+    The clock is the latest UTC day of a command so far; it never turns back. Listings and offers in
+    ``folder`` are the starting state. A micro-batch publishes the rows it changed, the seqs it applied
+    and the clock together. Returns every offer with ``expired_on``, the day on which this job expired it.
+    """
+    name = "stream_expiry"
+    static = {t: read_table_files(spark, folder, t) for t in ("property_type", "partner", "property", "offer")}
+    start = {"property": static["property"], "offer": static["offer"].withColumn("expired_on", F.lit(None).cast("date"))}
+
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        if is_done(spark, root, name, batch_id):
+            return
+        done = [c for c in P.commits(spark, root, name) if c["version"] < batch_version(batch_id)]
+        cmds, day, last = distinct_commands(df), None, None
+        if done:  # copies may arrive in a later micro-batch
+            seen = spark.read.parquet(*[P.table_path(root, name, c, "seqs") for c in done])
+            cmds = cmds.join(seen, "seq", "left_anti")
+            day, last = P.read_commit(spark, root, name, done[-1])["clock"].first()
+        cmds = cmds.checkpoint()
+        if cmds.isEmpty():
+            return
+        if last is not None and not cmds.where(F.col("seq") < last).isEmpty():
+            raise OutOfOrderCommands(f"micro-batch {batch_id} holds new commands below seq {last}, already applied past")
+        clock = replay.clock_of(cmds.select("seq", "ts"), day)
+        prop, offer = (keyed_table(spark, root, name, batch_id, t, start[t]) for t in ("property", "offer"))
+        folded = replay.fold(replay.route_commands(prop, offer, static["property_type"], static["partner"], cmds).rows, clock=clock)
+        P.publish(spark, root, name, batch_version(batch_id), {
+            **keyed_changes("property", replay.properties_after(folded, prop), batch_id),
+            **keyed_changes("offer", replay.offers_after(folded, offer, clock), batch_id),
+            "seqs": cmds.select("seq"), "clock": spark.createDataFrame([(clock.steps[-1][2], clock.last_seq)], "day int, last_seq long")})
+
+    stream = table_stream(spark, folder, "user_action", files_per_batch)
+    run_to_completion(stream.writeStream.foreachBatch(on_batch)
+                      .option("checkpointLocation", f"{root}/{name}/_stream"))
+    last = P.read_latest(spark, root, name)
+    offers = keyed_table(spark, root, name, 10 ** 12 - 1, "offer", start["offer"])
+    # Offers that the last command left past their deadline expire after it.
+    day = F.date_from_unix_date(F.lit(last["clock"].first()["day"] if last else None).cast("int"))
+    late = F.coalesce(F.col("status").isNull() & (F.col("deadline") < day), F.lit(False))
+    return offers.select("id", "property_id", F.when(late, "expired").otherwise(F.col("status")).alias("status"), "deadline",
+                         F.when(late, day).otherwise(F.col("expired_on")).alias("expired_on"))

@@ -26,6 +26,35 @@ def previous_tables(spark: SparkSession, root: str, name: str, batch_id: int) ->
     return P.read_commit(spark, root, name, commits[-1]) if commits else None
 
 
+def keyed_table(spark: SparkSession, root: str, name: str, batch_id: int, table: str, start: DataFrame) -> DataFrame:
+    """Rows of a table with key ``id`` before a micro-batch, from what ``keyed_changes`` published.
+
+    They are ``start``, or the last full copy, under the latest change of each key since.
+    """
+    rows, changes = start, []
+    for commit in P.commits(spark, root, name):
+        if commit["version"] < batch_version(batch_id):
+            if table in commit["tables"]:
+                rows, changes = spark.read.parquet(P.table_path(root, name, commit, table)), []
+            elif f"{table}_changes" in commit["tables"]:
+                changes.append(P.table_path(root, name, commit, f"{table}_changes"))
+    if not changes:
+        return rows
+    row = F.struct(*rows.columns, "deleted")
+    latest = spark.read.parquet(*changes).groupBy("id").agg(F.max_by(row, "batch").alias("_v")).select("_v.*")
+    return rows.join(latest.select("id"), "id", "left_anti").unionByName(latest.where(~F.col("deleted")).select(*rows.columns))
+
+
+def keyed_changes(table: str, rows: DataFrame, batch_id: int, every: int = 50) -> dict[str, DataFrame]:
+    """What a micro-batch publishes of ``rows`` (with flags ``deleted`` and ``changed``): the changed ones, or now and then all.
+
+    So the bytes written follow the changes, and reading merges at most ``every`` batches of them.
+    """
+    if batch_id % every == every - 1:
+        return {table: rows.where(~F.col("deleted")).drop("deleted", "changed")}
+    return {f"{table}_changes": rows.where("changed").drop("changed").withColumn("batch", F.lit(batch_id).cast("long"))}
+
+
 def is_done(spark: SparkSession, root: str, name: str, batch_id: int) -> bool:
     return P.find_commit(spark, root, name, batch_version(batch_id)) is not None
 

@@ -48,10 +48,19 @@ def test_daily_expiry_rerun_changes_nothing(spark, sf_small, scratch):
     assert changed == offer.where("status is null and deadline < date'2026-06-20'").count()
     assert first.count() == offer.count()
     again = jobs.daily_offer_expiry(spark, offer, scratch, dt.date(2026, 6, 20))
-    earlier = jobs.daily_offer_expiry(spark, offer, scratch, dt.date(2026, 6, 1))
+    earlier = jobs.daily_offer_expiry(spark, first, scratch, dt.date(2026, 6, 1))
     assert rows_of_spark(again) == rows_of_spark(first) == rows_of_spark(earlier)
 
 
+def test_daily_expiry_finds_offers_made_since_the_last_run(spark, sf_small, scratch):
+    offer = read_table(spark, sf_small, "offer")
+    first = jobs.daily_offer_expiry(spark, offer.where("id % 3 = 0"), scratch, dt.date(2026, 6, 20))
+    current = first.unionByName(offer.where("id % 3 != 0"))
+    second = jobs.daily_offer_expiry(spark, current, scratch, dt.date(2026, 6, 21))
+    assert second.count() == offer.count()
+    assert second.where("status is null and deadline < date'2026-06-21'").isEmpty()
+
+
 def test_backfill_matches_single_run_and_expiry_dates(spark, sf_small, scratch):
     offer = read_table(spark, sf_small, "offer")
     start, end = dt.date(2026, 6, 1), dt.date(2026, 6, 10)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from listing_analytics.operators import replay, workflow
 from listing_analytics.plans import jobs
 from listing_analytics.sources.tables import read_table
+from tests import fixture
 from tests.compare import rows_of_spark
 
 NAMES = ("property", "offer", "property_type", "partner", "invoice", "invoice_line", "user_action")
@@ -65,3 +66,16 @@ def test_chunked_and_resumed_replay_equals_one_pass(spark, odd_tables, scratch):
         assert rows_of_spark(final[name]) == rows_of_spark(one.tables[name].select(*final[name].columns)), name
     again, _ = jobs.apply_command_log(spark, snap, ua, scratch, chunks=4)
     assert rows_of_spark(again) == rows_of_spark(outcomes)
+
+
+def test_deadlines_beyond_the_year_9999(spark):
+    snap = fixture.tables(spark)
+    log = [{"action": "create_offer", "property_id": 1, "new_offer_id": 50 + i, "price": 95.0, "validity": v}
+           for i, v in enumerate([4_000_000, -4_000_000, 2_147_483_647])]
+    cmds = fixture.commands(spark, log + [{"action": "update_offer", "offer_id": 1, "validity": 5_000_000, "set_fields": ["validity"]}])
+    folded = _replay({**snap}, cmds)
+    assert [r["outcome"] for r in folded.outcomes.collect()] == ["applied"] * 4
+    direct = workflow.create_offers(snap["offer"], snap["property"], snap["partner"], cmds.where("action = 'create_offer'"))
+    changed = workflow.update_offers(direct.tables["offer"], snap["partner"], cmds.where("action = 'update_offer'"))
+    columns = ["id", F.unix_date("deadline").alias("day"), "validity", "status"]
+    assert rows_of_spark(folded.tables["offer"].select(*columns)) == rows_of_spark(changed.tables["offer"].select(*columns))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,8 @@ from listing_analytics.plans import queries
 from listing_analytics.sources.tables import read_table
 from listing_analytics.streaming import jobs as streams
 from tests.compare import rows_of_spark
+from tests.fixture import commands, tables
+from tests.sequential import Model, days, random_log
 
 TABLES = ("property_type", "partner", "property", "offer", "invoice", "invoice_line", "user_action")
 
@@ -108,3 +111,43 @@ def test_command_apply_refuses_commands_older_than_applied_ones(spark, sf_small,
     os.link(f"{pieces}/user_action-000.parquet", f"{live}/user_action-000.parquet")
     with pytest.raises(Exception, match="already applied past"):
         streams.command_apply(spark, live, root, files_per_batch=1)
+
+
+def _expired_by_a_model(snap, cmds):
+    """Every offer's final status, deadline and day of expiry, with all offers checked before each command."""
+    model, expired, clock = Model(snap), {}, -10 ** 6
+    offers = model.group.offers
+
+    def expire():
+        for key, o in offers.items():
+            if o["status"] is None and o["deadline"] is not None and o["deadline"] < clock:
+                offers[key], expired[key] = {**o, "status": "expired"}, clock
+
+    for c in sorted(cmds.collect(), key=lambda c: c["seq"]):
+        clock = max(clock, days(c["ts"].date()))
+        expire()
+        before = set(offers)
+        model.apply(c)
+        for key in before - set(offers):
+            expired.pop(key, None)
+    expire()
+    return {(o["id"], o["property_id"], o["status"], o["deadline"], expired.get(o["id"])) for o in offers.values()}
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_offers_expire_as_the_clock_of_the_log_advances(spark, scratch, seed):
+    snap = tables(spark)
+    rnd = random.Random(seed)
+    log = random_log(rnd, 140)
+    cmds = commands(spark, [c for c in log if c["action"] not in ("sell", "delete_property", "delete_offer", "accept_offer") or rnd.random() < 0.2])
+    live = f"{scratch}/live"
+    os.makedirs(live)
+    for name in ("property_type", "partner", "property", "offer"):
+        pq.write_table(snap[name].toArrow(), f"{live}/{name}.parquet")
+    parts = [cmds.where("seq <= 25"), cmds.where("seq > 20 and seq <= 45"), cmds.where("seq > 45 or seq = 3")]  # some commands come twice
+    for i, part in enumerate(parts):
+        pq.write_table(part.toArrow(), f"{live}/user_action-{i}.parquet")
+        got = streams.offer_expiry(spark, live, f"{scratch}/out", files_per_batch=1)
+    rows = [tuple(days(v) for v in r) for r in got.collect()]
+    assert set(rows) == _expired_by_a_model(snap, cmds) and len(rows) == len(set(rows))
+    assert any(r[4] for r in rows)
