@@ -16,7 +16,7 @@ stopped and reaches the same tables as an uninterrupted run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from listing_analytics import schema as S
@@ -193,6 +193,23 @@ def command_apply(spark: SparkSession, folder: str, root: str, files_per_batch:
     return P.read_latest(spark, root, name)["outcomes"]
 
 
+def new_commands(spark: SparkSession, root: str, name: str, batch_id: int, df: DataFrame) -> tuple[DataFrame | None, Row | None]:
+    """A micro-batch's commands that no earlier one applied (None if there are none), and the last published row of ``progress``.
+
+    Jobs that use it publish the applied ``seqs`` and a ``progress`` row with ``last_seq``. Copies of
+    a command may arrive in a later micro-batch; a new one that belongs before an applied one stops the job.
+    """
+    done = [c for c in P.commits(spark, root, name) if c["version"] < batch_version(batch_id)]
+    cmds, last = distinct_commands(df), None
+    if done:
+        cmds = cmds.join(spark.read.parquet(*[P.table_path(root, name, c, "seqs") for c in done]), "seq", "left_anti")
+        last = spark.read.parquet(P.table_path(root, name, done[-1], "progress")).first()
+    cmds = cmds.checkpoint()
+    if last and not cmds.where(F.col("seq") < last["last_seq"]).isEmpty():
+        raise OutOfOrderCommands(f"micro-batch {batch_id} holds new commands below seq {last['last_seq']}, already applied past")
+    return (None if cmds.isEmpty() else cmds), last
+
+
 def offer_expiry(spark: SparkSession, folder: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Apply the command log as it arrives and expire pending offers once its clock has passed their deadline.
 
@@ -207,24 +224,16 @@ def offer_expiry(spark: SparkSession, folder: str, root: str, files_per_batch: i
     def on_batch(df: DataFrame, batch_id: int) -> None:
         if is_done(spark, root, name, batch_id):
             return
-        done = [c for c in P.commits(spark, root, name) if c["version"] < batch_version(batch_id)]
-        cmds, day, last = distinct_commands(df), None, None
-        if done:  # copies may arrive in a later micro-batch
-            seen = spark.read.parquet(*[P.table_path(root, name, c, "seqs") for c in done])
-            cmds = cmds.join(seen, "seq", "left_anti")
-            day, last = P.read_commit(spark, root, name, done[-1])["clock"].first()
-        cmds = cmds.checkpoint()
-        if cmds.isEmpty():
+        cmds, last = new_commands(spark, root, name, batch_id, df)
+        if cmds is None:
             return
-        if last is not None and not cmds.where(F.col("seq") < last).isEmpty():
-            raise OutOfOrderCommands(f"micro-batch {batch_id} holds new commands below seq {last}, already applied past")
-        clock = replay.clock_of(cmds.select("seq", "ts"), day)
+        clock = replay.clock_of(cmds.select("seq", "ts"), last and last["day"])
         prop, offer = (keyed_table(spark, root, name, batch_id, t, start[t]) for t in ("property", "offer"))
         folded = replay.fold(replay.route_commands(prop, offer, static["property_type"], static["partner"], cmds).rows, clock=clock)
         P.publish(spark, root, name, batch_version(batch_id), {
             **keyed_changes("property", replay.properties_after(folded, prop), batch_id),
             **keyed_changes("offer", replay.offers_after(folded, offer, clock), batch_id),
-            "seqs": cmds.select("seq"), "clock": spark.createDataFrame([(clock.steps[-1][2], clock.last_seq)], "day int, last_seq long")})
+            "seqs": cmds.select("seq"), "progress": spark.createDataFrame([(clock.last_seq, clock.steps[-1][2])], "last_seq long, day int")})
 
     stream = table_stream(spark, folder, "user_action", files_per_batch)
     run_to_completion(stream.writeStream.foreachBatch(on_batch)
@@ -232,7 +241,7 @@ def offer_expiry(spark: SparkSession, folder: str, root: str, files_per_batch: i
     last = P.read_latest(spark, root, name)
     offers = keyed_table(spark, root, name, 10 ** 12 - 1, "offer", start["offer"])
     # Offers that the last command left past their deadline expire after it.
-    day = F.date_from_unix_date(F.lit(last["clock"].first()["day"] if last else None).cast("int"))
+    day = F.date_from_unix_date(F.lit(last["progress"].first()["day"] if last else None).cast("int"))
     late = F.coalesce(F.col("status").isNull() & (F.col("deadline") < day), F.lit(False))
     return offers.select("id", "property_id", F.when(late, "expired").otherwise(F.col("status")).alias("status"), "deadline",
                          F.when(late, day).otherwise(F.col("expired_on")).alias("expired_on"))

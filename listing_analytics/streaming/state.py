@@ -46,11 +46,11 @@ def keyed_table(spark: SparkSession, root: str, name: str, batch_id: int, table:
 
 
 def keyed_changes(table: str, rows: DataFrame, batch_id: int, every: int = 50) -> dict[str, DataFrame]:
-    """What a micro-batch publishes of ``rows`` (with flags ``deleted`` and ``changed``): the changed ones, or now and then all.
+    """What a micro-batch publishes of ``rows`` (with flags ``deleted`` and ``changed``): the changed ones, or at first and now and then all.
 
     So the bytes written follow the changes, and reading merges at most ``every`` batches of them.
     """
-    if batch_id % every == every - 1:
+    if batch_id % every == 0:
         return {table: rows.where(~F.col("deleted")).drop("deleted", "changed")}
     return {f"{table}_changes": rows.where("changed").drop("changed").withColumn("batch", F.lit(batch_id).cast("long"))}
 

@@ -8,10 +8,11 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from listing_analytics.operators import dashboard, report
+from listing_analytics.operators import dashboard, replay, report
 from listing_analytics.plans import queries
 from listing_analytics.sources.tables import read_table
 from listing_analytics.streaming import jobs as streams
+from listing_analytics.streaming import report_log
 from tests.compare import rows_of_spark
 from tests.fixture import commands, tables
 from tests.sequential import Model, days, random_log
@@ -151,3 +152,22 @@ def test_offers_expire_as_the_clock_of_the_log_advances(spark, scratch, seed):
     rows = [tuple(days(v) for v in r) for r in got.collect()]
     assert set(rows) == _expired_by_a_model(snap, cmds) and len(rows) == len(set(rows))
     assert any(r[4] for r in rows)
+
+
+@pytest.mark.parametrize("seed, kept", [(0, 1), (1, 2), (2, 8)])
+def test_report_follows_the_log(spark, scratch, monkeypatch, seed, kept):
+    monkeypatch.setattr(report_log, "KEPT", kept)
+    snap = tables(spark)
+    rnd = random.Random(seed)
+    log = [c for c in random_log(rnd, 120) if c["action"] not in ("sell", "delete_property", "accept_offer") or rnd.random() < 0.3]
+    cmds = commands(spark, [{**c, "role": "manager"} for c in log])
+    live = f"{scratch}/live"
+    os.makedirs(live)
+    for name in ("property_type", "partner", "property", "offer"):
+        pq.write_table(snap[name].toArrow(), f"{live}/{name}.parquet")
+    for i, part in enumerate([cmds.where("seq <= 30"), cmds.where("seq > 25 and seq <= 60"), cmds.where("seq > 60 or seq = 3")]):
+        pq.write_table(part.toArrow(), f"{live}/user_action-{i}.parquet")
+        got = report_log.report_from_log(spark, live, f"{scratch}/out", files_per_batch=1)
+    final = replay.apply_command_log(*[snap[t] for t in ("property", "offer", "property_type", "partner", "invoice", "invoice_line")], cmds).tables
+    want = report.property_report(final["property"], final["offer"])
+    assert got.columns == want.columns and rows_of_spark(got) == rows_of_spark(want)
