@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from listing_analytics.operators import dashboard as dash
-from listing_analytics.operators import (estimates, listing_types, lists, market, models, replay, report, reporting,
-                                         validation, workflow)
+from listing_analytics.operators import (estimates, listing_types, lists, market, models, name_index, replay, report,
+                                         reporting, validation, workflow)
 from listing_analytics.sources.commands import distinct_commands
-from listing_analytics.plans import jobs, publish
+from listing_analytics.plans import jobs, listing_store, publish
 from listing_analytics.session import new_run_id, shared_root
 from listing_analytics.streaming import jobs as streams
 from listing_analytics.streaming import report_log
@@ -431,6 +431,20 @@ def published_strict_uploads(spark: SparkSession, path: str) -> DataFrame:
     return jobs.apply_strict_uploads(spark, _snapshot(spark, path), _t(spark, path, "user_action"), _run_root(spark))
 
 
+def published_name_index(spark: SparkSession, path: str) -> DataFrame:
+    """Write the index from name pieces to listings and count the listings of each piece."""
+    root = _run_root(spark)
+    index = name_index.stored_order(name_index.name_pieces(_t(spark, path, "property")))
+    commit = publish.publish(spark, root, "name_index", "batch", {"pieces": index})
+    return name_index.piece_counts(publish.read_commit(spark, root, "name_index", commit)["pieces"])
+
+
+def stored_listing_report(spark: SparkSession, path: str) -> DataFrame:
+    """Store listings and offers by listing and read the report from there."""
+    prop, offer = _t(spark, path, "property", "offer")
+    return listing_store.stored_report(listing_store.store_by_listing(spark, prop, offer, _run_root(spark), f"by_listing_{new_run_id()}"))
+
+
 def _published(spark: SparkSession, name: str, batch: workflow.Batch) -> DataFrame:
     return jobs.publish_batch(spark, batch, _run_root(spark), name)
 
