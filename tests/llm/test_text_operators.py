@@ -131,3 +131,40 @@ def test_good_documents_that_break_one_weak_rule_are_kept(spark, labelled):
     assert rows["kept"][[30, 3314, 8061]].all()  # one of three lines, or two of six, repeated
     assert rows["kept"][[4895, 5706, 9138]].all()  # a dozen words and a long number
     assert rows["kept"].all()
+
+
+def _posteriors(counts):
+    """Clean probabilities by votes for a made-up corpus, given as documents per combination of the rules that vote strongly, weakly or for clean text."""
+    rules = [*quality_rules.JUNK_RULES, *quality_rules.CLEAN_RULES]
+    codes = []
+    for combination in counts:
+        code = 0
+        for rule in rules:
+            vote = 2 if rule.upper() in combination.split() else int(rule in combination.split())
+            code = code * (3 if rule in quality_rules.JUNK_RULES else 2) + vote
+        codes.append(code)
+    model = quality_rules.fit_votes(np.array(codes), np.array(list(counts.values())))
+    return dict(zip(counts, model.clean_probability(np.array(codes))))
+
+
+def test_other_rules_outvote_one_strong_vote():
+    clean = "sentences word_length lower_case"
+    got = _posteriors({clean: 9_000, f"DIGITS {clean}": 9, f"SYMBOLS {clean}": 500, "SYMBOLS DIGITS capitals": 300, "DIGITS shouting": 20})
+    assert got[clean] > 0.99 and got[f"DIGITS {clean}"] > 0.5  # a long number alone is no junk here
+    assert max(got[k] for k in got if "SYMBOLS" in k or "shouting" in k) < 0.01
+
+
+def test_several_weak_votes_reject_a_text():
+    clean = "sentences word_length lower_case"
+    got = _posteriors({clean: 9_000, f"symbols {clean}": 40, f"digits {clean}": 40, "symbols shouting digits word_length": 12, "SYMBOLS SHOUTING sentences": 200})
+    assert got[f"symbols {clean}"] > 0.5 < got[f"digits {clean}"]
+    assert got["symbols shouting digits word_length"] < 0.1
+
+
+def test_rules_on_odd_rows(spark):
+    rows = [(1, None, 1), (2, "", 1), (3, "one two", 1), (4, "A plain text of a few words, nothing more. It has two sentences.", 1)]
+    documents = spark.createDataFrame(rows + rows[3:], "doc_id long, text string, votes int")
+    got = quality_rules.judge(documents)
+    assert got.columns[5:8] == ["n_repeat_words", "base_failed", "kept"]
+    assert sorted((r.doc_id, r.base_failed, r.kept) for r in got.collect()) == [(1, True, False), (2, True, False), (3, True, False), (4, False, True), (4, False, True)]
+    assert quality_rules.keep_clean(documents).columns == documents.columns
