@@ -234,10 +234,10 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
 def keep_one_of_each(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near-copies: of each group one with the smallest id stays, with all its columns."""
     judged = _judge(documents, shingle_words, percent)
-    others = judged.where(~F.col("kept")).groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.max("again").alias("_again")).checkpoint()
-    same = (F.col("doc_id") == F.col("_id")) & (_text_key() == F.col("_key"))
-    single = documents.join(others, same, "left_anti")
-    repeated = others.where("_again")
+    others = judged.where(~F.col("kept")).groupBy("doc_id", "text_key").agg(F.max("again").alias("again")).checkpoint()
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), _text_key().alias("text_key"))  # whatever their columns are called
+    single = rows.join(others, ["doc_id", "text_key"], "left_anti").select("row.*")
+    repeated = others.where("again")
     if repeated.isEmpty():
         return single
-    return single.unionByName(documents.join(repeated, same).dropDuplicates(["_id", "_key"]).select(*documents.columns))
+    return single.unionByName(rows.join(repeated, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"]).select("row.*"))

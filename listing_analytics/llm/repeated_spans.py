@@ -259,11 +259,11 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
 def _cut(documents: DataFrame, length: int, make, schema) -> DataFrame:
     """Join every row with its spans and apply ``make`` to the batches; the spans are the last column."""
-    keyed = documents.withColumn("_key", F.xxhash64("doc_id", "text"))
-    spans = repeated_spans(documents, length).select(F.col("doc_id").alias("_id"), F.col("key").alias("_span_key"), F.col("spans").alias("_spans"))
-    joined = keyed.join(spans, (F.col("_key") == F.col("_span_key")) & (F.col("doc_id") == F.col("_id")), "left")
-    starts, ends = (F.coalesce(F.col(f"_spans.{c}"), F.array().cast("array<long>")).alias(f"_{c}s") for c in ("start", "end"))
-    return joined.select(*documents.columns, starts, ends).mapInArrow(make, schema)
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("doc_id", "text").alias("key"))
+    joined = rows.join(repeated_spans(documents, length), ["doc_id", "key"], "left")
+    longest = max(documents.columns, key=len)  # so that no column of the documents has the name of one of these
+    starts, ends = (F.coalesce(F.col(f"spans.{c}"), F.array().cast("array<long>")).alias(f"{longest}_{c}") for c in ("start", "end"))
+    return joined.select("row.*", starts, ends).mapInArrow(make, schema)
 
 
 def _kept(text: bytes, starts: list[int], ends: list[int]) -> tuple[list[bytes], int]:

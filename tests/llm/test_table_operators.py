@@ -63,6 +63,18 @@ def test_rows_that_repeat_an_id_keep_their_text(spark):
     assert sorted((r.doc_id, r.text or "") for r in left) == [(1, one), (2, two), (3, three), (5, "")]
 
 
+def test_stages_keep_columns_of_any_name(spark):
+    names = ["row", "key", "_key", "_id", "text_key", "spans", "again", "votes", "doc_id_start", "label", "a b"]
+    text = " ".join(f"w{i}" for i in range(90))
+    rows = [(i, t, *[f"{n}{i}" for n in names]) for i, t in enumerate([text, text + " more", text[50:300] + " x", None, ""])]
+    documents = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    kept = near_duplicates.keep_one_of_each(documents)
+    assert kept.columns == documents.columns and sorted(r.doc_id for r in kept.collect()) == [0, 2, 3, 4]
+    cut = repeated_spans.remove_repeated(documents)
+    assert cut.columns == documents.columns
+    assert sorted(tuple(r)[2:] for r in cut.collect()) == sorted(r[2:] for r in rows)
+
+
 @pytest.mark.parametrize("shard", [1 << 20, 2_000])
 def test_repeated_passages_equal_brute_force(spark, monkeypatch, shard):
     monkeypatch.setattr(repeated_spans, "SHARD", shard)
