@@ -1,21 +1,22 @@
-"""Exact top-k search by inner product through metric trees.
+"""Exact top-k search by inner product through M-trees.
 
 Inner products become distances: each vector gets one more component, which gives
 all of them the same length, and then the nearest vectors to a query are those with
 the largest inner product. The vectors are dealt by a hash of their id over shards
-of about ``SHARD`` rows, whatever their values, so copies of one vector spread evenly.
-Each shard builds an M-tree: pages of vectors around a pivot, with the page's
-covering radius and each vector's distance to its pivot.
-
-Blocks of queries pass through each shard. Every query visits pages best first, by
-the smallest distance that the radius allows, and stops when no page can beat its
-k-th best. Inside a page, the stored distance to the pivot and the triangle
-inequality rule vectors out before anything is computed. Scores are integers, so
-results are exact, with ties to the smaller id; bounds have a margin for rounding.
-
-Vectors that are null, empty, or hold a null or non-finite component take no part.
-Shorter vectors count as padded with zeros. An id that occurs more than once
-counts once, with its smallest vector.
+of up to ``SHARD`` rows, whatever their values, so copies of one vector spread evenly.
+Each shard builds an M-tree: pages of vectors in leaf nodes, and inner nodes over
+``FANOUT`` leaves. Every node has a pivot, a covering radius and its distance to the
+pivot of its parent, as has every vector.
+
+Blocks of queries pass through each shard. Every query visits inner nodes best first, by
+the smallest distance that the radius allows, and stops when none can beat its k-th best.
+Stored distances to the parent's pivot and the triangle inequality rule out leaves, and then
+vectors, before their own distance is computed. Scores are integers, so results are exact,
+with ties to the smaller id; bounds have a margin for rounding.
+
+Vectors that are null or hold a null or non-finite component take no part. Shorter and
+empty vectors count as padded with zeros. An id that occurs more than once counts once,
+with its smallest vector. An empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SHARD = 8_192
+SHARD = 65_536
+LEAST_SHARD = 8_192  # rows that are worth a task of their own
 PAGE = 128
+FANOUT = 16
 QUERIES = 512  # queries searched together
 
 
@@ -36,14 +39,31 @@ def usable(vectors: DataFrame, vector: str = "embedding", scale: int = 64) -> Da
     """``vec_id`` and ``v``: each usable vector's components as ``floor(scale * x)``."""
     finite = F.forall(vector, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
     whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("long"))
-    good = F.col("vec_id").isNotNull() & F.col(vector).isNotNull() & (F.size(vector) > 0) & finite
+    good = F.col("vec_id").isNotNull() & F.col(vector).isNotNull() & finite
     return vectors.where(good).select("vec_id", whole.alias("v")).groupBy("vec_id").agg(F.min("v").alias("v"))
 
 
+def _distances(queries: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Distance of each query (rows) to each pivot (columns)."""
+    squares = (queries ** 2).sum(axis=1)[:, None] + (pivots ** 2).sum(axis=1) - 2 * queries @ pivots.T
+    return np.sqrt(np.maximum(squares, 0))
+
+
+class _Nodes:
+    """Nodes of one level: node ``i`` covers ``first[i]`` to ``first[i + 1]`` of what lies below."""
+
+    def __init__(self, first: np.ndarray, points: np.ndarray, first_point: np.ndarray):
+        self.first = first
+        self.pivots = np.stack([points[a:b].mean(axis=0) for a, b in zip(first_point[:-1], first_point[1:])])
+        apart = np.sqrt(((points - np.repeat(self.pivots, np.diff(first_point), axis=0)) ** 2).sum(axis=1))
+        self.radius = np.maximum.reduceat(apart, first_point[:-1])
+        self.apart = apart  # of each point to the pivot of its node
+
+
 class MetricTree:
-    """Pages of vectors around pivots. ``ids`` and ``vectors`` are ordered by page."""
+    """An M-tree of two levels. ``ids`` and ``vectors`` are ordered by leaf, and leaves by inner node."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, page: int = PAGE):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, page: int = PAGE, fanout: int = FANOUT):
         n = len(ids)
         length = (vectors.astype(float) ** 2).sum(axis=1)
         self.square = length.max()  # the squared length that all vectors get
@@ -51,10 +71,12 @@ class MetricTree:
         order, sizes = self._split(points, page)
         self.ids, self.vectors = ids[order], vectors[order]
         points = points[order]
-        self.first = np.concatenate([[0], np.cumsum(sizes)])
-        self.pivots = np.stack([points[a:b].mean(axis=0) for a, b in zip(self.first[:-1], self.first[1:])])
-        self.to_pivot = np.sqrt(((points - np.repeat(self.pivots, sizes, axis=0)) ** 2).sum(axis=1))
-        self.radius = np.maximum.reduceat(self.to_pivot, self.first[:-1])
+        first = np.concatenate([[0], np.cumsum(sizes)])
+        self.leaves = _Nodes(first, points, first)
+        groups = np.append(np.arange(0, len(sizes), fanout), len(sizes))  # neighbouring leaves come from one half of a split
+        self.inner = _Nodes(groups, points, first[groups])
+        parent = np.repeat(np.arange(len(groups) - 1), np.diff(groups))
+        self.to_parent = np.sqrt(((self.leaves.pivots - self.inner.pivots[parent]) ** 2).sum(axis=1))
         self.margin = 1e-7 * (1 + np.sqrt(self.square)) * np.sqrt(n and vectors.shape[1])
 
     @staticmethod
@@ -80,42 +102,59 @@ class MetricTree:
         q = np.column_stack([queries.astype(float), np.zeros(n)])
         squared = (q ** 2).sum(axis=1)
         margin = self.margin + 1e-7 * np.sqrt(squared)
-        to_pivot = np.sqrt(np.maximum(squared[:, None] + (self.pivots ** 2).sum(axis=1) - 2 * q @ self.pivots.T, 0))
-        bound = np.maximum(to_pivot - self.radius, 0)
-        order = np.argsort(bound, axis=1)
         exact = np.abs(queries).max(initial=0) * np.abs(self.vectors).max(initial=0) * queries.shape[1] < 2 ** 53
         best = np.full((n, k), np.iinfo(np.int64).min)
         best_ids = np.full((n, k), -1)
         reach = np.full(n, np.inf)  # distance of the k-th best so far
+
+        def visit_leaf(leaf: int, rows: np.ndarray, to_pivot: np.ndarray) -> None:
+            """Score a leaf's vectors with the queries in ``rows``, unless their distances to its pivot rule them out."""
+            members = np.arange(self.leaves.first[leaf], self.leaves.first[leaf + 1])
+            apart = np.abs(to_pivot[:, None] - self.leaves.apart[members])
+            members = members[(apart <= (reach + margin)[rows][:, None]).any(axis=0)]
+            if not len(members):
+                return
+            v = self.vectors[members]
+            score = (queries[rows].astype(float) @ v.T.astype(float)).astype(np.int64) if exact else queries[rows] @ v.T
+            ids = np.broadcast_to(self.ids[members], score.shape)
+            better = (score >= best[rows, -1][:, None]) & (ids != query_ids[rows][:, None])
+            hit = better.any(axis=1)
+            rows = rows[hit]
+            all_scores = np.concatenate([best[rows], np.where(better[hit], score[hit], np.iinfo(np.int64).min)], axis=1)
+            all_ids = np.concatenate([best_ids[rows], np.where(better[hit], ids[hit], -1)], axis=1)
+            top = np.lexsort((all_ids, ~all_scores), axis=1)[:, :k]
+            best[rows] = np.take_along_axis(all_scores, top, axis=1)
+            best_ids[rows] = np.take_along_axis(all_ids, top, axis=1)
+            full = rows[best[rows, -1] > np.iinfo(np.int64).min]
+            reach[full] = np.sqrt(np.maximum(squared[full] + self.square - 2.0 * best[full, -1], 0))
+
+        def visit_inner(node: int, rows: np.ndarray) -> None:
+            """Visit those leaves of a node that its queries can still gain from, nearest first."""
+            leaves = np.arange(self.inner.first[node], self.inner.first[node + 1])
+            far = np.abs(to_inner[rows, node][:, None] - self.to_parent[leaves]) - self.leaves.radius[leaves]
+            leaves = leaves[(far <= (reach + margin)[rows][:, None]).any(axis=0)]
+            if not len(leaves):
+                return
+            to_leaf = _distances(q[rows], self.leaves.pivots[leaves])
+            bound = to_leaf - self.leaves.radius[leaves]
+            for i in np.argsort(bound.min(axis=0)).tolist():
+                near = bound[:, i] <= (reach + margin)[rows]
+                if near.any():
+                    visit_leaf(leaves[i], rows[near], to_leaf[near, i])
+
+        to_inner = _distances(q, self.inner.pivots)
+        bound = np.maximum(to_inner - self.inner.radius, 0)
+        order = np.argsort(bound, axis=1)
         active = np.arange(n)
-        for step in range(len(self.pivots)):
-            page_of = order[active, step]
-            going = bound[active, page_of] <= reach[active] + margin[active]
-            active, page_of = active[going], page_of[going]
+        for step in range(len(self.inner.pivots)):
+            node_of = order[active, step]
+            going = bound[active, node_of] <= reach[active] + margin[active]
+            active, node_of = active[going], node_of[going]
             if not len(active):
                 break
-            by_page = np.argsort(page_of, kind="stable")
-            cuts = np.flatnonzero(np.diff(page_of[by_page])) + 1
-            for some in np.split(by_page, cuts):
-                page, rows = page_of[some[0]], active[some]
-                members = np.arange(self.first[page], self.first[page + 1])
-                apart = np.abs(to_pivot[rows, page][:, None] - self.to_pivot[members])
-                members = members[(apart <= (reach + margin)[rows][:, None]).any(axis=0)]
-                if not len(members):
-                    continue
-                v = self.vectors[members]
-                score = (queries[rows].astype(float) @ v.T.astype(float)).astype(np.int64) if exact else queries[rows] @ v.T
-                ids = np.broadcast_to(self.ids[members], score.shape)
-                better = (score >= best[rows, -1][:, None]) & (ids != query_ids[rows][:, None])
-                hit = better.any(axis=1)
-                rows = rows[hit]
-                all_scores = np.concatenate([best[rows], np.where(better[hit], score[hit], np.iinfo(np.int64).min)], axis=1)
-                all_ids = np.concatenate([best_ids[rows], np.where(better[hit], ids[hit], -1)], axis=1)
-                top = np.lexsort((all_ids, ~all_scores), axis=1)[:, :k]
-                best[rows] = np.take_along_axis(all_scores, top, axis=1)
-                best_ids[rows] = np.take_along_axis(all_ids, top, axis=1)
-                full = rows[best[rows, -1] > np.iinfo(np.int64).min]
-                reach[full] = np.sqrt(np.maximum(squared[full] + self.square - 2.0 * best[full, -1], 0))
+            by_node = np.argsort(node_of, kind="stable")
+            for some in np.split(by_node, np.flatnonzero(np.diff(node_of[by_node])) + 1):
+                visit_inner(node_of[some[0]], active[some])
         return best_ids, best
 
 
@@ -133,7 +172,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
     """
     size = vectors.agg(F.count("*"), F.max(F.size("v"))).first()
-    shards, width = max(1, -(-size[0] // SHARD)), size[1] or 1
+    tasks = min(-(-size[0] // LEAST_SHARD), vectors.sparkSession.sparkContext.defaultParallelism)
+    shards, width = max(1, -(-size[0] // SHARD), tasks), size[1] or 1
     shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards))
     candidates = vectors.select(shard.alias("shard"), F.lit(0).alias("asks"), "vec_id", "v")
     queries = vectors.where(is_query).select(F.explode(F.expr(f"sequence(0L, {shards - 1}L)")).alias("shard"), F.lit(1).alias("asks"), "vec_id", "v")

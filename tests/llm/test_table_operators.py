@@ -102,7 +102,8 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch, shard):
 def test_vector_search_equals_brute_force(spark):
     rnd = np.random.default_rng(2)
     vectors = rnd.normal(size=(300, 8)).round(1).tolist() + [[0.5] * 8] * 50  # many ties
-    rows = [(i, v) for i, v in enumerate(vectors)] + [(900, None), (920, [float("nan")] * 8), (940, [None] * 8), (960, [])]
+    rows = [(i, v) for i, v in enumerate(vectors[:349])] + [(900, None), (920, [float("nan")] * 8), (940, [None] * 8), (349, [])]
+    vectors[349] = [0.0] * 8
     got = metric_tree.top_k(metric_tree.usable(spark.createDataFrame(rows, "vec_id long, embedding array<double>")), F.col("vec_id") % 20 == 0).collect()
     whole = np.floor(64 * np.array(vectors)).astype(int)
     expected = set()
@@ -113,6 +114,22 @@ def test_vector_search_equals_brute_force(spark):
     assert {tuple(r) for r in got} == expected and len(got) == len(expected)
 
 
+@pytest.mark.parametrize("spread", [0.1, 3.0])
+def test_metric_tree_skips_nodes_and_misses_nothing(spread):
+    rnd = np.random.default_rng(4)
+    vectors = (rnd.normal(size=(40, 6))[rnd.integers(0, 40, 5_000)] * 200 + spread * 60 * rnd.normal(size=(5_000, 6))).astype(np.int64)
+    ids = rnd.permutation(5_000)
+    tree = metric_tree.MetricTree(ids, vectors, page=32, fanout=8)
+    scored = []
+    tree.vectors = tree.vectors.view(type("Counted", (np.ndarray,), {"__getitem__": lambda v, at: scored.append(len(at)) or np.asarray(v)[at]}))
+    found, scores = tree.search(ids[:60], vectors[:60], 5)
+    every = vectors[:60] @ vectors.T
+    for i in range(60):
+        best = [j for j in np.lexsort((ids, -every[i])) if j != i][:5]
+        assert found[i].tolist() == ids[best].tolist() and scores[i].tolist() == every[i, best].tolist()
+    assert len(tree.inner.pivots) > 10 and (spread > 1 or sum(scored) < 60 * 5_000 / 4)
+
+
 def test_url_rules(spark):
     urls = {"http://A.example.com/en/x?q": ("a.example.com", "/en/x", "example.com/en/", "block"), "https://www.example.com/en/": ("www.example.com", "/en/", "www.example.com/en/", "allow"),
             "http://x.com": ("x.com", "", None, "allow"), "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"), "ftp://b.net/fr/#é": ("b.net", "/fr/", "net/fr/", "block"),
