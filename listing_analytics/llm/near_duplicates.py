@@ -199,7 +199,10 @@ def _judge(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     sketched = per_document(documents, _sketches(shingle_words), "n_shingles long, set_key long, bands array<long>", ("doc_id", "text_key"))
     sketched = sketched.withColumn("row", F.monotonically_increasing_id()).checkpoint()
 
-    banded = sketched.select("doc_id", "set_key", "n_shingles", F.explode("bands").alias("band"))
+    # Copies share one row from here on, however many there are.
+    sets = (sketched.where(F.col("set_key").isNotNull()).groupBy("set_key")
+            .agg(F.min(F.struct("doc_id", "text_key", "row")).alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")).checkpoint())
+    banded = sets.select("first.doc_id", "set_key", "n_shingles", F.explode("bands").alias("band"))
     buckets = (banded.groupBy("band").agg(F.min("doc_id").alias("leader"), F.min("set_key").alias("low"), F.max("set_key").alias("high"))
                .where(F.col("low") != F.col("high")).select("band", "leader"))
     members = banded.join(buckets, "band").groupBy("leader", "set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")).checkpoint()
@@ -213,8 +216,8 @@ def _judge(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     node = "struct<doc_id: long, set_key: long>"
     groups = connected_components(compared.mapInArrow(_links(percent), f"a {node}, b {node}"))
 
-    first = sketched.where(F.col("set_key").isNotNull()).groupBy("set_key").agg(F.min(F.struct("doc_id", "text_key", "row")).alias("first"))
-    of_set = first.join(groups.select(F.col("node.set_key").alias("set_key"), "label"), "set_key", "left")
+    of_set = sets.select("set_key", "first").join(groups.select(F.col("node.set_key").alias("set_key"), "label"), "set_key", "left")
+    of_set = of_set.checkpoint()  # read back, so that the join below can split the documents of a set with very many copies
     leads = F.coalesce(F.col("label.set_key") == F.col("set_key"), F.lit(True))
     kept = F.col("set_key").isNull() | (leads & (F.col("row") == F.col("first.row")))
     again = ~kept & leads & (F.col("doc_id") == F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
