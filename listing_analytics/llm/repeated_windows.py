@@ -38,7 +38,7 @@ from listing_analytics.session import checkpoint_dir, new_run_id
 
 WINDOW = 50
 GRAM = 8
-CROWDED = 1_500     # different strings that one bucket takes, about BUCKET bytes of them
+CROWDED = 4_096     # different strings that one bucket takes, some 2 MB
 BUCKET = 1 << 20    # bytes of strings sorted together
 _PLACE = np.uint64(0x7FFFFFFF)
 
