@@ -448,10 +448,12 @@ class RoutedLog:
 
     ``commands`` has every command with its group ``_g``, or with the ``outcome`` of those decided
     without one. ``rows`` has what the fold needs: commands, and the snapshot rows they can touch.
+    ``merged`` lists the listings (``node``) that form a group (``label``) with others, if there are any.
     """
 
     commands: DataFrame
     rows: DataFrame
+    merged: DataFrame | None = None
 
 
 def route_commands(property_df: DataFrame, offer: DataFrame, property_type: DataFrame, partner: DataFrame,
@@ -527,7 +529,7 @@ def route_commands(property_df: DataFrame, offer: DataFrame, property_type: Data
     rows = (wide(grouped_cmds.drop("state", "status", "invoice_id", "create_date", "write_date", "id"), "cmd")
             .unionByName(wide(props_in.withColumn("property_id", F.col("id")), "property"))
             .unionByName(wide(offers_in, "offer")))
-    return RoutedLog(cmds, rows)
+    return RoutedLog(cmds, rows, labels)
 
 
 def fold(rows: DataFrame, **how) -> DataFrame:
@@ -613,14 +615,18 @@ class ReplayedLog(Batch):
 
 
 def apply_command_log(property_df: DataFrame, offer: DataFrame, property_type: DataFrame, partner: DataFrame,
-                      invoice: DataFrame, invoice_line: DataFrame, user_action: DataFrame) -> ReplayedLog:
+                      invoice: DataFrame, invoice_line: DataFrame, user_action: DataFrame,
+                      split_above: int | None = None) -> ReplayedLog:
     """Apply the whole log in seq order; one outcome per distinct seq plus new snapshots.
 
     ``price_history`` has a row per applied command: the listing it concerned and that listing's
     asking and selling price directly after it, NULL when unset or when the listing is gone.
+    The log of a listing with more than ``split_above`` commands is spread over many tasks.
     """
+    from listing_analytics.operators import split_replay  # it builds on this module
+
     log = route_commands(property_df, offer, property_type, partner, user_action)
-    cmds, folded = log.commands, fold(log.rows)
+    cmds, folded = log.commands, split_replay.fold_log(log, split_replay.SPLIT_ABOVE if split_above is None else split_above)
     outcomes = (cmds.where(F.col("_g").isNull()).select("seq", "outcome")
                 .unionByName(folded.where(F.col("_kind") == "outcome").select("seq", "outcome")))
     outcomes = outcomes.join(cmds.select("seq", "action"), "seq").select("seq", "action", "outcome")
