@@ -114,3 +114,21 @@ def running_totals(df: DataFrame, order: list[Column], names: list[str]) -> Data
     out = indexed.withColumns({n: F.sum(n).over(within) for n in names}).join(F.broadcast(offsets), "_part")
     return out.select(*[(F.coalesce(n, zero[n]) + F.coalesce(f"_before_{n}", zero[n])).alias(n) if n in names else n
                         for n in df.columns])
+
+
+def exact_medians(df: DataFrame, keys: list[str], value: str, weight: str) -> DataFrame:
+    """The exact ``median`` of ``value`` for each group of ``keys``; each row counts ``weight`` times.
+
+    With an even number it is the mean of the middle two. Rows are sorted in range partitions and
+    counted through, so a group's values needn't fit in one task.
+    """
+    counted = running_totals(df.select(*keys, value, weight, F.col(weight).alias("_upto")), [F.col(k) for k in (*keys, value)], ["_upto"]).checkpoint()
+    groups = counted.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(F.max("_upto").alias("_end"), F.sum(weight).alias("_size"))
+    rows = counted.join(groups, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys])
+    upto = F.col("_upto") - F.col("_end") + F.col("_size")
+
+    def holds(place):
+        return (upto >= place) & (upto - F.col(weight) < place)
+
+    low, high = F.floor((F.col("_size") + 1) / 2), F.floor(F.col("_size") / 2) + 1
+    return rows.groupBy(*keys).agg(((F.max(F.when(holds(low), F.col(value))) + F.max(F.when(holds(high), F.col(value)))) / 2).alias("median"))

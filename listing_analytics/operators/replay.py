@@ -637,6 +637,26 @@ def apply_command_log(property_df: DataFrame, offer: DataFrame, property_type: D
                        history.select("seq", "ts", "action", "property_id", "expected_price", "selling_price"))
 
 
+def busiest_user(user_action: DataFrame) -> int | None:
+    """The user with the most commands, the smallest id among equals."""
+    counts = user_action.where("actor_partner_id is not null").groupBy("actor_partner_id").agg(F.count_distinct("seq").alias("n"))
+    top = counts.orderBy(F.desc("n"), "actor_partner_id").first()
+    return top["actor_partner_id"] if top else None
+
+
+def withdraw_user_commands(tables: dict[str, DataFrame], user_action: DataFrame, actor: int | None) -> Batch:
+    """The tables as if the user ``actor`` had never issued a command, and the other users' commands that now end differently."""
+    def replayed(log: DataFrame) -> ReplayedLog:
+        return apply_command_log(*[tables[t] for t in ("property", "offer", "property_type", "partner", "invoice", "invoice_line")], log)
+
+    others = user_action.where(~F.col("actor_partner_id").eqNullSafe(F.lit(actor).cast("long")))
+    before, after = replayed(user_action), replayed(others)
+    changed = (after.outcomes.withColumnRenamed("outcome", "outcome_after")
+               .join(before.outcomes.select("seq", F.col("outcome").alias("outcome_before")), "seq").where("outcome_before != outcome_after")
+               .join(distinct_commands(others).select("seq", "actor_partner_id"), "seq"))
+    return Batch(changed.select("seq", "action", "actor_partner_id", "outcome_before", "outcome_after"), after.tables)
+
+
 def listing_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Listings that differ between two listing tables, with their new values.
 

@@ -84,7 +84,8 @@ def read_latest(spark: SparkSession, root: str, name: str) -> dict[str, DataFram
     return read_commit(spark, root, name, c) if c else None
 
 
-def publish(spark: SparkSession, root: str, name: str, version: str, tables: dict[str, DataFrame]) -> dict:
+def publish(spark: SparkSession, root: str, name: str, version: str, tables: dict[str, DataFrame],
+            folders: dict[str, str] | None = None) -> dict:
     """Write ``tables`` as version ``version`` of ``name`` and commit them together.
 
     Every table is written (each write is one Spark job with its own commit
@@ -92,6 +93,7 @@ def publish(spark: SparkSession, root: str, name: str, version: str, tables: dic
     created; readers only follow markers. Returns the commit record. An
     already committed version is left as it is, and if another writer commits
     the version while this one still writes, the other's record is returned.
+    ``folders`` names for some tables the column whose values get a folder each.
     """
     if "@" in version or "/" in version:
         raise ValueError(f"version {version!r} may not contain '@' or '/'")
@@ -101,7 +103,8 @@ def publish(spark: SparkSession, root: str, name: str, version: str, tables: dic
     attempt = new_run_id()
     base = f"{root}/{name}/v={version}/attempt={attempt}"
     for table, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{base}/{table}")
+        by = [folders[table]] if folders and table in folders else []
+        df.write.mode("errorifexists").partitionBy(*by).parquet(f"{base}/{table}")
     fs, marker = _fs(spark, f"{root}/{name}/{COMMITS}/v={version}@{attempt}")
     fs.create(marker, False).close()
     return find_commit(spark, root, name, version)

@@ -14,7 +14,7 @@ from listing_analytics.operators import dashboard as dash
 from listing_analytics.operators import (estimates, listing_types, lists, market, models, name_index, replay, report,
                                          reporting, validation, workflow)
 from listing_analytics.sources.commands import distinct_commands
-from listing_analytics.plans import jobs, listing_store, publish
+from listing_analytics.plans import archive, jobs, listing_store, publish
 from listing_analytics.session import new_run_id, shared_root
 from listing_analytics.streaming import jobs as streams
 from listing_analytics.streaming import report_log
@@ -152,6 +152,18 @@ def monthly_inventory(spark: SparkSession, path: str) -> DataFrame:
     return market.monthly_inventory(_t(spark, path, "property"))
 
 
+def time_to_sell_curve(spark: SparkSession, path: str) -> DataFrame:
+    return market.time_to_sell_curve(_t(spark, path, "property"))
+
+
+def price_trend(spark: SparkSession, path: str) -> DataFrame:
+    return market.price_trend(_t(spark, path, "property"))
+
+
+def leads_for_refused_buyers(spark: SparkSession, path: str) -> DataFrame:
+    return market.leads_for_refused_buyers(*_t(spark, path, "offer", "property"))
+
+
 def comparable_sales(spark: SparkSession, path: str) -> DataFrame:
     return market.comparable_sales(_t(spark, path, "property"))
 
@@ -510,6 +522,19 @@ def published_merge_property_types(spark: SparkSession, path: str) -> DataFrame:
     return publish.read_commit(spark, root, "merge_property_types", commit)["merges"]
 
 
+def archive_closed_listings(spark: SparkSession, path: str) -> DataFrame:
+    """Move listings closed before the default cutoff into the archive of a new run."""
+    return archive.archive_closed_listings(spark, *_t(spark, path, "property", "offer"), _run_root(spark), "batch")
+
+
+def withdraw_user_commands(spark: SparkSession, path: str) -> DataFrame:
+    """Publish the tables without the busiest user's commands, and what changes for the other users."""
+    log, root = _t(spark, path, "user_action"), _run_root(spark)
+    batch = replay.withdraw_user_commands(_snapshot(spark, path), log, replay.busiest_user(log))
+    commit = publish.publish(spark, root, "withdrawn", "batch", {**batch.tables, "changed": batch.outcomes})
+    return publish.read_commit(spark, root, "withdrawn", commit)["changed"]
+
+
 def published_duplicate_properties(spark: SparkSession, path: str) -> DataFrame:
     prop = _t(spark, path, "property")
     return jobs.append_rows(spark, prop, workflow.duplicate_properties(prop), _run_root(spark),
