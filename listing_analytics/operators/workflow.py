@@ -417,7 +417,9 @@ def accept_offers(property_df: DataFrame, offer: DataFrame, user_action: DataFra
     cmds = _first_eligible(cmds, "property_id", ok)
     outcome = _reason((~permitted("accept_offer"), "not_authorized"), (missing, "missing_reference"),
                       (sold0 | (F.col("seq") > F.col("_winner")), "already_sold"), (floor, "price_below_floor"))
-    done = cmds.withColumn("outcome", outcome)
+    # Every table below is made from these few rows: judge the commands once.
+    done = cmds.select("seq", "ts", "offer_id", "property_id", "_offer_exists", "_partner0", "_price0", "listing_name",
+                       outcome.alias("outcome")).checkpoint()
     outcomes = done.select("seq", "offer_id", F.when(F.col("_offer_exists"), F.col("property_id"))
                            .alias("property_id"), "outcome")
     win = done.where(F.col("outcome") == "applied").select(
