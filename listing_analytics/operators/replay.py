@@ -69,6 +69,7 @@ _FOLD_FIELDS = [
     ("partner_ok", T.BooleanType()), ("type_ok", T.BooleanType()),
     ("outcome", T.StringType()), ("deleted", T.BooleanType()), ("accept_ts", T.TimestampNTZType()),
     ("accept_seq", T.LongType()), ("call", T.LongType()), ("undone", T.BooleanType()), ("expired_on", T.DateType()),
+    ("since", T.LongType()),
 ]
 FOLD_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in _FOLD_FIELDS])
 _ARROW_SCHEMA = pa.schema([
@@ -183,6 +184,12 @@ class _Group:
             else:
                 table[key] = row
 
+    def ended(self, seq: int | None) -> list[dict]:
+        """Offers that were pending, as they stood before they changed since the last call; ``seq`` changed them."""
+        rows = [{**o, "_kind": "ended", "seq": seq} for table, _, o in self.journal if table is self.offers and o and o["status"] is None]
+        self.journal.clear()
+        return rows
+
     def listing_of(self, c: dict) -> int | None:
         """The listing that a command names or creates, or that its offer belongs to now."""
         if c["action"] in OFFER_ACTIONS:
@@ -336,7 +343,7 @@ class _Group:
             return "missing_reference"
         for oid in [k for k, o in self.offers.items() if o["property_id"] == pid]:
             self.offers.drop(oid)
-        self.bulk.put(pid, {**self._bulk(pid), "deleted": True})
+        self.bulk.put(pid, {"seq": c["seq"], **self._bulk(pid), "deleted": True})  # the first deletion counts
         return "applied"
 
     def final_rows(self) -> list[dict]:
@@ -384,7 +391,7 @@ def _batch(rows: list[dict]) -> pa.RecordBatch:
                                        for f, c in zip(_ARROW_SCHEMA, columns)], schema=_ARROW_SCHEMA)
 
 
-def _fold_partition(calls: bool = False, clock: Clock | None = None, rejections_only: bool = False):
+def _fold_partition(calls: bool = False, clock: Clock | None = None, rejections_only: bool = False, versions: bool = False):
     """A function that folds every group of a partition as its rows stream past.
 
     Rows arrive sorted by group, then snapshot rows before commands, then call and
@@ -392,6 +399,7 @@ def _fold_partition(calls: bool = False, clock: Clock | None = None, rejections_
     applied one by one without holding the group's commands in memory. With ``calls``,
     what the commands of a call change in the group is taken back if one of them is
     rejected there or the call is marked as undone. ``rejections_only`` leaves out the final rows.
+    ``versions`` (not with ``calls``) adds each pending state of an offer that a command or the clock ended, as a row ``ended``.
     """
 
     def run(batches):
@@ -403,6 +411,8 @@ def _fold_partition(calls: bool = False, clock: Clock | None = None, rejections_
                 state.undo()
             if not rejections_only:
                 out.extend(_tagged(group, state.final_rows()))
+            if versions:
+                out.extend(_tagged(group, state.ended(None)))
 
         for batch in batches:
             for row in _rows(batch):
@@ -410,6 +420,8 @@ def _fold_partition(calls: bool = False, clock: Clock | None = None, rejections_
                     if state is not None:
                         end_group()
                     group, state, call, failed = row["_g"], _Group(clock), None, False
+                    if versions:
+                        state.begin()
                 if row["_kind"] != "cmd":
                     state.load(row)
                     continue
@@ -420,6 +432,8 @@ def _fold_partition(calls: bool = False, clock: Clock | None = None, rejections_
                     state.begin()
                 pid = state.listing_of(row)
                 outcome = state.apply(row)
+                if versions:
+                    out.extend(_tagged(group, state.ended(row["seq"])))
                 failed = failed or (calls and outcome != "applied")
                 if not rejections_only or outcome != "applied":
                     prices = state.props.get(pid, {})
@@ -555,7 +569,7 @@ def clock_of(commands: DataFrame, day: int | None = None) -> Clock:
     return Clock([(first, last.get(i, -1), found) for i, (first, found) in enumerate(starts)], max(last.values(), default=-1))
 
 
-def _expiry_of(clock: Clock) -> Column:
+def expiry_step(clock: Clock) -> Column:
     """The first step of the clock past an offer's deadline, as (seq, day), or NULL."""
     steps = F.array(*[F.struct(F.lit(seq).cast("long").alias("seq"), F.lit(day).alias("day")) for seq, _, day in clock.steps])
     return F.array_min(F.filter(steps, lambda step: step["day"] > F.unix_date("deadline")))
@@ -571,7 +585,7 @@ def offers_after(folded: DataFrame, offer: DataFrame, clock: Clock | None = None
     untouched = offer.join(touched.select("id"), "id", "left_anti").join(bulk, "property_id", "left")
     pending, expired = F.col("status").isNull(), F.lit(False)
     if clock:
-        untouched = untouched.withColumn("_step", F.when(pending, _expiry_of(clock)))
+        untouched = untouched.withColumn("_step", F.when(pending, expiry_step(clock)))
         expired = F.col("_step").isNotNull() & F.coalesce(F.col("_step.seq") <= F.col("_acc_seq"), F.lit(True))
     refused = pending & ~expired & F.col("_acc").isNotNull()
     new = {"status": F.when(refused, F.lit("refused")), "write_date": F.when(refused, F.col("_acc"))}

@@ -17,7 +17,7 @@ from listing_analytics.sources.commands import distinct_commands
 from listing_analytics.plans import archive, jobs, listing_store, publish
 from listing_analytics.session import new_run_id, shared_root
 from listing_analytics.streaming import jobs as streams
-from listing_analytics.streaming import report_log
+from listing_analytics.streaming import alerts, report_log
 from listing_analytics.sources.tables import read_table
 
 
@@ -593,3 +593,7 @@ def stream_offer_expiry(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_report_from_log(spark: SparkSession, path: str) -> DataFrame:
     return report_log.report_from_log(spark, path, _run_root(spark))
+
+
+def outbid_alerts(spark: SparkSession, path: str) -> DataFrame:
+    return alerts.outbid_alerts(spark, path, _run_root(spark))
