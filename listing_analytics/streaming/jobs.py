@@ -1,7 +1,7 @@
 """Structured Streaming jobs over listing, offer and command files.
 
-Each job reads Parquet files of one table as a stream (``pathGlobFilter``
-picks the table's files in a shared folder), processes micro-batches with
+Each job reads Parquet files of one table as a stream (a path glob picks
+the table's files in a shared folder), processes micro-batches with
 ``foreachBatch`` into keyed state tables (see ``streaming.state``) and keeps
 its progress in a checkpoint folder, so a restarted job resumes where it
 stopped and reaches the same tables as an uninterrupted run.
@@ -24,7 +24,7 @@ from listing_analytics.functions.dates import DEFAULT_AS_OF, DEFAULT_TZ
 from listing_analytics.operators import dashboard as dash
 from listing_analytics.operators import replay, report
 from listing_analytics.plans import publish as P
-from listing_analytics.sources.tables import read_table_files, table_files_pattern
+from listing_analytics.sources.tables import read_table_files, table_files
 from listing_analytics.sources.commands import distinct_commands
 from listing_analytics.streaming.state import (arrival_order, batch_version, is_done, keyed_changes, keyed_table, merge_latest,
                                                previous_tables, run_to_completion)
@@ -35,12 +35,12 @@ PROPERTY_COLS = [f.name for f in S.PROPERTY]
 def table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``table`` in ``folder`` with its schema.
 
-    The table's files are ``<table>.parquet`` or ``<table>-<part>.parquet``.
+    The table's files are ``<table>.parquet`` or ``<table>-<part>.parquet``, or lie in folders of these names.
     """
-    reader = spark.readStream.schema(S.TABLES[table]).option("pathGlobFilter", table_files_pattern(table))
+    reader = spark.readStream.schema(S.TABLES[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(table_files(folder, table))
 
 
 def _listing_versions(df: DataFrame, batch_id: int) -> DataFrame:

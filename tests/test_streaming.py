@@ -8,9 +8,10 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
+from listing_analytics import schema as S
 from listing_analytics.operators import dashboard, replay, report
 from listing_analytics.plans import queries
-from listing_analytics.sources.tables import read_table
+from listing_analytics.sources.tables import read_table, read_table_files
 from listing_analytics.streaming import jobs as streams
 from listing_analytics.streaming import report_log
 from tests.compare import rows_of_spark
@@ -114,6 +115,27 @@ def test_command_apply_refuses_commands_older_than_applied_ones(spark, sf_small,
         streams.command_apply(spark, live, root, files_per_batch=1)
 
 
+def test_streams_read_tables_stored_as_folders_of_files(spark, scratch):
+    snap = {**tables(spark), "user_action": commands(spark, [{"action": "accept_offer", "offer_id": 2}, {"action": "sell", "property_id": 9}])}
+    for name, rows in snap.items():
+        rows.repartition(2).write.parquet(f"{scratch}/in/{name}.parquet")
+    folder, root = f"{scratch}/in", f"{scratch}/out"
+    assert rows_of_spark(streams.dashboard_kpis(spark, folder, root)) == rows_of_spark(dashboard.dashboard_kpis(snap["property"]))
+    offers = {(r["property_type_id"], r["new_offers"]) for r in streams.daily_new_offers(spark, folder, root).collect()}
+    assert offers == {(1, 4), (2, 1), (None, 1)}
+    want = report.property_report(snap["property"], snap["offer"])
+    assert rows_of_spark(streams.report_update(spark, folder, root).select(*want.columns)) == rows_of_spark(want)
+    assert {(r["seq"], r["outcome"]) for r in streams.command_apply(spark, folder, root).collect()} == {(1, "applied"), (2, "missing_reference")}
+    assert {r["id"]: r["status"] for r in streams.offer_expiry(spark, folder, root).collect()}[2] == "accepted"
+    assert {r["id"]: r["best_offer"] for r in report_log.report_from_log(spark, folder, root).collect()}[1] == 120.0
+
+
+def test_a_table_without_files_has_no_rows(spark, scratch):
+    tables(spark)["offer"].write.parquet(f"{scratch}/offer.parquet")
+    assert read_table_files(spark, scratch, "offer").count() == 6
+    assert read_table_files(spark, scratch, "invoice").columns == S.INVOICE.names and read_table_files(spark, scratch, "invoice").isEmpty()
+
+
 def _expired_by_a_model(snap, cmds):
     """Every offer's final status, deadline and day of expiry, with all offers checked before each command."""
     model, expired, clock = Model(snap), {}, -10 ** 6
