@@ -81,6 +81,19 @@ def test_backfill_resumes_after_a_stop(spark, sf_small, scratch):
     assert rows_of_spark(resumed) == rows_of_spark(fresh)
 
 
+def test_backfill_writes_what_a_day_changes_and_keeps_every_snapshot(spark, sf_small, scratch):
+    offer = read_table(spark, sf_small, "offer").where("id % 3 = 0")
+    offer = offer.unionByName(offer.where("status is null").limit(3))  # made up: some rows come twice
+    jobs.expiry_backfill(spark, offer, scratch, dt.date(2026, 6, 1), dt.date(2026, 6, 5))
+    runs = P.commits(spark, scratch, "offer_expiry")
+    written = [sum(df.count() for df in P.read_commit(spark, scratch, "offer_expiry", c).values()) for c in runs]
+    assert len(runs) == 5 and sum(written) < 2.5 * offer.count()
+    want = offer
+    for day in range(1, 6):
+        want = workflow.expire_offers(want, dt.date(2026, 6, day), dt.datetime(2026, 6, day))
+        assert rows_of_spark(jobs.offer_snapshot(spark, scratch, dt.date(2026, 6, day))) == rows_of_spark(want)
+
+
 def test_ingest_counts_and_schema_check(spark, odd_dir, scratch):
     out = {r["table_name"]: r for r in jobs.ingest_snapshot(spark, odd_dir, scratch).collect()}
     assert set(out) == set(jobs.SNAPSHOT_TABLES)
