@@ -44,7 +44,7 @@ def apply_calls(tables: dict[str, DataFrame], user_action: DataFrame) -> Applied
     The commands of a call apply in seq order, each seeing the applied ones before it.
     """
     log = route_commands(tables["property"], tables["offer"], tables["property_type"], tables["partner"], user_action)
-    commands, rows = log.commands.checkpoint(), log.rows.drop("undone").checkpoint()
+    commands, rows = log.commands, log.rows.drop("undone").checkpoint()
     decided = commands.where(F.col("outcome").isNotNull()).select("call", "seq", "outcome")
     members = commands.where(F.col("_g").isNotNull()).select("call", "_g").distinct()
     failed = decided.select("call").distinct().checkpoint()

@@ -47,6 +47,7 @@ from listing_analytics import schema as S
 from listing_analytics.functions.components import connected_components
 from listing_analytics.functions.predicates import PRICE_FLOOR_SHARE
 from listing_analytics.operators.validation import authorize_commands
+from listing_analytics.functions.joins import join_known
 from listing_analytics.operators.workflow import (DEFAULT_BEDROOMS, DEFAULT_VALIDITY, OFFER_PATCH_FIELDS,
                                                   PROPERTY_PATCH_FIELDS, SALE_LINE_PREFIX, Batch)
 from listing_analytics.sources.commands import distinct_commands
@@ -482,7 +483,7 @@ def route_commands(property_df: DataFrame, offer: DataFrame, property_type: Data
         F.col("partner_id"))
     partners = partner.select(F.col("id").alias("_buyer"), F.lit(True).alias("partner_ok"))
     types = F.broadcast(property_type.select(F.col("id").alias("property_type_id"), F.lit(True).alias("type_ok")))
-    cmds = (cmds.withColumn("_buyer", buyer).join(partners, "_buyer", "left").drop("_buyer")
+    cmds = (join_known(cmds.withColumn("_buyer", buyer), partners, "_buyer").drop("_buyer")
             .join(types, "property_type_id", "left")
             .withColumn("partner_ok", F.coalesce("partner_ok", F.lit(False)))
             .withColumn("type_ok", F.coalesce("type_ok", F.lit(False))))
@@ -509,17 +510,17 @@ def route_commands(property_df: DataFrame, offer: DataFrame, property_type: Data
     route = (F.when(F.col("action").isin(list(OFFER_ACTIONS)), F.col("owner"))
              .when(F.col("action") == "create_property", F.col("new_property_id"))
              .when(F.col("action").isin(list(LISTING_ACTIONS)), F.col("property_id")))
-    cmds = cmds.join(first_owner.select(F.col("oid").alias("offer_id"), "owner"), "offer_id", "left")
+    cmds = join_known(cmds, first_owner.select(F.col("oid").alias("offer_id"), "owner"), "offer_id")
     cmds = cmds.withColumn("_key", F.when(ok, route))
     if labels is None:
         cmds = cmds.withColumn("_g", F.col("_key"))
     else:
-        cmds = (cmds.join(labels.select(F.col("node").alias("_key"), "label"), "_key", "left")
+        cmds = (join_known(cmds, labels.select(F.col("node").alias("_key"), "label"), "_key")
                 .withColumn("_g", F.coalesce("label", "_key")))
     static = (F.when(~ok, F.col("reason"))
               .when(F.col("_g").isNull() & (F.col("action") == "create_property"), F.lit("invalid_field"))
               .when(F.col("_g").isNull(), F.lit("missing_reference")))
-    cmds = cmds.withColumn("outcome", static)
+    cmds = cmds.withColumn("outcome", static).checkpoint()
 
     grouped_cmds = cmds.where(F.col("_g").isNotNull())
     keys = grouped_cmds.select("_key", "_g").distinct()

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from listing_analytics.operators import replay, workflow
+from listing_analytics.operators import replay, split_replay, workflow
 from listing_analytics.plans import jobs
 from listing_analytics.sources.tables import read_table
 from tests import fixture
+from tests.fixture import commands, tables
 from tests.compare import rows_of_spark
 
 NAMES = ("property", "offer", "property_type", "partner", "invoice", "invoice_line", "user_action")
@@ -79,3 +82,24 @@ def test_deadlines_beyond_the_year_9999(spark):
     changed = workflow.update_offers(direct.tables["offer"], snap["partner"], cmds.where("action = 'update_offer'"))
     columns = ["id", F.unix_date("deadline").alias("day"), "validity", "status"]
     assert rows_of_spark(folded.tables["offer"].select(*columns)) == rows_of_spark(changed.tables["offer"].select(*columns))
+
+
+@pytest.fixture()
+def plain_shuffles(spark):
+    """Joins move both sides, and small partitions stay apart."""
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in old.items():
+        spark.conf.set(k, v)
+
+
+def test_commands_that_name_no_offer_spread_over_tasks(spark, plain_shuffles):
+    snap = tables(spark)
+    log = [{"action": "update_property", "property_id": i % 5 + 1, "set_fields": ["bedrooms"]} for i in range(400)] + [{"action": "refuse_offer", "offer_id": 1}]
+    routed = replay.route_commands(snap["property"], snap["offer"], snap["property_type"], snap["partner"], commands(spark, log)).commands
+    by_task = [r["count"] for r in routed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 401 and max(by_task) < 200
+    assert {r["_g"] for r in routed.where("offer_id = 1").collect()} == {1}
