@@ -35,7 +35,9 @@ import bisect
 import datetime as dt
 import re
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -45,9 +47,9 @@ from pyspark.sql import types as T
 
 from listing_analytics import schema as S
 from listing_analytics.functions.components import connected_components
+from listing_analytics.functions.joins import join_known
 from listing_analytics.functions.predicates import PRICE_FLOOR_SHARE
 from listing_analytics.operators.validation import authorize_commands
-from listing_analytics.functions.joins import join_known
 from listing_analytics.operators.workflow import (DEFAULT_BEDROOMS, DEFAULT_VALIDITY, OFFER_PATCH_FIELDS,
                                                   PROPERTY_PATCH_FIELDS, SALE_LINE_PREFIX, Batch)
 from listing_analytics.sources.commands import distinct_commands
@@ -162,7 +164,7 @@ class _Group:
             self.props[r["id"]] = {c: r[c] for c in PROPERTY_COLS}
             self.loaded_props.add(r["id"])
         else:
-            self.offers[r["id"]] = {**{c: r[c] for c in OFFER_COLS}, "expired_on": r["expired_on"], "since": -1}
+            self.offers[r["id"]] = {**{c: r[c] for c in OFFER_COLS}, **self._timed(expired_on=r["expired_on"], since=-1)}
             self.loaded_offers.add(r["id"])
 
     def apply(self, c: dict) -> str:
@@ -201,6 +203,10 @@ class _Group:
     def _bulk(self, pid: int) -> dict:
         return self.bulk.get(pid, {"accept_ts": None, "accept_seq": None, "deleted": False})
 
+    def _timed(self, **values) -> dict:
+        """Values that only a clock needs; without one, offers are kept smaller."""
+        return values if self.clock else {}
+
     @staticmethod
     def _fields(c) -> list[str]:
         return list(dict.fromkeys(c["set_fields"] or []))
@@ -232,7 +238,7 @@ class _Group:
             "partner_id": c["partner_id"] if c["partner_id"] is not None else c["actor_partner_id"],
             "price": c["price"], "status": None, "validity": validity,
             "deadline": _int32(_day(c["ts"]) + validity),
-            "create_date": c["ts"], "write_date": c["ts"], "expired_on": None, "since": c["seq"]})
+            "create_date": c["ts"], "write_date": c["ts"], **self._timed(expired_on=None, since=c["seq"])})
         return "applied"
 
     def update_offer(self, c) -> str:
@@ -256,7 +262,7 @@ class _Group:
             new["deadline"] = c["deadline"]
             if c["deadline"] is not None:
                 new["validity"] = _int32(c["deadline"] - day)
-        self.offers.put(o["id"], {**o, **new, "write_date": c["ts"], "since": c["seq"]})
+        self.offers.put(o["id"], {**o, **new, "write_date": c["ts"], **self._timed(since=c["seq"])})
         return "applied"
 
     def accept_offer(self, c) -> str:
@@ -347,20 +353,16 @@ class _Group:
         self.bulk.put(pid, {"seq": c["seq"], **self._bulk(pid), "deleted": True})  # the first deletion counts
         return "applied"
 
-    def final_rows(self) -> list[dict]:
+    def final_rows(self) -> Iterator[dict]:
         """Final state of every listing and offer the group loaded or created, plus bulk events."""
-        out = []
         for pid in self.loaded_props | set(self.props):
-            row = dict(self.props.get(pid) or {"id": pid})
-            row.update(_kind="property", deleted=pid not in self.props)
-            out.append(row)
-        for oid in self.loaded_offers | set(self.offers):
-            row = dict(self._offer(oid, self.clock.last_seq if self.clock else 0) or {"id": oid})
-            row.update(_kind="offer", deleted=oid not in self.offers)
-            out.append(row)
-        out += [{"_kind": "bulk", "property_id": pid, **b} for pid, b in self.bulk.items()]
-        out += [{"_kind": "invoice", "seq": seq, **inv} for seq, inv in self.invoices.items()]
-        return out
+            yield {**(self.props.get(pid) or {"id": pid}), "_kind": "property", "deleted": pid not in self.props}
+        for oid in chain(self.offers, self.loaded_offers.difference(self.offers)):
+            yield {**(self._offer(oid, self.clock.last_seq if self.clock else 0) or {"id": oid}), "_kind": "offer", "deleted": oid not in self.offers}
+        for pid, b in self.bulk.items():
+            yield {"_kind": "bulk", "property_id": pid, **b}
+        for seq, inv in self.invoices.items():
+            yield {"_kind": "invoice", "seq": seq, **inv}
 
 
 def _column_values(col: pa.Array) -> list:
@@ -407,11 +409,16 @@ def _fold_partition(calls: bool = False, clock: Clock | None = None, rejections_
         out: list[dict] = []
         group, state, call, failed = None, None, None, False
 
-        def end_group() -> None:
+        def end_group():
+            """Add the group's final rows; of a large group they leave in many batches."""
             if failed:
                 state.undo()
             if not rejections_only:
-                out.extend(_tagged(group, state.final_rows()))
+                for row in state.final_rows():
+                    out.append({**row, "_g": group})
+                    if len(out) >= 10_000:
+                        yield _batch(out)
+                        out.clear()
             if versions:
                 out.extend(_tagged(group, state.ended(None)))
 
@@ -419,7 +426,7 @@ def _fold_partition(calls: bool = False, clock: Clock | None = None, rejections_
             for row in _rows(batch):
                 if state is None or row["_g"] != group:
                     if state is not None:
-                        end_group()
+                        yield from end_group()
                     group, state, call, failed = row["_g"], _Group(clock), None, False
                     if versions:
                         state.begin()
@@ -444,7 +451,7 @@ def _fold_partition(calls: bool = False, clock: Clock | None = None, rejections_
                 yield _batch(out)
                 out.clear()
         if state is not None:
-            end_group()
+            yield from end_group()
         if out:
             yield _batch(out)
 

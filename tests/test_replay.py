@@ -103,3 +103,11 @@ def test_commands_that_name_no_offer_spread_over_tasks(spark, plain_shuffles):
     by_task = [r["count"] for r in routed.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(by_task) == 401 and max(by_task) < 200
     assert {r["_g"] for r in routed.where("offer_id = 1").collect()} == {1}
+
+
+def test_a_busy_listing_leaves_the_fold_in_small_batches():
+    given = {"_g": 1, "role": "manager", "partner_ok": True, "action": "create_offer", "property_id": 1, "partner_id": 1, "price": 1.0, "ts": dt.datetime(2024, 3, 15)}
+    rows = [{"_g": 1, "_kind": "property", "id": 1, "state": "new"}] + [{**given, "_kind": "cmd", "seq": i, "call": i, "new_offer_id": i} for i in range(25_000)]
+    batches = [replay._batch(rows[i:i + 5_000]) for i in range(0, len(rows), 5_000)]
+    sizes = [b.num_rows for b in replay._fold_partition(calls=True)(batches)]
+    assert sum(sizes) == 50_001 and max(sizes) <= 15_000
