@@ -667,15 +667,24 @@ def busiest_user(user_action: DataFrame) -> int | None:
 
 
 def withdraw_user_commands(tables: dict[str, DataFrame], user_action: DataFrame, actor: int | None) -> Batch:
-    """The tables as if the user ``actor`` had never issued a command, and the other users' commands that now end differently."""
-    def replayed(log: DataFrame) -> ReplayedLog:
-        return apply_command_log(*[tables[t] for t in ("property", "offer", "property_type", "partner", "invoice", "invoice_line")], log)
+    """The tables as if the user ``actor`` had never issued a command, and the other users' commands that now end differently.
 
-    others = user_action.where(~F.col("actor_partner_id").eqNullSafe(F.lit(actor).cast("long")))
-    before, after = replayed(user_action), replayed(others)
+    The log without the user is replayed whole. Of the log with the user, only groups that hold one of
+    the user's commands are: everywhere else, all commands end as they do without the user.
+    """
+    from listing_analytics.operators import split_replay  # it builds on this module
+
+    withdrawn = F.col("actor_partner_id").eqNullSafe(F.lit(actor).cast("long"))
+    others = user_action.where(~withdrawn)
+    after = apply_command_log(*[tables[t] for t in ("property", "offer", "property_type", "partner", "invoice", "invoice_line")], others)
+
+    log = route_commands(*[tables[t] for t in ("property", "offer", "property_type", "partner")], user_action)
+    touched = log.commands.where(withdrawn & F.col("_g").isNotNull()).select("_g").distinct().checkpoint()
+    commands, rows = (df.join(touched, "_g", "left_semi") for df in (log.commands, log.rows))
+    before = split_replay.fold_log(RoutedLog(commands, rows, log.merged)).where(F.col("_kind") == "outcome")
     changed = (after.outcomes.withColumnRenamed("outcome", "outcome_after")
-               .join(before.outcomes.select("seq", F.col("outcome").alias("outcome_before")), "seq").where("outcome_before != outcome_after")
-               .join(distinct_commands(others).select("seq", "actor_partner_id"), "seq"))
+               .join(before.select("seq", F.col("outcome").alias("outcome_before")), "seq").where("outcome_before != outcome_after")
+               .join(commands.select("seq", "actor_partner_id"), "seq"))
     return Batch(changed.select("seq", "action", "actor_partner_id", "outcome_before", "outcome_after"), after.tables)
 
 

@@ -111,3 +111,13 @@ def test_a_busy_listing_leaves_the_fold_in_small_batches():
     batches = [replay._batch(rows[i:i + 5_000]) for i in range(0, len(rows), 5_000)]
     sizes = [b.num_rows for b in replay._fold_partition(calls=True)(batches)]
     assert sum(sizes) == 50_001 and max(sizes) <= 15_000
+
+
+def test_withdrawal_replays_the_log_with_the_user_only_where_the_user_acted(spark, monkeypatch):
+    snap = tables(spark)
+    log = [{"action": "cancel", "property_id": 1, "actor_partner_id": 2}, {"action": "sell", "property_id": 1}, *[{"action": "sell", "property_id": 4}] * 5]
+    folded, fold_log = [], split_replay.fold_log
+    monkeypatch.setattr(split_replay, "fold_log", lambda log, *more: folded.append(log.rows.where("_kind = 'cmd'").count()) or fold_log(log, *more))
+    changed = replay.withdraw_user_commands(snap, commands(spark, log), 2).outcomes.collect()
+    assert [tuple(r) for r in changed] == [(2, "sell", 1, "canceled_cannot_sell", "applied")]
+    assert sorted(folded) == [2, 6]
