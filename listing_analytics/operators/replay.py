@@ -132,6 +132,22 @@ class Clock:
         return self.steps[now][2] if now < len(self.steps) and self.steps[now][1] == since else self.steps[now - 1][2]
 
 
+class _Offer:
+    """An offer's values, read by name as from a dict but in less space: a busy listing has millions of them."""
+
+    __slots__ = (*OFFER_COLS, "expired_on", "since")
+
+    def __init__(self, values: dict):
+        for name in self.__slots__:
+            setattr(self, name, values.get(name))
+
+    def __getitem__(self, name: str):
+        return getattr(self, name)
+
+    def keys(self) -> tuple[str, ...]:
+        return self.__slots__
+
+
 class _Table(dict):
     """Rows by key. Rows are replaced, never changed, so that a journal of replaced rows can bring them back."""
 
@@ -150,10 +166,15 @@ class _Table(dict):
 
 
 class _Group:
-    """Sequential state of one group of listings while its commands apply."""
+    """Sequential state of one group of listings while its commands apply.
 
-    def __init__(self, clock: Clock | None = None):
-        self.props, self.offers, self.bulk, self.invoices = _Table(), _Table(), _Table(), _Table()
+    An accepted sale refuses the listing's other pending offers. With ``late``, each is refused when
+    it is next looked at, so that a sale, or taking it back, doesn't go through all of them.
+    """
+
+    def __init__(self, clock: Clock | None = None, late: bool = False):
+        self.props, self.offers, self.bulk, self.invoices, self.sales = (_Table() for _ in range(5))
+        self.late = late
         self.loaded_props: set[int] = set()
         self.loaded_offers: set[int] = set()
         self.clock = clock
@@ -164,7 +185,7 @@ class _Group:
             self.props[r["id"]] = {c: r[c] for c in PROPERTY_COLS}
             self.loaded_props.add(r["id"])
         else:
-            self.offers[r["id"]] = {**{c: r[c] for c in OFFER_COLS}, **self._timed(expired_on=r["expired_on"], since=-1)}
+            self.offers[r["id"]] = _Offer({**r, "since": -1})
             self.loaded_offers.add(r["id"])
 
     def apply(self, c: dict) -> str:
@@ -176,8 +197,15 @@ class _Group:
     def begin(self) -> None:
         """Remember from now on what changes."""
         self.journal: list = []
-        for table in (self.props, self.offers, self.bulk, self.invoices):
-            table.journal = self.journal
+        self._write_to(self.journal)
+
+    def keep(self) -> None:
+        """Remember changes no longer."""
+        self._write_to(None)
+
+    def _write_to(self, journal: list | None) -> None:
+        for table in (self.props, self.offers, self.bulk, self.invoices, self.sales):
+            table.journal = journal
 
     def undo(self) -> None:
         """Take back every change since ``begin``."""
@@ -196,29 +224,33 @@ class _Group:
     def listing_of(self, c: dict) -> int | None:
         """The listing that a command names or creates, or that its offer belongs to now."""
         if c["action"] in OFFER_ACTIONS:
-            return self.offers.get(c["offer_id"], {}).get("property_id")
+            o = self.offers.get(c["offer_id"])
+            return None if o is None else o["property_id"]
         return c["new_property_id" if c["action"] == "create_property" else "property_id"]
 
     # -- helpers ------------------------------------------------------------
     def _bulk(self, pid: int) -> dict:
         return self.bulk.get(pid, {"accept_ts": None, "accept_seq": None, "deleted": False})
 
-    def _timed(self, **values) -> dict:
-        """Values that only a clock needs; without one, offers are kept smaller."""
-        return values if self.clock else {}
-
     @staticmethod
     def _fields(c) -> list[str]:
         return list(dict.fromkeys(c["set_fields"] or []))
 
     def _offer(self, oid: int | None, seq: int) -> dict | None:
-        """An offer as it stands before the command ``seq``: expired if the clock has passed its deadline."""
+        """An offer as it stands before the command ``seq``: expired if the clock has passed its deadline, refused if another was accepted."""
         o = self.offers.get(oid)
-        if o is not None and self.clock and o["status"] is None:
-            day = self.clock.expiry(o["deadline"], o["since"], seq)
+        if o is not None and o["status"] is None:
+            sale = self.sales.get(o["property_id"])
+            day = self.clock.expiry(o["deadline"], o["since"], sale["seq"] if sale else seq) if self.clock else None
             if day is not None:
-                o = {**o, "status": "expired", "expired_on": day}
-                self.offers.put(oid, o)
+                o = self.put_offer({**o, "status": "expired", "expired_on": day})
+            elif sale:
+                o = self.put_offer({**o, "status": "refused", "write_date": sale["ts"]})
+        return o
+
+    def put_offer(self, values: dict) -> _Offer:
+        o = _Offer(values)
+        self.offers.put(o["id"], o)
         return o
 
     # -- actions ------------------------------------------------------------
@@ -233,12 +265,12 @@ class _Group:
         if not c["partner_ok"]:
             return "missing_reference"
         validity = c["validity"] if c["validity"] is not None else DEFAULT_VALIDITY
-        self.offers.put(c["new_offer_id"], {
-            "id": c["new_offer_id"], "property_id": c["property_id"],
+        self.put_offer({
+            "id": c["new_offer_id"], "property_id": prop["id"],
             "partner_id": c["partner_id"] if c["partner_id"] is not None else c["actor_partner_id"],
             "price": c["price"], "status": None, "validity": validity,
             "deadline": _int32(_day(c["ts"]) + validity),
-            "create_date": c["ts"], "write_date": c["ts"], **self._timed(expired_on=None, since=c["seq"])})
+            "create_date": c["ts"], "write_date": c["ts"], "since": c["seq"] if self.clock else None})
         return "applied"
 
     def update_offer(self, c) -> str:
@@ -262,7 +294,7 @@ class _Group:
             new["deadline"] = c["deadline"]
             if c["deadline"] is not None:
                 new["validity"] = _int32(c["deadline"] - day)
-        self.offers.put(o["id"], {**o, **new, "write_date": c["ts"], **self._timed(since=c["seq"])})
+        self.put_offer({**o, **new, "write_date": c["ts"], "since": c["seq"] if self.clock else None})
         return "applied"
 
     def accept_offer(self, c) -> str:
@@ -275,12 +307,13 @@ class _Group:
         if _below_floor(o["price"], prop["expected_price"]):
             return "price_below_floor"
         ts, pid = c["ts"], prop["id"]
-        self.offers.put(o["id"], {**o, "status": "accepted", "write_date": ts})
+        self.put_offer({**o, "status": "accepted", "write_date": ts})
         self.props.put(pid, {**prop, "state": "sold", "selling_price": o["price"], "write_date": ts, "invoice_id": -o["id"]})
-        for oid in [k for k, other in self.offers.items() if other["property_id"] == pid and other["status"] is None]:
-            other = self._offer(oid, c["seq"])
-            if other["status"] is None:
-                self.offers.put(oid, {**other, "status": "refused", "write_date": ts})
+        self.sales.put(pid, {"seq": c["seq"], "ts": ts})
+        if not self.late:
+            for oid in [k for k, other in self.offers.items() if other["property_id"] == pid]:
+                self._offer(oid, c["seq"])
+            self.sales.drop(pid)
         b = self._bulk(pid)
         if b["accept_ts"] is None and not b["deleted"]:
             self.bulk.put(pid, {**b, "accept_ts": ts, "accept_seq": c["seq"]})
@@ -292,7 +325,7 @@ class _Group:
         o = self._offer(c["offer_id"], c["seq"])
         if o is None:
             return "missing_reference"
-        self.offers.put(o["id"], {**o, "status": "refused", "write_date": c["ts"]})
+        self.put_offer({**o, "status": "refused", "write_date": c["ts"]})
         return "applied"
 
     def delete_offer(self, c) -> str:
@@ -350,6 +383,7 @@ class _Group:
             return "missing_reference"
         for oid in [k for k, o in self.offers.items() if o["property_id"] == pid]:
             self.offers.drop(oid)
+        self.sales.drop(pid)
         self.bulk.put(pid, {"seq": c["seq"], **self._bulk(pid), "deleted": True})  # the first deletion counts
         return "applied"
 
@@ -413,6 +447,8 @@ def _fold_partition(calls: bool = False, clock: Clock | None = None, rejections_
             """Add the group's final rows; of a large group they leave in many batches."""
             if failed:
                 state.undo()
+            if not versions:
+                state.keep()
             if not rejections_only:
                 for row in state.final_rows():
                     out.append({**row, "_g": group})
@@ -427,7 +463,7 @@ def _fold_partition(calls: bool = False, clock: Clock | None = None, rejections_
                 if state is None or row["_g"] != group:
                     if state is not None:
                         yield from end_group()
-                    group, state, call, failed = row["_g"], _Group(clock), None, False
+                    group, state, call, failed = row["_g"], _Group(clock, late=not versions), None, False
                     if versions:
                         state.begin()
                 if row["_kind"] != "cmd":

@@ -110,8 +110,7 @@ def _fold_offers(batches):
         """The offer as it stands before the command ``seq``."""
         o = group.offers.get(row["oid"])
         if o is not None and o["status"] is None and row["accept_seq"] is not None and row["accept_seq"] < seq:
-            o = {**o, "status": "refused", "write_date": row["accept_ts"]}
-            group.offers.put(o["id"], o)
+            o = group.put_offer({**o, "status": "refused", "write_date": row["accept_ts"]})
         return o
 
     def finish() -> None:
@@ -137,12 +136,11 @@ def _fold_offers(batches):
             if row["action"] == "accept_offer":
                 outcome = outcome if o else "missing_reference"
                 if outcome == "applied" and row["seq"] == row["accept_seq"]:
-                    group.offers.put(o["id"], {**o, "status": "accepted", "write_date": row["ts"]})
+                    group.put_offer({**o, "status": "accepted", "write_date": row["ts"]})
             elif outcome is None:
                 outcome = group.apply(row)
-            o = o or {}
             out.append({"_g": key[0], "span": key[1], "_kind": "outcome", "seq": row["seq"], "outcome": outcome, "id": row["oid"],
-                        "price": o.get("price"), "partner_id": o.get("partner_id")})
+                        "price": o and o["price"], "partner_id": o and o["partner_id"]})
         if len(out) >= 10_000:
             yield packed()
             out.clear()

@@ -105,6 +105,22 @@ def test_commands_that_name_no_offer_spread_over_tasks(spark, plain_shuffles):
     assert {r["_g"] for r in routed.where("offer_id = 1").collect()} == {1}
 
 
+def test_taking_back_a_sale_does_not_go_through_all_offers():
+    ts = dt.datetime(2024, 3, 15)
+    group = replay._Group(late=True)
+    group.load({**dict.fromkeys(replay.FOLD_SCHEMA.names), "_kind": "property", "id": 1, "state": "new"})
+    for i in range(1_000):
+        group.load({**dict.fromkeys(replay.FOLD_SCHEMA.names), "_kind": "offer", "id": i, "property_id": 1, "price": 1.0})
+    accept = {"action": "accept_offer", "outcome": None, "offer_id": 7, "seq": 1, "ts": ts}
+    group.begin()
+    assert group.apply(accept) == "applied" and len(group.journal) < 10
+    group.undo()
+    assert {r["status"] for r in group.final_rows() if r["_kind"] == "offer"} == {None}
+    group.apply(accept)
+    found = {r["id"]: (r["status"], r["write_date"]) for r in group.final_rows() if r["_kind"] == "offer"}
+    assert found == {i: ("accepted" if i == 7 else "refused", ts) for i in range(1_000)}
+
+
 def test_a_busy_listing_leaves_the_fold_in_small_batches():
     given = {"_g": 1, "role": "manager", "partner_ok": True, "action": "create_offer", "property_id": 1, "partner_id": 1, "price": 1.0, "ts": dt.datetime(2024, 3, 15)}
     rows = [{"_g": 1, "_kind": "property", "id": 1, "state": "new"}] + [{**given, "_kind": "cmd", "seq": i, "call": i, "new_offer_id": i} for i in range(25_000)]
