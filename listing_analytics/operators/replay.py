@@ -563,7 +563,8 @@ def route_commands(property_df: DataFrame, offer: DataFrame, property_type: Data
     static = (F.when(~ok, F.col("reason"))
               .when(F.col("_g").isNull() & (F.col("action") == "create_property"), F.lit("invalid_field"))
               .when(F.col("_g").isNull(), F.lit("missing_reference")))
-    cmds = cmds.withColumn("outcome", static).checkpoint()
+    # The joins leave all commands of a busy buyer, or of one kind, in a few partitions; every later read would find them there.
+    cmds = cmds.withColumn("outcome", static).repartition("seq").checkpoint()
 
     grouped_cmds = cmds.where(F.col("_g").isNotNull())
     keys = grouped_cmds.select("_key", "_g").distinct()

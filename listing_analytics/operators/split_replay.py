@@ -52,7 +52,7 @@ def fold_log(log: replay.RoutedLog, split_above: int = SPLIT_ABOVE) -> DataFrame
     busy = log.commands.where(F.col("_g").isNotNull()).groupBy("_g").count().where(F.col("count") > split_above).select("_g")
     if log.merged is not None:
         busy = busy.join(log.merged.select(F.col("label").alias("_g")), "_g", "left_anti")
-    busy = busy.checkpoint()
+    busy = F.broadcast(busy.checkpoint())  # few by their definition, so the log needn't move to find their rows
     if busy.isEmpty():
         return replay.fold(log.rows)
     return replay.fold(log.rows.join(busy, "_g", "left_anti")).unionByName(fold_split(log.rows.join(busy, "_g", "left_semi").checkpoint()))

@@ -105,6 +105,14 @@ def test_commands_that_name_no_offer_spread_over_tasks(spark, plain_shuffles):
     assert {r["_g"] for r in routed.where("offer_id = 1").collect()} == {1}
 
 
+def test_offers_of_one_buyer_spread_over_tasks(spark, plain_shuffles):
+    snap = tables(spark)
+    log = [{"action": "create_offer", "property_id": i % 5 + 1, "new_offer_id": 100 + i, "partner_id": 1, "price": 100.0} for i in range(400)]
+    routed = replay.route_commands(snap["property"], snap["offer"], snap["property_type"], snap["partner"], commands(spark, log)).commands
+    by_task = [r["count"] for r in routed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 400 and max(by_task) < 200
+
+
 def test_taking_back_a_sale_does_not_go_through_all_offers():
     ts = dt.datetime(2024, 3, 15)
     group = replay._Group(late=True)
