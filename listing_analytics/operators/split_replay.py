@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from listing_analytics import schema as S
+from listing_analytics.functions.joins import join_spread
 from listing_analytics.functions.predicates import below_price_floor, is_blank, is_exact
 from listing_analytics.functions.ranking import latest_writes
 from listing_analytics.operators import replay
@@ -87,7 +88,7 @@ def _spans(rows: DataFrame) -> DataFrame:
 
     lives = listings.select("_g", F.lit(-1).cast("long").alias("span"), life(F.lit(-1), {})).unionByName(
         cmds.where(creates & ~F.col("existed")).select("_g", "span", life(F.col("seq"), new)))
-    return cmds.join(lives, _SPAN, "left").withColumn("alive", F.coalesce(F.col("seq") > F.col("life.born"), F.lit(False)))
+    return join_spread(cmds, lives, _SPAN, "seq", "left", ways=32).withColumn("alive", F.coalesce(F.col("seq") > F.col("life.born"), F.lit(False)))
 
 
 def _patch_check() -> Column:
@@ -184,7 +185,7 @@ def _with_sales(rows: DataFrame, cmds: DataFrame) -> DataFrame:
         ~is_exact(state, "canceled") & (F.col("sell") < F.coalesce("canceled_seq", F.lit(_NEVER))), F.col("sell"))
     events = events.withColumn("sold_seq", sold).withColumn("sale", F.when(F.col("sale.seq") < F.coalesce("sold_seq", F.lit(_NEVER)), F.col("sale")))
     events = events.withColumn("sold_seq", F.coalesce("sale.seq", "sold_seq"))
-    return cmds.join(events.select(*_SPAN, "sold_seq", "sale", "canceled_seq", "ended"), _SPAN)
+    return join_spread(cmds, events.select(*_SPAN, "sold_seq", "sale", "canceled_seq", "ended"), _SPAN, "seq", ways=32)
 
 
 def _listing_outcome() -> Column:
