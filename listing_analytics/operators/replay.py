@@ -47,7 +47,7 @@ from pyspark.sql import types as T
 
 from listing_analytics import schema as S
 from listing_analytics.functions.components import connected_components
-from listing_analytics.functions.joins import join_known
+from listing_analytics.functions.joins import join_known, join_spread
 from listing_analytics.functions.predicates import PRICE_FLOOR_SHARE
 from listing_analytics.operators.validation import authorize_commands
 from listing_analytics.operators.workflow import (DEFAULT_BEDROOMS, DEFAULT_VALIDITY, OFFER_PATCH_FIELDS,
@@ -627,7 +627,7 @@ def offers_after(folded: DataFrame, offer: DataFrame, clock: Clock | None = None
     touched = folded.where(F.col("_kind") == "offer")
     bulk = folded.where(F.col("_kind") == "bulk").select("property_id", F.col("deleted").alias("_gone"),
                                                         F.col("accept_ts").alias("_acc"), F.col("accept_seq").alias("_acc_seq"))
-    untouched = offer.join(touched.select("id"), "id", "left_anti").join(bulk, "property_id", "left")
+    untouched = join_spread(offer.join(touched.select("id"), "id", "left_anti"), bulk, ["property_id"], "id", "left")
     pending, expired = F.col("status").isNull(), F.lit(False)
     if clock:
         untouched = untouched.withColumn("_step", F.when(pending, expiry_step(clock)))

@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from listing_analytics import schema as S
 from listing_analytics.functions.joins import join_spread
 from listing_analytics.operators import replay, split_replay
 from tests.compare import rows_of_spark
-from tests.fixture import commands, tables
+from tests.fixture import CMD_TS, commands, tables
 
 
 @pytest.fixture()
@@ -46,3 +47,11 @@ def busy_log(spark):
 def test_the_commands_of_a_busy_listing_meet_their_listing_in_many_tasks(busy_log, shuffled):
     cmds = split_replay._spans(busy_log).withColumn("asked", F.col("life.expected_price")).checkpoint()
     assert cmds.count() == 100 and _tasks(cmds) > 3
+
+
+def test_the_offers_of_a_busy_listing_meet_its_sale_in_many_tasks(spark, shuffled):
+    offer = spark.range(100).select(*[(F.col("id") if f.name == "id" else F.lit(1 if f.name == "property_id" else None)).cast(f.dataType).alias(f.name) for f in S.OFFER])
+    sale = {"_kind": "bulk", "property_id": 1, "deleted": False, "accept_ts": CMD_TS, "accept_seq": 5}
+    folded = spark.createDataFrame([tuple(sale.get(n) for n in replay.FOLD_SCHEMA.names)], replay.FOLD_SCHEMA)
+    after = replay.offers_after(folded, offer)
+    assert after.where("status = 'refused' and changed and not deleted").count() == 100 and _tasks(after) > 3
