@@ -514,6 +514,17 @@ class RoutedLog:
     merged: DataFrame | None = None
 
 
+def with_group(df: DataFrame, labels: DataFrame | None, by: str) -> DataFrame:
+    """Add ``_g``, the group of the listing ``_key``: its label among merged listings, or else the listing itself.
+
+    Rows of a busy listing are dealt out by the column ``by``.
+    """
+    if labels is None:
+        return df.withColumn("_g", F.col("_key"))
+    labels = labels.select(F.col("node").alias("_key"), "label")
+    return join_spread(df, labels, ["_key"], by, "left", ways=32).withColumn("_g", F.coalesce("label", "_key")).drop("label")
+
+
 def route_commands(property_df: DataFrame, offer: DataFrame, property_type: DataFrame, partner: DataFrame,
                    user_action: DataFrame) -> RoutedLog:
     """Check each command's role and fixed values and find the group of listings it belongs to.
@@ -554,12 +565,7 @@ def route_commands(property_df: DataFrame, offer: DataFrame, property_type: Data
              .when(F.col("action") == "create_property", F.col("new_property_id"))
              .when(F.col("action").isin(list(LISTING_ACTIONS)), F.col("property_id")))
     cmds = join_known(cmds, first_owner.select(F.col("oid").alias("offer_id"), "owner"), "offer_id")
-    cmds = cmds.withColumn("_key", F.when(ok, route))
-    if labels is None:
-        cmds = cmds.withColumn("_g", F.col("_key"))
-    else:
-        cmds = (join_known(cmds, labels.select(F.col("node").alias("_key"), "label"), "_key")
-                .withColumn("_g", F.coalesce("label", "_key")))
+    cmds = with_group(cmds.withColumn("_key", F.when(ok, route)), labels, "seq")
     static = (F.when(~ok, F.col("reason"))
               .when(F.col("_g").isNull() & (F.col("action") == "create_property"), F.lit("invalid_field"))
               .when(F.col("_g").isNull(), F.lit("missing_reference")))
@@ -575,9 +581,9 @@ def route_commands(property_df: DataFrame, offer: DataFrame, property_type: Data
                   .unionByName(grouped_cmds.where(F.col("action") == "create_offer")
                                .select(F.col("new_offer_id").alias("id"))).where(F.col("id").isNotNull()).distinct())
     props_in = property_df.join(keys.withColumnRenamed("_key", "id"), "id", "inner")
-    owner_group = (owners.select(F.col("oid").alias("id"), F.col("pid").alias("_key")).join(keys, "_key")
-                   .groupBy("id").agg(F.min("_g").alias("_g")))
-    offers_in = offer.join(offer_keys, "id", "left_semi").join(owner_group, "id", "inner")
+    # All possible owners of an offer are in one group, so the first tells which.
+    owner_group = with_group(first_owner.select(F.col("oid").alias("id"), F.col("owner").alias("_key")), labels, "id")
+    offers_in = offer.join(offer_keys, "id", "left_semi").join(owner_group.select("id", "_g"), "id", "inner")
 
     def wide(df: DataFrame, kind: str) -> DataFrame:
         have = set(df.columns)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +51,26 @@ def test_the_commands_of_a_busy_listing_meet_their_listing_in_many_tasks(busy_lo
     assert cmds.count() == 100 and _tasks(cmds) > 3
 
 
+@pytest.mark.parametrize("shared", [False, True])
+def test_offers_find_their_group_without_meeting_by_listing(spark, shuffled, shared):
+    snap = tables(spark)
+    # Made up for the test: offer 1 is of listing 1, and may be of listing 2 as well.
+    log = [{"action": "refuse_offer", "offer_id": i} for i in (1, 2, 3)] + [{"action": "create_offer", "property_id": 2, "new_offer_id": 1, "price": 1.0}] * shared
+    routed = replay.route_commands(*(snap[t] for t in ("property", "offer", "property_type", "partner")), commands(spark, log))
+    assert (routed.merged is not None) == shared
+    assert {(r["id"], r["_g"]) for r in routed.rows.where("_kind = 'offer'").collect()} == {(1, 1), (2, 1), (3, 1)}
+    plan = routed.rows._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(_key#\d+L?, \d+\)", plan)
+
+
+def test_the_rows_of_a_busy_merged_listing_find_their_group_in_many_tasks(spark, shuffled):
+    labels = spark.createDataFrame([(1, 1), (2, 1)], "node long, label long")
+    rows = spark.range(100).selectExpr("id", "case when id < 98 then 2 when id = 98 then 7 end as _key")
+    got = replay.with_group(rows, labels, "id").checkpoint()
+    assert {(r["_key"], r["_g"]) for r in got.collect()} == {(2, 1), (7, 7), (None, None)}
+    assert got.count() == 100 and _tasks(got) > 3
+
+
 def test_the_offers_of_a_busy_listing_meet_its_sale_in_many_tasks(spark, shuffled):
     offer = spark.range(100).select(*[(F.col("id") if f.name == "id" else F.lit(1 if f.name == "property_id" else None)).cast(f.dataType).alias(f.name) for f in S.OFFER])
     sale = {"_kind": "bulk", "property_id": 1, "deleted": False, "accept_ts": CMD_TS, "accept_seq": 5}
